@@ -58,11 +58,16 @@ class RequestRules:
 
 # ---------------------------------------------------------------- line fields
 
-def request_fields(log: DataFrame) -> DataFrame:
-    """Project the fields the analysis uses, splitting each message once."""
+def request_fields(log: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Project the fields the analysis uses, splitting each message once.
+
+    ``keep`` names extra input columns to carry along (such as a watermarked
+    event-time column of a stream).
+    """
     p = F.col("_p")
-    return (log.select("seq", "kafka_ts", "value", split_parts(F.col("value")).alias("_p"))
-            .select("seq", "kafka_ts", "value",
+    carried = ["seq", "kafka_ts", "value"] + list(keep or [])
+    return (log.select(*carried, split_parts(F.col("value")).alias("_p"))
+            .select(*carried,
                     field(p, "request").alias("request"),
                     field(p, "method").alias("method"),
                     field(p, "content_type").alias("content_type"),

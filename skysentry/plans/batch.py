@@ -554,3 +554,26 @@ def crawler_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     from skysentry.operators.classifier import train_and_score
     ws = Workspace(spark, data_dir)
     return train_and_score(ws.features(), latest_verdicts(ws.table("crawler_labels")))
+
+
+# ------------------------------------------------------------------- archives
+
+def write_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the log under dt/hour directories of its arrival time and read it back."""
+    from skysentry.session import scratch_path
+    from skysentry.sinks.storage import write_hourly as write
+    from skysentry.sources.tables import ACCESS_LOG_SCHEMA
+    path = scratch_path(spark, "write-hourly")
+    log = Workspace(spark, data_dir).log
+    write(log, path, F.col("kafka_ts"))
+    return spark.read.schema(ACCESS_LOG_SCHEMA + ", dt string, hour string").parquet(path)
+
+
+def mask_log_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Filter and mask the landed log, store it by request hour, and read it back."""
+    from skysentry.session import scratch_path
+    from skysentry.sinks.storage import write_hourly as write
+    path = scratch_path(spark, "masked-log")
+    write(mask_log_archive_rows(spark, data_dir), path, replace=True)
+    return spark.read.schema("seq bigint, value string, dt string, hour string").parquet(path) \
+        .select("seq", "dt", "hour", "value")
