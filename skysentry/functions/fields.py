@@ -55,10 +55,14 @@ def filter_url(value: Column) -> Column:
     """The URL the filter rules see.
 
     Part 1, or ``''`` when the line has fewer than three parts once trailing
-    empty parts are removed.
+    empty parts are removed.  Only the first separators are split, so a long
+    body is not scanned: the line has three parts after trimming exactly when
+    part 2 is non-empty or the remainder holds more than separators.
     """
-    trimmed = split_trimmed(value)
-    return F.when(F.size(trimmed) < 3, F.lit("")).otherwise(part(trimmed, 1))
+    head = F.split(F.coalesce(value, F.lit("")), SEPARATOR, 4)
+    rest_has_text = F.replace(F.coalesce(F.get(head, 3), F.lit("")), F.lit(SEPARATOR), F.lit("")) != ""
+    enough = (F.size(head) >= 3) & ((part(head, 2) != "") | rest_has_text)
+    return F.when(enough, part(head, 1)).otherwise(F.lit(""))
 
 
 def event_time(text: Column) -> Column:

@@ -10,6 +10,7 @@ excuse a trailing newline).
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.sql import Column, SparkSession
@@ -30,11 +31,32 @@ def full_match(col: Column, pattern: str) -> Column:
     return col.rlike(anchored(pattern))
 
 
+_GROUP_REFERENCE = re.compile(r"\\[1-9]|\\k<|\(\?<[A-Za-z]|\\Q")
+
+
+def combined_pattern(patterns: list[str]) -> str | None:
+    """One anchored alternation equivalent to "fully matches any of the patterns".
+
+    None when a pattern uses group references, named groups or quoting, whose
+    meaning could change inside a larger expression.
+    """
+    if any(_GROUP_REFERENCE.search(p) for p in patterns):
+        return None
+    return "\\A(?:" + "|".join("(?:" + p + ")" for p in patterns) + ")\\z"
+
+
 def any_full_match(col: Column, patterns: list[str]) -> Column:
-    """True when ``col`` fully matches any pattern; false when there are none."""
+    """True when ``col`` fully matches any pattern; false when there are none.
+
+    The patterns are joined into one alternation so ``col`` is evaluated and
+    scanned once, however many rules there are.
+    """
     unique = list(dict.fromkeys(patterns))
     if not unique:
         return F.lit(False)
+    combined = combined_pattern(unique) if len(unique) > 1 else None
+    if combined is not None:
+        return col.rlike(combined)
     return reduce(lambda a, b: a | b, [full_match(col, p) for p in unique])
 
 

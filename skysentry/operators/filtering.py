@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skysentry.functions.fields import filter_url
-from skysentry.functions.regex import full_match
+from skysentry.functions.regex import any_full_match
 from skysentry.operators.logs import distinct_seq
 from skysentry.sources.rules import FilterRule
 
@@ -22,20 +22,21 @@ def dropped_predicate(url: Column, rules: list[FilterRule], arrival: Column | No
     """True when ``url`` matches a valid rule (in force at ``arrival`` when given).
 
     Without ``arrival`` every valid rule applies.  With it, a rule whose
-    ``changed_at`` is after the arrival time is not yet in force.
+    ``changed_at`` is after the arrival time is not yet in force.  Rules that
+    come into force at the same time share one combined regex, so the URL is
+    scanned once per group rather than once per rule.
     """
-    terms = []
-    seen = set()
+    groups: dict[int | None, list[str]] = {}
     for r in rules:
         if not r.valid:
             continue
-        key = (r.pattern, r.changed_at_us if arrival is not None else None)
-        if key in seen:
-            continue
-        seen.add(key)
-        term = full_match(url, r.pattern)
-        if arrival is not None and r.changed_at_us is not None:
-            term = (F.unix_micros(arrival) >= F.lit(r.changed_at_us)) & term
+        since = r.changed_at_us if arrival is not None else None
+        groups.setdefault(since, []).append(r.pattern)
+    terms = []
+    for since, patterns in sorted(groups.items(), key=lambda kv: (kv[0] is not None, kv[0] or 0)):
+        term = any_full_match(url, patterns)
+        if since is not None:
+            term = (F.unix_micros(arrival) >= F.lit(since)) & term
         terms.append(term)
     if not terms:
         return F.lit(False)

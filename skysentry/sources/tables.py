@@ -28,7 +28,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw collector messages: seq, kafka_partition, kafka_offset, kafka_ts, value."""
-    return spark.read.schema(ACCESS_LOG_SCHEMA).parquet(table_path(data_dir, "access_log"))
+    log = spark.read.schema(ACCESS_LOG_SCHEMA).parquet(table_path(data_dir, "access_log"))
+    return spread_by_seq(log)
+
+
+def spread_by_seq(log: DataFrame) -> DataFrame:
+    """Hash-partition a log by seq when its scan is narrower than the cluster.
+
+    Per-line work (regex filters, masking, payload parsing) is CPU-bound, so a
+    scan of a few large, unsplittable files would leave most cores idle.  A
+    scan that already has enough splits (the normal case for a large log) is
+    left alone.  Partitioning by seq also satisfies the later one-row-per-seq
+    de-duplication, which then needs no shuffle of its own.
+    """
+    target = log.sparkSession.sparkContext.defaultParallelism
+    if log.rdd.getNumPartitions() >= target:
+        return log
+    return log.repartition(target, "seq")
 
 
 def read_blacklist_archive(spark: SparkSession, path: str) -> DataFrame:
