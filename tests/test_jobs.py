@@ -157,3 +157,28 @@ def test_merge_is_idempotent(spark):
     rows = sorted(tuple(r) for r in twice.collect())
     assert rows == sorted(tuple(r) for r in live.collect()) == [("k1", "c", 200), ("k2", "b", 100)]
     assert bl.purge_expired(live, 100).count() == 1
+
+
+def test_restore_job_is_idempotent(spark, scratch):
+    from skysentry.sinks.storage import latest_store, restore_live_store
+    expiry = str(ms("2026-03-05T12:00:00+08:00"))
+    a = archive(spark, [(expiry, "k1", "v1", "2026-03-05", "10"), (expiry, "k2", "v2", "2026-03-05", "09")])
+    as_of = ms("2026-03-05T10:30:00+08:00")
+    first = restore_live_store(spark, a, f"{scratch}/store", f"{scratch}/sentinel", as_of)
+    assert sorted(r["key"] for r in first.collect()) == ["k1", "k2"]
+    assert restore_live_store(spark, a, f"{scratch}/store", f"{scratch}/sentinel", as_of) is None
+    assert sorted(r["key"] for r in latest_store(spark, f"{scratch}/store").collect()) == ["k1", "k2"]
+
+
+def test_hourly_write_and_topic_folders(spark, scratch):
+    from skysentry.sinks.storage import write_by_topic, write_hourly
+    log = log_frame(spark, [(1, "2026-03-04 16:30:00", "a"), (2, "2026-03-04 17:10:00", "b")])
+    write_hourly(log, f"{scratch}/hourly", F.col("kafka_ts"))
+    back = spark.read.schema("seq long, dt string, hour string").parquet(f"{scratch}/hourly")
+    assert sorted((r["seq"], r["dt"], r["hour"]) for r in back.collect()) == [
+        (1, "2026-03-05", "00"), (2, "2026-03-05", "01")]
+    routed = spark.createDataFrame([(1, "processedQuery", "m1"), (2, "processedBook", "m2")],
+                                   "seq long, topic string, message string")
+    write_by_topic(routed, f"{scratch}/topics", batch_id=0)
+    write_by_topic(routed, f"{scratch}/topics", batch_id=0)
+    assert spark.read.parquet(f"{scratch}/topics").count() == 2
