@@ -4,14 +4,14 @@ The feature base is one row per kept line (one per distinct seq) with a
 parsable request time: UTC day, client IP as written, user agent, whether the
 URL is a critical page, the session cookie and the searched itinerary.
 
-All eight features come out of one final ``groupBy(day, ip)`` over a union of
-three narrow inputs, each of them aggregated map-side first:
-
-* counting rows (requests, critical requests);
-* distinct (day, ip, kind, value) rows for the three distinct counts, so no
-  per-client set is ever collected and a hot client's values spread over
-  the shuffle by value;
-* per-second visit counts of critical pages.  Request times have whole-second
+The base is read once and each line becomes a few facts, aggregated by
+(day, ip, fact) with map-side combining:
+
+* the request itself (request and critical-request counts);
+* its user agent, itinerary and critical-page session, so distinct counts are
+  counts of fact rows: no per-client set is ever collected and a hot client's
+  values spread over the shuffle by value;
+* the second of a critical-page visit.  Request times have whole-second
   precision, so consecutive gaps are exactly the gaps between distinct
   seconds plus ``count - 1`` zero gaps inside a second.  A client-day has at
   most 86,400 seconds, so the window that orders them is bounded however hot
@@ -76,7 +76,7 @@ def feature_base(analysed: DataFrame, critical_patterns: list[str],
         cookie_value(clean_cookie(F.col("cookie")), SESSION_COOKIE).alias("session_id"),
         dep.alias("dep_city"), arr.alias("arr_city"))
     rows = rows.filter(F.col("t").isNotNull()).withColumn("day", utc_day(F.col("t")))
-    return rows.dropDuplicates(["seq"])
+    return rows.distinct()
 
 
 def daily_features(base: DataFrame, gap_thresholds: list[float] | None = None,
@@ -87,55 +87,56 @@ def daily_features(base: DataFrame, gap_thresholds: list[float] | None = None,
     user_agents, min_gap_s, short_gaps (at the default threshold), trips,
     cookies, and one ``short_gaps_<threshold>`` column per extra threshold.
     A query that needs only counts can leave out the distinct-count or gap
-    inputs (their columns are then 0 or null).
+    facts (their columns are then 0 or null).
+
+    The base is read once: each line becomes a few facts (the request itself,
+    its user agent, itinerary, critical-page session and critical second),
+    aggregated by (day, ip, fact) with map-side combining.  Client features
+    then come from that one aggregate: counts directly, gaps through a window
+    over each client-day's distinct critical seconds.
     """
     thresholds = sorted(set((gap_thresholds or []) + [DEFAULT_SHORT_GAP_S]))
-    null_long = F.lit(None).cast("long")
+    none = F.lit("")
 
-    counts = base.select(
-        "day", "ip",
-        F.lit(1).cast("long").alias("n"),
-        F.col("is_critical").cast("long").alias("c"),
-        null_long.alias("ua"), null_long.alias("trip"), null_long.alias("cookie"),
-        null_long.alias("zero_gaps"), null_long.alias("gap"))
-
-    kinds = F.array(
-        F.when(F.col("user_agent") != "",
-               F.struct(F.lit(1).alias("k"), F.col("user_agent").alias("a"),
-                        F.lit(None).cast("string").alias("b"))),
-        F.when((F.coalesce(F.col("dep_city"), F.lit("")) != "")
-               & (F.coalesce(F.col("arr_city"), F.lit("")) != ""),
-               F.struct(F.lit(2).alias("k"), F.col("dep_city").alias("a"),
-                        F.col("arr_city").alias("b"))),
-        F.when(F.col("is_critical") & (F.col("session_id") != ""),
-               F.struct(F.lit(3).alias("k"), F.col("session_id").alias("a"),
-                        F.lit(None).cast("string").alias("b"))))
-    distinct_values = (base.select("day", "ip", F.explode(kinds).alias("v"))
-                       .filter(F.col("v").isNotNull())
-                       .select("day", "ip", "v.k", "v.a", "v.b")
-                       .distinct())
-    distincts = distinct_values.select(
-        "day", "ip", null_long.alias("n"), null_long.alias("c"),
-        (F.col("k") == 1).cast("long").alias("ua"),
-        (F.col("k") == 2).cast("long").alias("trip"),
-        (F.col("k") == 3).cast("long").alias("cookie"),
-        null_long.alias("zero_gaps"), null_long.alias("gap"))
-
-    seconds = (base.filter("is_critical")
-               .groupBy("day", "ip", F.unix_seconds("t").alias("sec"))
-               .agg(F.count(F.lit(1)).alias("cnt")))
-    order = Window.partitionBy("day", "ip").orderBy("sec")
-    gap_rows = seconds.select(
-        "day", "ip", null_long.alias("n"), null_long.alias("c"), null_long.alias("ua"),
-        null_long.alias("trip"), null_long.alias("cookie"),
-        (F.col("cnt") - 1).alias("zero_gaps"),
-        (F.col("sec") - F.lag("sec").over(order)).alias("gap"))
-
-    unioned = counts
+    def fact(kind: str, a: Column, b: Column) -> Column:
+        return F.struct(F.lit(kind).alias("k"), a.alias("a"), b.alias("b"))
+
+    items = [fact("n", none, none)]
     if distinct_counts:
-        unioned = unioned.unionByName(distincts)
+        items += [
+            F.when(F.col("user_agent") != "", fact("ua", F.col("user_agent"), none)),
+            F.when((F.coalesce(F.col("dep_city"), none) != "")
+                   & (F.coalesce(F.col("arr_city"), none) != ""),
+                   fact("trip", F.col("dep_city"), F.col("arr_city"))),
+            F.when(F.col("is_critical") & (F.col("session_id") != ""),
+                   fact("ck", F.col("session_id"), none)),
+        ]
     if gaps:
-        unioned = unioned.unionByName(gap_rows)
+        items.append(F.when(F.col("is_critical"),
+                            fact("sec", F.unix_seconds("t").cast("string"), none)))
+    facts = (base.select("day", "ip", "is_critical", F.explode(F.array(*items)).alias("f"))
+             .filter(F.col("f").isNotNull())
+             .groupBy("day", "ip", F.col("f.k").alias("k"), F.col("f.a").alias("a"),
+                      F.col("f.b").alias("b"))
+             .agg(F.count(F.lit(1)).alias("cnt"), F.count_if("is_critical").alias("crit")))
+
+    # Critical seconds of a client-day share one window partition (at most
+    # 86,400 rows); every other fact is alone in its partition, so no hot
+    # client's user agents or cookies are ever sorted together.
+    k = F.col("k")
+    is_sec = k == "sec"
+    order = Window.partitionBy("day", "ip", "k", F.when(~is_sec, F.col("a")),
+                               F.when(~is_sec, F.col("b"))).orderBy("_sec")
+    rows = facts.withColumn("_sec", F.when(is_sec, F.col("a").cast("long")))
+    unioned = rows.select(
+        "day", "ip",
+        F.when(k == "n", F.col("cnt")).alias("n"),
+        F.when(k == "n", F.col("crit")).alias("c"),
+        (k == "ua").cast("long").alias("ua"),
+        (k == "trip").cast("long").alias("trip"),
+        (k == "ck").cast("long").alias("cookie"),
+        F.when(is_sec, F.col("cnt") - 1).alias("zero_gaps"),
+        F.when(is_sec, F.col("_sec") - F.lag("_sec").over(order)).alias("gap"))
     aggs = [
         F.sum("n").alias("requests"),
         F.coalesce(F.sum("c"), F.lit(0)).alias("critical_requests"),

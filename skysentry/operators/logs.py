@@ -15,8 +15,14 @@ from skysentry.functions.fields import (FIELD_NAMES, ISO_TIME_FORMAT, event_time
 
 
 def distinct_seq(df: DataFrame) -> DataFrame:
-    """One row per ``seq`` (rows that share a seq are identical copies)."""
-    return df.dropDuplicates(["seq"])
+    """One row per ``seq``.
+
+    Rows that share a seq are identical copies of one message, so their
+    projections are identical too and a plain ``distinct`` keeps one per seq.
+    It is a hash aggregate with map-side combining (no sort), and when the
+    input is already hash-partitioned by seq it needs no further shuffle.
+    """
+    return df.distinct()
 
 
 def split_log_fields(log: DataFrame) -> DataFrame:
