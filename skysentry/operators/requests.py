@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skysentry.functions.fields import field, split_parts
+from skysentry.functions.memo import per_context
 from skysentry.functions.payload import (counted_params, decode_params, has_bad_escape,
                                          json_is_valid, json_list, json_scalar, last_param,
                                          page_document, query_string, xml_is_well_formed,
@@ -82,6 +83,7 @@ def request_fields(log: DataFrame, keep: list[str] | None = None) -> DataFrame:
 
 # ------------------------------------------------------------- classification
 
+@per_context
 def classify_columns(request: Column, rules: list[ClassifyRule]) -> tuple[Column, Column]:
     """(flight_type, behavior_type) of the highest-priority fully matching rule; -1 if none."""
     flight = F.lit(OTHER)
@@ -93,6 +95,7 @@ def classify_columns(request: Column, rules: list[ClassifyRule]) -> tuple[Column
     return flight.cast("int"), behavior.cast("int")
 
 
+@per_context
 def match_rule_column(method: Column, behavior: Column, request: Column,
                       rules: list[ParseRule]) -> Column:
     """id of the highest-priority parse rule with same method (any case), same
@@ -257,6 +260,7 @@ def _first_of(formats: list[str], cond_of, value_of, r: ParseRule) -> Column | N
     return out
 
 
+@per_context
 def search_in_format(fmt: str, rules: list[ParseRule]) -> tuple[Column, Column]:
     """(row belongs to format, extracted struct) for one search format."""
     member = _per_rule(rules, lambda r: search_condition(fmt, r))
@@ -265,6 +269,7 @@ def search_in_format(fmt: str, rules: list[ParseRule]) -> tuple[Column, Column]:
     return F.coalesce(member, F.lit(False)), value
 
 
+@per_context
 def first_search(rules: list[ParseRule]) -> Column:
     """Struct from the first format (get, form, form_json, xml, json) that holds the line."""
     return _per_rule(rules, lambda r: _first_of(SEARCH_FORMATS, search_condition, search_value, r))
@@ -317,6 +322,7 @@ def booking_value(fmt: str, r: ParseRule) -> Column:
     raise ValueError(fmt)
 
 
+@per_context
 def booking_in_format(fmt: str, rules: list[ParseRule]) -> tuple[Column, Column]:
     """(row belongs to format, extracted struct) for one booking format."""
     member = _per_rule(rules, lambda r: booking_condition(fmt, r))
@@ -325,11 +331,13 @@ def booking_in_format(fmt: str, rules: list[ParseRule]) -> tuple[Column, Column]
     return F.coalesce(member, F.lit(False)), value
 
 
+@per_context
 def first_booking(rules: list[ParseRule]) -> Column:
     """Struct from the first format (xml, json, form_json) that holds the line."""
     return _per_rule(rules, lambda r: _first_of(BOOKING_FORMATS, booking_condition, booking_value, r))
 
 
+@per_context
 def rule_flight_types(rules: list[ParseRule]) -> Column:
     """The matched rule's flight_type (null without a rule)."""
     return _per_rule(rules, lambda r: F.lit(r.flight_type))

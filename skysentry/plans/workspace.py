@@ -20,6 +20,9 @@ from skysentry.operators.filtering import keep_lines
 from skysentry.sources import rules as rule_src
 from skysentry.sources.tables import read_access_log, read_table, table_path
 
+# Compiled rule tables per SparkContext, folder and table version.
+_RULES: dict = {}
+
 
 def epoch_ms(text: str) -> int:
     """Epoch milliseconds of an ISO-8601 time with offset, e.g. 2026-03-05T10:30:00+08:00."""
@@ -49,27 +52,49 @@ class Workspace:
         return self._log if self._log is not None else read_access_log(self.spark, self.data_dir)
 
     # -------------------------------------------------------------- rules
+    def _version(self, name: str) -> int | None:
+        """Modification time of a rule table, so an edited table is read again."""
+        try:
+            jvm = self.spark.sparkContext._jvm
+            conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+            path = jvm.org.apache.hadoop.fs.Path(self.path(name))
+            return int(path.getFileSystem(conf).getFileStatus(path).getModificationTime())
+        except Exception:
+            return None
+
+    def _rules(self, name: str, load):
+        """A rule table compiled by ``load``, reused while the table is unchanged."""
+        version = self._version(name)
+        key = (id(self.spark.sparkContext), self.data_dir, name, version)
+        if version is None or key not in _RULES:
+            value = load(self.table(name))
+            if version is None:
+                return value
+            _RULES[key] = value
+        return _RULES[key]
+
     @cached_property
     def filter_rules(self) -> list[rule_src.FilterRule]:
-        return rule_src.load_filter_rules(self.spark, self.table("filter_rules"))
+        return self._rules("filter_rules", lambda t: rule_src.load_filter_rules(self.spark, t))
 
     @cached_property
     def request_rules(self) -> req.RequestRules:
         return req.RequestRules(
-            classify=rule_src.load_classify_rules(self.spark, self.table("classify_rules")),
-            parse=rule_src.load_parse_rules(self.spark, self.table("parse_rules")))
+            classify=self._rules("classify_rules",
+                                 lambda t: rule_src.load_classify_rules(self.spark, t)),
+            parse=self._rules("parse_rules", lambda t: rule_src.load_parse_rules(self.spark, t)))
 
     @cached_property
     def critical_patterns(self) -> list[str]:
-        return rule_src.load_patterns(self.spark, self.table("critical_pages"))
+        return self._rules("critical_pages", lambda t: rule_src.load_patterns(self.spark, t))
 
     @cached_property
     def flows(self) -> list[rule_src.Flow]:
-        return rule_src.load_flows(self.table("flows"))
+        return self._rules("flows", rule_src.load_flows)
 
     @cached_property
     def flow_rules(self) -> list[rule_src.FlowRule]:
-        return rule_src.load_flow_rules(self.table("flow_rules"))
+        return self._rules("flow_rules", rule_src.load_flow_rules)
 
     # ------------------------------------------------------------- stages
     def kept(self, by_arrival: bool = False) -> DataFrame:
