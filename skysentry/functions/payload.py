@@ -7,6 +7,8 @@ fails a job: malformed input is detected first and yields null.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -54,21 +56,33 @@ def json_is_valid(text: Column) -> Column:
 
 
 def json_scalar(text: Column, path: str) -> Column:
-    """String text (unescaped) or JSON text of a number/boolean at a JSONPath; ``''`` otherwise."""
+    """String text (unescaped) or JSON text of a number/boolean at a JSONPath; ``''`` otherwise.
+
+    With a wildcard step a single match comes back as JSON text, so a quoted
+    string is unescaped through a one-element list.
+    """
     if not path:
         return F.lit("")
-    return F.coalesce(F.get_json_object(text, path), F.lit(""))
+    raw = F.get_json_object(text, path)
+    if "[*]" in path:
+        unquoted = F.get(F.from_json(F.concat(F.lit("["), raw, F.lit("]")), "array<string>"), 0)
+        raw = F.when(raw.startswith('"'), unquoted).otherwise(raw)
+    return F.coalesce(raw, F.lit(""))
 
 
 def json_list(text: Column, path: str) -> Column:
     """Every match of a JSONPath in document order, as strings; ``[]`` when none.
 
-    ``get_json_object`` returns an array for several matches and a bare value
-    for one, so a bare value is bracketed before it is read as a list.
+    Without a wildcard a path has at most one match, returned as text (a
+    string unescaped).  With one, ``get_json_object`` returns a JSON array for
+    several matches and the bare JSON value for one, so a bare value is
+    bracketed before it is read as a list.
     """
     if not path:
         return F.array().cast("array<string>")
     raw = F.get_json_object(text, path)
+    if "[*]" not in path:
+        return F.when(raw.isNotNull(), F.array(raw)).otherwise(F.array().cast("array<string>"))
     listed = F.when(raw.startswith("["), raw).otherwise(F.concat(F.lit("["), raw, F.lit("]")))
     parsed = F.from_json(listed, "array<string>")
     return F.coalesce(F.when(raw.isNotNull(), parsed), F.array().cast("array<string>"))
@@ -101,8 +115,18 @@ def xml_scalar(doc: Column, ok: Column, path: str) -> Column:
     return F.coalesce(F.when(ok, F.trim(F.xpath_string(doc, F.lit(path)))), F.lit(""))
 
 
+_XPATH_VALUE_STEP = re.compile(r"(text\(\)|@[^/]*|[a-z-]+\(.*\))$")
+
+
 def xml_list(doc: Column, ok: Column, path: str) -> Column:
-    """Text of every node an XPath matches, in document order; ``[]`` otherwise."""
+    """Text of every node an XPath matches, in document order; ``[]`` otherwise.
+
+    ``xpath`` yields values only for text and attribute nodes, so a path that
+    ends at an element reads that element's text children.
+    """
     if not path:
         return F.array().cast("array<string>")
+    last = path.rstrip("/").rsplit("/", 1)[-1]
+    if not _XPATH_VALUE_STEP.match(last):
+        path = path.rstrip("/") + "/text()"
     return F.coalesce(F.when(ok, F.xpath(doc, F.lit(path))), F.array().cast("array<string>"))
