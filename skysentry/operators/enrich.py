@@ -81,9 +81,12 @@ def structure_requests(analysed: DataFrame, rules: list, known_ips: DataFrame) -
     rule_flight = req.rule_flight_types(rules)
     staged = analysed.select(
         "seq", "method", "request", "referrer", "ip", "user_agent", "time", "server", "cookie",
-        "flight_type", "behavior_type", "ref_travel", rule_flight.alias("_rule_flight"),
-        F.when(F.col("behavior_type") == req.SEARCH, req.first_search(search_rules)).alias("_s"),
-        F.when(F.col("behavior_type") == req.BOOKING, req.first_booking(booking_rules)).alias("_b"))
+        "flight_type", "behavior_type", "ref_travel", "rule_id", "_qp", "_bp", "_doc", "_doc_ok",
+        "_json_ok", "_form_bad", "content_type", "body", rule_flight.alias("_rule_flight"))
+    staged = req.with_evaluated(staged, "_s", F.when(F.col("behavior_type") == req.SEARCH,
+                                                     req.first_search(search_rules)))
+    staged = req.with_evaluated(staged, "_b", F.when(F.col("behavior_type") == req.BOOKING,
+                                                     req.first_booking(booking_rules)))
     s, b = F.col("_s"), F.col("_b")
     search_flight = F.coalesce(F.col("_rule_flight"), F.lit(-1))
     search_travel = F.when(s["travel_type"].isin(0, 1), s["travel_type"]).otherwise(F.col("ref_travel"))

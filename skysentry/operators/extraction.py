@@ -23,8 +23,9 @@ SEARCH_OUT = req.SEARCH_FIELDS + ["travel_type", "is_empty", "parse_error"]
 def searches_in_format(analysed: DataFrame, rules: list[ParseRule], fmt: str) -> DataFrame:
     """Searches of one payload format: rows whose matched rule selects that format."""
     member, value = req.search_in_format(fmt, rules)
-    rows = analysed.filter(F.col("rule_id").isNotNull() & member).select(
-        "seq", "rule_id", value.alias("s"))
+    rows = req.with_evaluated(
+        analysed.filter(F.col("rule_id").isNotNull() & member), "s", value).select(
+        "seq", "rule_id", "s")
     cols = ["seq", "rule_id"] + [F.col(f"s.{c}").alias(c) for c in SEARCH_OUT]
     out = rows.select(*cols)
     if fmt == "get":
@@ -35,8 +36,9 @@ def searches_in_format(analysed: DataFrame, rules: list[ParseRule], fmt: str) ->
 def bookings_in_format(analysed: DataFrame, rules: list[ParseRule], fmt: str) -> DataFrame:
     """Bookings of one payload format."""
     member, value = req.booking_in_format(fmt, rules)
-    rows = analysed.filter(F.col("rule_id").isNotNull() & member).select(
-        "seq", "rule_id", value.alias("b"))
+    rows = req.with_evaluated(
+        analysed.filter(F.col("rule_id").isNotNull() & member), "b", value).select(
+        "seq", "rule_id", "b")
     cols = ["seq", "rule_id"] + [F.col(f"b.{c}").alias(c)
                                  for c in req.BOOKING_SCALARS + req.BOOKING_LISTS + ["parse_error"]]
     return distinct_seq(rows.select(*cols))
@@ -52,10 +54,10 @@ def search_columns(search) -> list:
 def extract_searches(analysed: DataFrame, rules: list[ParseRule]) -> DataFrame:
     """Every search line turned into a structured flight search."""
     search_rules = [r for r in rules if r.behavior_type == req.SEARCH]
-    rows = analysed.filter(F.col("behavior_type") == req.SEARCH).select(
+    rows = req.with_evaluated(analysed.filter(F.col("behavior_type") == req.SEARCH), "s",
+                              req.first_search(search_rules)).select(
         "seq", "rule_id", "ip", "time", "ref_travel",
-        req.rule_flight_types(search_rules).alias("_rule_flight"),
-        req.first_search(search_rules).alias("s"))
+        req.rule_flight_types(search_rules).alias("_rule_flight"), "s")
     s = F.col("s")
     fields, none = search_columns(s)
     travel = F.when(~none & s["travel_type"].isin(0, 1), s["travel_type"]).otherwise(F.col("ref_travel"))
@@ -88,10 +90,10 @@ def booking_columns(b, hashed: bool = True) -> list:
 def extract_bookings(analysed: DataFrame, rules: list[ParseRule], hashed: bool = True) -> DataFrame:
     """Every booking line turned into a structured booking, identifiers hashed."""
     booking_rules = [r for r in rules if r.behavior_type == req.BOOKING]
-    rows = analysed.filter(F.col("behavior_type") == req.BOOKING).select(
+    rows = req.with_evaluated(analysed.filter(F.col("behavior_type") == req.BOOKING), "b",
+                              req.first_booking(booking_rules)).select(
         "seq", "rule_id", "ip", "time", "ref_travel",
-        req.rule_flight_types(booking_rules).alias("_rule_flight"),
-        req.first_booking(booking_rules).alias("b"))
+        req.rule_flight_types(booking_rules).alias("_rule_flight"), "b")
     b = F.col("b")
     none = b.isNull()
     flight = F.when(F.col("_rule_flight").isin(0, 1), F.col("_rule_flight")).otherwise(-1)

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from skysentry.functions.cookies import SESSION_COOKIE, clean_cookie, cookie_value
 from skysentry.functions.fields import event_time, utc_day
 from skysentry.functions.regex import any_full_match
+from skysentry.operators.requests import with_evaluated
 
 # Feature query names (as rule tables name them) and their output columns.
 FEATURE_COLUMNS = {
@@ -68,6 +69,9 @@ def feature_base(analysed: DataFrame, critical_patterns: list[str],
     the line is not a search).
     """
     t = event_time(F.col("time"))
+    if search is not None:
+        analysed = with_evaluated(analysed, "_search", search)
+        search = F.col("_search")
     dep = search["dep_city"] if search is not None else F.lit(None).cast("string")
     arr = search["arr_city"] if search is not None else F.lit(None).cast("string")
     rows = analysed.select(

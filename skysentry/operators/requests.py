@@ -148,6 +148,16 @@ def analysed_lines(lines: DataFrame, rules: RequestRules) -> DataFrame:
     })
 
 
+def with_evaluated(df: DataFrame, name: str, expr: Column) -> DataFrame:
+    """Add ``expr`` as column ``name``, evaluated exactly once per row.
+
+    The value comes out of a one-row generator, so the optimizer cannot inline
+    the (large, rule-derived) expression into later filters or projections
+    that read several of its fields.
+    """
+    return df.select("*", F.inline(F.array(F.struct(expr.alias(name)))))
+
+
 # ------------------------------------------------------------ row conditions
 
 def _is(col: Column, text: str) -> Column:
