@@ -35,10 +35,10 @@ BOOKING_LISTS = ["passenger_name", "passenger_type", "id_type", "id_number", "de
 SEARCH_FORMATS = ["get", "form", "form_json", "xml", "json"]
 BOOKING_FORMATS = ["xml", "json", "form_json"]
 
-SEARCH_TYPE = ", ".join(f"{f} string" for f in SEARCH_FIELDS) + \
-    ", travel_type int, is_empty boolean, parse_error boolean"
-BOOKING_TYPE = ", ".join(f"{f} string" for f in BOOKING_SCALARS) + ", " + \
-    ", ".join(f"{f} array<string>" for f in BOOKING_LISTS) + ", parse_error boolean"
+SEARCH_TYPE = ("struct<" + ",".join(f"{f}:string" for f in SEARCH_FIELDS)
+               + ",travel_type:int,is_empty:boolean,parse_error:boolean>")
+BOOKING_TYPE = ("struct<" + ",".join(f"{f}:string" for f in BOOKING_SCALARS) + ","
+                + ",".join(f"{f}:array<string>" for f in BOOKING_LISTS) + ",parse_error:boolean>")
 
 # Behaviour codes: search 0, booking 1, other -1.  Flight codes: national 0,
 # international 1, other -1.  Travel codes: one-way 0, round trip 1, unknown -1.
@@ -247,7 +247,7 @@ def search_value(fmt: str, r: ParseRule) -> Column:
     raise ValueError(fmt)
 
 
-def _per_rule(rules: list[ParseRule], make) -> Column:
+def _per_rule(rules: list[ParseRule], make, null_type: str | None = None) -> Column:
     """CASE rule_id WHEN r.id THEN make(r) ... END (null for no rule)."""
     out = None
     for r in rules:
@@ -256,7 +256,9 @@ def _per_rule(rules: list[ParseRule], make) -> Column:
             continue
         cond = F.col("rule_id") == F.lit(r.id)
         out = F.when(cond, value) if out is None else out.when(cond, value)
-    return out if out is not None else F.lit(None)
+    if out is not None:
+        return out
+    return F.lit(None).cast(null_type) if null_type else F.lit(None)
 
 
 def _first_of(formats: list[str], cond_of, value_of, r: ParseRule) -> Column | None:
@@ -275,14 +277,15 @@ def search_in_format(fmt: str, rules: list[ParseRule]) -> tuple[Column, Column]:
     """(row belongs to format, extracted struct) for one search format."""
     member = _per_rule(rules, lambda r: search_condition(fmt, r))
     value = _per_rule(rules, lambda r: search_value(fmt, r)
-                      if search_condition(fmt, r) is not None else None)
+                      if search_condition(fmt, r) is not None else None, SEARCH_TYPE)
     return F.coalesce(member, F.lit(False)), value
 
 
 @per_context
 def first_search(rules: list[ParseRule]) -> Column:
     """Struct from the first format (get, form, form_json, xml, json) that holds the line."""
-    return _per_rule(rules, lambda r: _first_of(SEARCH_FORMATS, search_condition, search_value, r))
+    return _per_rule(rules, lambda r: _first_of(SEARCH_FORMATS, search_condition, search_value, r),
+                     SEARCH_TYPE)
 
 
 # ------------------------------------------------------------- booking values
@@ -337,17 +340,18 @@ def booking_in_format(fmt: str, rules: list[ParseRule]) -> tuple[Column, Column]
     """(row belongs to format, extracted struct) for one booking format."""
     member = _per_rule(rules, lambda r: booking_condition(fmt, r))
     value = _per_rule(rules, lambda r: booking_value(fmt, r)
-                      if booking_condition(fmt, r) is not None else None)
+                      if booking_condition(fmt, r) is not None else None, BOOKING_TYPE)
     return F.coalesce(member, F.lit(False)), value
 
 
 @per_context
 def first_booking(rules: list[ParseRule]) -> Column:
     """Struct from the first format (xml, json, form_json) that holds the line."""
-    return _per_rule(rules, lambda r: _first_of(BOOKING_FORMATS, booking_condition, booking_value, r))
+    return _per_rule(rules, lambda r: _first_of(BOOKING_FORMATS, booking_condition, booking_value, r),
+                     BOOKING_TYPE)
 
 
 @per_context
 def rule_flight_types(rules: list[ParseRule]) -> Column:
     """The matched rule's flight_type (null without a rule)."""
-    return _per_rule(rules, lambda r: F.lit(r.flight_type))
+    return _per_rule(rules, lambda r: F.lit(r.flight_type), "int")

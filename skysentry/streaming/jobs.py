@@ -280,3 +280,56 @@ def read_batches(spark: SparkSession, out_path: str, schema: str | None = None)
         return spark.createDataFrame([], schema)
     return df.drop("batch_id")
 
+
+
+# ------------------------------------------------------------------ sessions
+
+def client_sessions(stream: DataFrame, filter_rules: list[FilterRule], critical: list[str],
+                    gap_s: int = 1800, delay: str = "5 hours") -> DataFrame:
+    """Client sessions on a stream, emitted when a session can no longer grow.
+
+    A session window of ``gap_s + 1`` seconds joins lines at most ``gap_s``
+    apart (request times are whole seconds), which are exactly the batch
+    sessions: a new one starts only after more than ``gap_s`` seconds of
+    silence.
+    """
+    lines = kept_events(stream, filter_rules, delay)
+    p = split_parts(F.col("value"))
+    staged = lines.select("t", part(p, 6).alias("ip"),
+                          any_full_match(part(p, 1), critical).alias("crit"))
+    sessions = staged.groupBy("ip", F.session_window("t", f"{gap_s + 1} seconds").alias("s")).agg(
+        F.min("t").alias("session_start"), F.max("t").alias("session_end"),
+        F.count(F.lit(1)).alias("requests"), F.count_if("crit").alias("critical_requests"))
+    return sessions.select("ip", "session_start", "session_end", "requests", "critical_requests")
+
+
+# ------------------------------------------------------------- redeliveries
+
+def drop_redeliveries(stream: DataFrame, window_s: int = 60) -> DataFrame:
+    """Drop collector redeliveries from a stream, keeping state for ``window_s`` of arrival time.
+
+    A non-empty value seen again while its state lives (until the arrival-time
+    watermark passes it by ``window_s`` seconds) is dropped; null and empty
+    values always pass.
+    """
+    one = stream.withWatermark("kafka_ts", f"{window_s} seconds")
+    blank = (one.filter(F.col("value").isNull() | (F.col("value") == ""))
+             .dropDuplicates(["seq", "kafka_ts"]))
+    # Copies of one message share its value, so this also removes them; the
+    # first row seen in arrival order is the one kept.
+    filled = (one.filter(F.col("value").isNotNull() & (F.col("value") != ""))
+              .dropDuplicatesWithinWatermark(["value"]))
+    return filled.unionByName(blank).select("seq", "kafka_ts", "value")
+
+
+# ----------------------------------------------------------- monitor store
+
+def publish_monitor(batch: DataFrame, store_path: str, key_prefix: str, key_cols: list[str],
+                    batch_id: int) -> None:
+    """Write one micro-batch's monitor records (key, JSON value, 86,400 s TTL).
+
+    Each batch overwrites its own folder, so a replayed batch does not repeat
+    records.
+    """
+    records = monitor_records(batch, key_prefix, key_cols)
+    records.write.mode("overwrite").parquet(f"{store_path}/batch_id={batch_id}")
