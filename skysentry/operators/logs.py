@@ -15,14 +15,14 @@ from skysentry.functions.fields import (FIELD_NAMES, ISO_TIME_FORMAT, event_time
 
 
 def distinct_seq(df: DataFrame) -> DataFrame:
-    """One row per ``seq``.
+    """One row per ``seq`` (rows that share a seq are identical copies).
 
-    Rows that share a seq are identical copies of one message, so their
-    projections are identical too and a plain ``distinct`` keeps one per seq.
-    It is a hash aggregate with map-side combining (no sort), and when the
-    input is already hash-partitioned by seq it needs no further shuffle.
+    Keyed by seq alone, so wide rows (whole messages, payload structs) are not
+    hashed as keys; when the input is already hash-partitioned by seq the
+    de-duplication needs no shuffle of its own.  Narrow projections can use a
+    plain ``distinct`` instead, which aggregates without sorting.
     """
-    return df.distinct()
+    return df.dropDuplicates(["seq"])
 
 
 def split_log_fields(log: DataFrame) -> DataFrame:
