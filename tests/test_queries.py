@@ -110,3 +110,33 @@ def test_every_search_and_booking_line_is_extracted(spark, small_dir):
     assert bookings.count() == classes.filter("behavior_type = 1").count()
     leaked = bookings.filter("contact_phone rlike '^1[0-9]{10}$'").count()
     assert leaked == 0
+
+
+def test_detection_job_writes_archive_store_and_scored(spark, small_dir, scratch):
+    from skysentry.plans.jobs import run_detection
+    from skysentry.sinks.storage import latest_store
+    archive, store, scored = f"{scratch}/archive", f"{scratch}/store", f"{scratch}/scored"
+    entries = run_detection(spark, small_dir, archive, store, scored, "2026-03-05T00:00:00+00:00")
+    n = entries.count()
+    for _ in range(2):
+        run_detection(spark, small_dir, archive, store, scored, "2026-03-05T00:00:00+00:00")
+    back = spark.read.schema("key_exp_time string, key string, value string, dt string, hour string") \
+        .parquet(archive)
+    assert back.count() == n
+    assert back.filter("hour != '08'").count() == 0
+    live = latest_store(spark, store)
+    assert live.count() == live.select("key").distinct().count() > 0
+    assert spark.read.parquet(scored).count() == batch.scored_requests(spark, small_dir).count()
+
+
+def test_quarantine_and_monitors(spark, small_dir, scratch):
+    from skysentry.plans.jobs import publish_monitors, run_quarantine
+    ok = run_quarantine(spark, small_dir, f"{scratch}/quarantine")
+    bad = spark.read.parquet(f"{scratch}/quarantine")
+    assert bad.filter("status = 'ok'").count() == 0
+    log_rows = spark.read.parquet(os.path.join(small_dir, "access_log.parquet")).count()
+    assert ok.count() + bad.count() == log_rows
+    publish_monitors(spark, small_dir, f"{scratch}/monitor")
+    records = spark.read.parquet(f"{scratch}/monitor")
+    assert records.filter("ttl_s != 86400").count() == 0
+    assert records.filter("kind = 'server_snapshot'").count() == 1
