@@ -182,3 +182,15 @@ def test_hourly_write_and_topic_folders(spark, scratch):
     write_by_topic(routed, f"{scratch}/topics", batch_id=0)
     write_by_topic(routed, f"{scratch}/topics", batch_id=0)
     assert spark.read.parquet(f"{scratch}/topics").count() == 2
+
+
+def test_recent_hours_prune_partitions(spark, scratch):
+    a = archive(spark, [("1", "k1", "v", "2026-03-05", "10"), ("1", "k2", "v", "2026-03-05", "09"),
+                        ("1", "k3", "v", "2026-03-05", "08"), ("1", "k4", "v", "2026-03-04", "10")])
+    a.write.partitionBy("dt", "hour").parquet(f"{scratch}/archive")
+    from skysentry.sources.tables import read_blacklist_archive
+    stored = read_blacklist_archive(spark, f"{scratch}/archive")
+    recent = bl.read_recent_hours(stored, ms("2026-03-05T10:30:00+08:00"))
+    plan = recent._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "dt#" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert sorted(r["key"] for r in recent.collect()) == ["k1", "k2"]
