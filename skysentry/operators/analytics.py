@@ -2,8 +2,8 @@
 
 Every report is skew-aware: top-k runs in two phases, distinct counts are
 two-level aggregations, and sessionisation first collapses each client's
-activity to one row per active second, so a crawler sending a tenth of all
-traffic never forms one unbounded sorted group.
+activity to one row per active second and cuts sessions per day first, so a
+crawler sending a tenth of all traffic never forms one unbounded sorted group.
 """
 
 from __future__ import annotations
@@ -67,16 +67,28 @@ def client_sessions(base: DataFrame, gap_s: int = 1800) -> DataFrame:
     """Sessions per client separated by more than ``gap_s`` seconds of silence.
 
     ``base``: one row per line with ip, t (whole seconds) and is_critical.
+    Activity is first collapsed to one row per (ip, second).  Sessions are cut
+    inside each (ip, day), which orders at most 86,400 rows, and the day
+    segments are then joined across midnight with a window over each client's
+    segments (a few per day), so no client's whole history is sorted at once.
     """
     seconds = base.groupBy("ip", F.unix_seconds("t").alias("sec")).agg(
         F.count(F.lit(1)).alias("n"), F.count_if("is_critical").alias("c"))
-    w = Window.partitionBy("ip").orderBy("sec")
-    starts = seconds.withColumn(
-        "_new", F.coalesce((F.col("sec") - F.lag("sec").over(w)) > gap_s, F.lit(True)).cast("int"))
-    numbered = starts.withColumn("_sid", F.sum("_new").over(
-        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    sessions = numbered.groupBy("ip", "_sid").agg(
-        F.min("sec").alias("s"), F.max("sec").alias("e"),
+    seconds = seconds.withColumn("day", F.floor(F.col("sec") / 86400))
+    in_day = Window.partitionBy("ip", "day").orderBy("sec")
+    cut = F.coalesce((F.col("sec") - F.lag("sec").over(in_day)) > gap_s, F.lit(True)).cast("int")
+    numbered = seconds.withColumn("_new", cut).withColumn(
+        "_seg", F.sum("_new").over(in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    segments = numbered.groupBy("ip", "day", "_seg").agg(
+        F.min("sec").alias("s"), F.max("sec").alias("e"), F.sum("n").alias("n"),
+        F.sum("c").alias("c"))
+    by_client = Window.partitionBy("ip").orderBy("s")
+    joined = segments.withColumn(
+        "_new", F.coalesce((F.col("s") - F.lag("e").over(by_client)) > gap_s, F.lit(True)).cast("int"))
+    joined = joined.withColumn("_sid", F.sum("_new").over(
+        by_client.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    sessions = joined.groupBy("ip", "_sid").agg(
+        F.min("s").alias("s"), F.max("e").alias("e"),
         F.sum("n").alias("requests"), F.sum("c").alias("critical_requests"))
     return sessions.select("ip", F.timestamp_seconds("s").alias("session_start"),
                            F.timestamp_seconds("e").alias("session_end"),
