@@ -194,3 +194,30 @@ def test_recent_hours_prune_partitions(spark, scratch):
     plan = recent._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [" in plan and "dt#" in plan.split("PartitionFilters: [")[1].split("]")[0]
     assert sorted(r["key"] for r in recent.collect()) == ["k1", "k2"]
+
+
+def test_linkage_long_chain_converges(spark):
+    from skysentry.operators.linkage import ip_components, link_edges
+    ips = [f"10.0.0.{i:02d}" for i in range(12)]
+    rows = []
+    for i in range(11):  # ip i and ip i+1 share session s<i>
+        rows += [(ips[i], f"s{i}", ""), (ips[i + 1], f"s{i}", "")]
+    rows += [("192.0.2.9", "", "u1"), ("192.0.2.8", "", "")]
+    lines = spark.createDataFrame(rows, "ip string, session_id string, user_id string")
+    got = {r["ip"]: (r["cluster"], r["cluster_size"])
+           for r in ip_components(spark, lines.select("ip"), link_edges(lines)).collect()}
+    assert all(got[ip] == ("10.0.0.00", 12) for ip in ips)
+    assert got["192.0.2.9"] == ("192.0.2.9", 1) and got["192.0.2.8"] == ("192.0.2.8", 1)
+
+
+def test_sessions_cross_midnight(spark):
+    from skysentry.operators.analytics import client_sessions
+    rows = [("a", "2026-03-02 23:50:00", True), ("a", "2026-03-03 00:10:00", False),
+            ("a", "2026-03-03 00:40:00", False), ("a", "2026-03-03 01:10:01", True),
+            ("b", "2026-03-03 00:10:00", False), ("b", "2026-03-03 00:10:00", True)]
+    base = spark.createDataFrame(rows, "ip string, t string, is_critical boolean").withColumn(
+        "t", F.col("t").cast("timestamp"))
+    got = sorted((r["ip"], str(r["session_start"]), r["requests"], r["critical_requests"])
+                 for r in client_sessions(base).collect())
+    assert got == [("a", "2026-03-02 23:50:00", 3, 1), ("a", "2026-03-03 01:10:01", 1, 1),
+                   ("b", "2026-03-03 00:10:00", 2, 1)]
