@@ -15,7 +15,8 @@ def build_session(master: str | None = None, app_name: str = "skysentry",
 
     Times are computed in UTC regardless of this setting, but a UTC session
     makes displayed timestamps match the stored instants.  Adaptive execution
-    coalesces small shuffles and splits skewed partitions at run time.
+    coalesces small shuffles and splits skewed partitions at run time (the
+    request-level join of scored requests relies on it for hot clients).
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -27,6 +28,11 @@ def build_session(master: str | None = None, app_name: str = "skysentry",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Streaming state (dedupe keys, open windows) lives in RocksDB off the JVM
+        # heap, and each micro-batch commits only a changelog of its updates.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
