@@ -140,3 +140,38 @@ def test_quarantine_and_monitors(spark, small_dir, scratch):
     records = spark.read.parquet(f"{scratch}/monitor")
     assert records.filter("ttl_s != 86400").count() == 0
     assert records.filter("kind = 'server_snapshot'").count() == 1
+
+
+def test_processed_requests_round_trip(spark, small_dir):
+    from pyspark.sql import functions as F
+    from skysentry.operators.enrich import export_processed, import_processed, route_requests
+    structured = batch.structure_requests(spark, small_dir)
+    search_type = structured.schema["search"].dataType.simpleString()
+    booking_type = structured.schema["booking"].dataType.simpleString()
+    routed = route_requests(structured)
+    back = import_processed(export_processed(routed).select("seq", "message"), search_type, booking_type)
+    fields = ["method", "request", "remote_addr", "user_agent", "time_iso8601", "server_addr",
+              "is_known_ip", "flight_type", "travel_type", "flight_date", "dep_city", "arr_city",
+              "session_id", "user_id", "referrer"]
+    left = routed.select("seq", *[F.coalesce(F.col(c), F.lit("")).alias(c) if c not in (
+        "is_known_ip", "flight_type", "travel_type") else F.col(c) for c in fields],
+        F.col("behavior_type").alias("code"))
+    right = back.select("seq", *fields, F.col("behavior_type_code").alias("code"))
+    left_rows = sorted(tuple(r) for r in left.collect())
+    right_rows = sorted(tuple(r) for r in right.select(left.columns).collect())
+    assert left_rows and left_rows == right_rows
+    searches = {tuple(r) for r in back.filter("search is not null").select("seq", "search.dep_city").collect()}
+    original = {tuple(r) for r in routed.filter("has_search").select("seq", "search.dep_city").collect()}
+    assert searches == original
+
+
+def test_classifier_probabilities(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.01")
+    scored = batch.crawler_classifier(spark, data_dir)
+    rows = scored.collect()
+    assert rows and all(0.0 <= r["crawler_probability"] <= 1.0 for r in rows)
+    labelled = [r for r in rows if r["verdict"] is not None]
+    crawlers = [r["crawler_probability"] for r in labelled if r["verdict"] == 1]
+    humans = [r["crawler_probability"] for r in labelled if r["verdict"] == 0]
+    assert crawlers and humans
+    assert sum(crawlers) / len(crawlers) > sum(humans) / len(humans)
