@@ -41,10 +41,13 @@ def spread_by_seq(log: DataFrame) -> DataFrame:
     left alone.  Partitioning by seq also satisfies the later one-row-per-seq
     de-duplication, which then needs no shuffle of its own.
     """
-    target = log.sparkSession.sparkContext.defaultParallelism
-    if log.rdd.getNumPartitions() >= target:
+    try:
+        target = log.sparkSession.sparkContext.defaultParallelism
+        narrow = log.rdd.getNumPartitions() < target
+    except Exception:
+        # Sessions without the RDD API (Spark Connect) keep the scan as it is.
         return log
-    return log.repartition(target, "seq")
+    return log.repartition(target, "seq") if narrow else log
 
 
 def read_blacklist_archive(spark: SparkSession, path: str) -> DataFrame:
