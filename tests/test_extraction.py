@@ -100,3 +100,27 @@ def test_booking_formats(spark):
     assert out[1]["guest_id"] == "5DAAD257487F1B493114181A22E37EB5"
     assert out[1]["id_number"][1] == "" and len(out[1]["id_number"][0]) == 32
     assert out[3]["flight_type"] == 1 and out[6]["is_empty"] and not out[6]["parse_error"]
+
+
+def test_segment_trip_types(spark):
+    from skysentry.operators.extraction import trip_type_from_xml
+    bodies = ["<page><SEGTYPE>S</SEGTYPE></page>", "<page><A><SEGTYPE> R </SEGTYPE></A></page>",
+              "<page><SEGTYPE>M</SEGTYPE></page>", "<SEGTYPE>S</SEGTYPE>", "<page><SEGTYPE>S</page>"]
+    log = log_frame(spark, [(i + 1, "2026-03-02 00:00:00", line(body=b)) for i, b in enumerate(bodies)])
+    got = {r["seq"]: r["travel_type"] for r in trip_type_from_xml(log).collect()}
+    assert got == {1: 0, 2: 1, 3: -1, 4: -1, 5: -1}
+
+
+def test_quoted_phone_in_form_json_is_hashed_once(spark):
+    from skysentry.operators.enrich import structure_requests
+    # Made-up booking: the contact phone sits right after an encoded quote (%22).
+    body = ("o=%5B%7B%22mobile%22%3A%2213800000000%22%2C%22contact%22%3A%7B%22phone%22%3A"
+            "%2213800000000%22%7D%7D%5D")
+    a = analysed(spark, [line(method="POST", request="/b/fj", body=body,
+                              referrer="/r?tel=13800000000")])
+    known = spark.createDataFrame([("10.0.0.9",)], "ip string")
+    row = structure_requests(a, RULES.parse, known).first()
+    assert row["booking"]["contact_phone"] == "5DAAD257487F1B493114181A22E37EB5"
+    assert row["booking"]["guest_id"] == "5DAAD257487F1B493114181A22E37EB5"
+    text = " ".join(str(v) for v in row.asDict(recursive=True).values())
+    assert "13800000000" not in text

@@ -88,3 +88,39 @@ def test_stream_features_equal_batch(spark, scratch):
     assert [r[1] for r in stream_rows] == ["10.1.0.1", "10.2.0.9"]
     one = stream_rows[0]
     assert one[2:] == (3, 3, 600, 1, 0, 3)
+
+
+def test_rule_reload_and_restart(spark, scratch):
+    from skysentry.streaming.jobs import read_batches, start_preprocess
+    first = [(1, "2026-03-02 00:00:00", line(request="/a.js")),
+             (2, "2026-03-02 00:00:01", line(request="/b.css", body="tel=13800000000"))]
+    second = [(3, "2026-03-02 00:01:00", line(request="/c.js")),
+              (4, "2026-03-02 00:01:01", line(request="/d.css"))]
+    calls = []
+
+    def rules():
+        # The .js rule exists only from the second micro-batch on.
+        calls.append(1)
+        return [FilterRule(1, ".*\\.js", None, True)] if len(calls) > 1 else []
+
+    src = os.path.join(scratch, "landing")
+    os.makedirs(src)
+
+    def land(rows, name):
+        staging = os.path.join(scratch, "staging-" + name)
+        log_frame(spark, rows).coalesce(1).write.parquet(staging)
+        written = [f for f in os.listdir(staging) if f.endswith(".parquet")][0]
+        os.link(os.path.join(staging, written), os.path.join(src, name + ".parquet"))
+
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    land(first, "part-000")
+    q = start_preprocess(jobs.read_log_stream(spark, src, max_files_per_trigger=1), rules, out, ckpt)
+    q.awaitTermination()
+    land(second, "part-001")
+    # Restart from the same checkpoint: only the new file is read.
+    q = start_preprocess(jobs.read_log_stream(spark, src, max_files_per_trigger=1), rules, out, ckpt)
+    q.awaitTermination()
+    got = read_batches(spark, out).collect()
+    assert sorted(r["seq"] for r in got) == [1, 2, 4]
+    masked = {r["seq"]: r["value"] for r in got}[2]
+    assert "13800000000" not in masked and "5DAAD257487F1B493114181A22E37EB5" in masked
