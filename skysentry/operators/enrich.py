@@ -141,13 +141,15 @@ def _wire(col: Column) -> Column:
     return F.coalesce(F.nullif(col, F.lit("")), F.lit(NULL_TEXT))
 
 
-def export_processed(processed: DataFrame, source: Column | None = None) -> DataFrame:
+def export_processed(processed: DataFrame, source: Column | None = None,
+                     keep: list[str] | None = None) -> DataFrame:
     """Render processed requests as 19-field ``#CS#`` messages.
 
     Empty or null fields become ``NULL``, enum codes their names and payloads
     JSON.  Field 0 (the raw record) is ``NULL`` unless ``source`` is given,
     because the raw record contains the separator.  ``has_separator`` flags a
-    message whose fields themselves contain ``#CS#``.
+    message whose fields themselves contain ``#CS#``.  ``keep`` names input
+    columns to carry along (such as the routing topic).
     """
     values = {
         "source": source if source is not None else F.lit(""),
@@ -168,7 +170,7 @@ def export_processed(processed: DataFrame, source: Column | None = None) -> Data
     fields = [_wire(values[f]) for f in WIRE_FIELDS]
     inner = F.exists(F.array(*[values[f] for f in WIRE_FIELDS[1:]]),
                      lambda v: F.coalesce(F.instr(v, SEPARATOR) > 0, F.lit(False)))
-    return processed.select("seq", "behavior_type",
+    return processed.select("seq", "behavior_type", *(keep or []),
                             F.concat_ws(SEPARATOR, *fields).alias("message"),
                             inner.alias("has_separator"))
 

@@ -197,7 +197,9 @@ def rule_hit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def scored_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request with its client-day features and all flow results."""
     ws = Workspace(spark, data_dir)
-    base = ws.feature_base()
+    # The narrow per-line base feeds both the features and the per-line rows;
+    # materialising it once in the checkpoint folder avoids parsing the log twice.
+    base = ws.feature_base().checkpoint()
     f = feat.daily_features(base, scoring.gap_thresholds(ws.flow_rules))
     with_flows = f.select(
         "day", "ip", "block_requests", "requests", "critical_requests", "user_agents",
@@ -381,7 +383,7 @@ def route_processed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wire messages of searches and bookings with their topic (rules in force at arrival)."""
     from skysentry.operators.enrich import export_processed as export, route_requests as route
     routed = route(_structured(Workspace(spark, data_dir), by_arrival=True))
-    return export(routed).join(routed.select("seq", "topic"), "seq").select(
+    return export(routed, keep=["topic"]).select(
         "seq", "topic", F.col("behavior_type").cast("int"), "message")
 
 
