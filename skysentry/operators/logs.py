@@ -72,23 +72,28 @@ def dedupe_redeliveries(log: DataFrame, window_s: int = 60) -> DataFrame:
 
     A row is a redelivery when an identical non-empty value has a smaller seq
     and a kafka_ts at most ``window_s`` seconds earlier.  Rows are grouped by
-    (value, arrival bucket) with each row also copied into the next bucket as
-    a reference, so a hot repeated value never lands in one unbounded group.
+    (value, arrival bucket), each row also copied into the next bucket as a
+    reference, so a repeated value never forms one unbounded group; null and
+    empty values each get a group of their own and always pass.  The log is
+    read once.
     """
     rows = distinct_seq(log.select("seq", "kafka_ts", "value"))
-    candidates = rows.filter(F.col("value").isNotNull() & (F.col("value") != ""))
+    blank = F.col("value").isNull() | (F.col("value") == "")
     bucket = F.floor(F.unix_micros("kafka_ts") / (window_s * 1_000_000))
-    own = candidates.select("seq", "kafka_ts", "value", bucket.alias("_b"), F.lit(True).alias("_own"))
-    ref = candidates.select("seq", "kafka_ts", "value", (bucket + 1).alias("_b"), F.lit(False).alias("_own"))
-    w = (Window.partitionBy(F.xxhash64("value"), "value", "_b").orderBy("seq")
+    alone = F.when(blank, F.col("seq"))
+    copies = F.array(F.struct(bucket.alias("b"), F.lit(True).alias("own")),
+                     F.when(~blank, F.struct((bucket + 1).alias("b"), F.lit(False).alias("own"))))
+    exploded = (rows.select("seq", "kafka_ts", "value", alone.alias("_alone"),
+                            F.explode(copies).alias("_c"))
+                .filter(F.col("_c").isNotNull())
+                .select("seq", "kafka_ts", "value", "_alone", F.col("_c.b").alias("_b"),
+                        F.col("_c.own").alias("_own")))
+    w = (Window.partitionBy(F.xxhash64("value"), "value", "_alone", "_b").orderBy("seq")
          .rowsBetween(Window.unboundedPreceding, -1))
-    flagged = (own.unionByName(ref)
-               .withColumn("_prev", F.max(F.unix_micros("kafka_ts")).over(w))
-               .filter(F.col("_own")))
-    redelivered = flagged.filter(
-        F.col("_prev").isNotNull()
-        & (F.unix_micros("kafka_ts") - F.col("_prev") <= window_s * 1_000_000)).select("seq")
-    return rows.join(redelivered, "seq", "left_anti")
+    flagged = exploded.withColumn("_prev", F.max(F.unix_micros("kafka_ts")).over(w))
+    redelivered = F.col("_prev").isNotNull() & (
+        F.unix_micros("kafka_ts") - F.col("_prev") <= window_s * 1_000_000)
+    return flagged.filter(F.col("_own") & ~redelivered).select("seq", "kafka_ts", "value")
 
 
 def late_arrivals(log: DataFrame, min_s: int = 300) -> DataFrame:

@@ -48,18 +48,26 @@ def link_snapshot(log: DataFrame, as_of_ms: int, key_prefix: str = MONITOR_KEY_P
                   ttl_s: int = MONITOR_TTL_S, active_member: str = "activeNumMap") -> DataFrame:
     """One monitor record for a batch: both per-server maps as one JSON value.
 
-    The two aggregates are small (one row per server) and are folded into maps
-    by a global aggregate.  An empty batch gives no row.
+    Each line is read once and becomes two facts, one for the request count
+    (server from all parts) and one for the active connections (server from
+    trimmed parts); both are aggregated together, then folded into maps by a
+    global aggregate over one row per server.  An empty batch gives no row.
     """
-    counts = server_request_counts(log).select(
-        F.struct("server", "requests").alias("c"), F.lit(None).alias("a"))
-    actives = server_active_connections(log).select(
-        F.lit(None).alias("c"), F.struct("server", "active").alias("a"))
-    both = counts.unionByName(actives, allowMissingColumns=True)
-    folded = both.agg(
-        F.map_from_entries(F.sort_array(F.collect_list("c"))).alias("serversCountMap"),
-        F.map_from_entries(F.sort_array(F.collect_list("a"))).alias(active_member),
-        F.count("c").alias("_n"))
+    server, active = active_pair(F.col("value"))
+    facts = F.array(
+        F.struct(F.lit("c").alias("k"), server_of(F.col("value")).alias("server"),
+                 F.lit(None).cast("string").alias("active")),
+        F.struct(F.lit("a").alias("k"), server.alias("server"), active.alias("active")))
+    lines = distinct_seq(log.select("seq", "value")).select("seq", F.inline(facts))
+    per_server = lines.groupBy("k", "server").agg(
+        F.count(F.lit(1)).alias("requests"), F.max_by("active", "seq").alias("active"))
+    is_count = F.col("k") == "c"
+    folded = per_server.agg(
+        F.map_from_entries(F.sort_array(F.collect_list(
+            F.when(is_count, F.struct("server", "requests"))))).alias("serversCountMap"),
+        F.map_from_entries(F.sort_array(F.collect_list(
+            F.when(~is_count, F.struct("server", "active"))))).alias(active_member),
+        F.count(F.lit(1)).alias("_n"))
     return folded.filter(F.col("_n") > 0).select(
         F.lit(f"{key_prefix}{as_of_ms}").alias("key"),
         F.to_json(F.struct("serversCountMap", active_member)).alias("value"),
