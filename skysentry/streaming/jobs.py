@@ -78,6 +78,19 @@ def preprocess_batch(batch: DataFrame, rules: list[FilterRule], url_only: bool =
     return kept.select("seq", "kafka_ts", mask_identifiers(F.col("value")).alias("value"))
 
 
+def print_rows(df: DataFrame) -> None:
+    """Print every row to the console of the task that holds it.
+
+    Printing happens inside the tasks, so a large micro-batch is never
+    gathered on the driver; in local mode the tasks share the driver's console.
+    """
+    def show_partition(rows):
+        for row in rows:
+            print("\t".join("" if v is None else str(v) for v in row))
+
+    df.foreachPartition(show_partition)
+
+
 def start_preprocess(stream: DataFrame, load_rules: Callable[[], list[FilterRule]], out_path: str,
                      checkpoint: str, snapshot_path: str | None = None, url_only: bool = False,
                      preview: bool = False, trigger: dict | None = None) -> StreamingQuery:
@@ -102,8 +115,7 @@ def start_preprocess(stream: DataFrame, load_rules: Callable[[], list[FilterRule
             out = preprocess_batch(batch, rules, url_only)
             out.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
             if preview:
-                spark_out = out.sparkSession.read.parquet(f"{out_path}/batch_id={batch_id}")
-                spark_out.show(n=1 << 20, truncate=False)
+                print_rows(out.sparkSession.read.parquet(f"{out_path}/batch_id={batch_id}"))
         finally:
             batch.unpersist()
 
