@@ -3,8 +3,9 @@
 Each job reads a data folder, runs the named queries and writes their results
 where later jobs and the online side read them: the hourly blacklist archive,
 the keyed live store, the monitor store, hourly Parquet archives and the
-quarantine table.  Writes are keyed or partition-replacing, so rerunning a job
-on the same input does not duplicate its output.
+quarantine table.  Writes are keyed, written once per version, or replace their
+own hour partitions, so rerunning a job on the same input does not duplicate
+its output.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from skysentry.operators.blacklist import archive_rows
 from skysentry.operators.logs import quarantine_split
 from skysentry.plans import batch
 from skysentry.plans.workspace import Workspace, epoch_ms
-from skysentry.sinks.storage import upsert_store, write_hourly
+from skysentry.sinks.storage import upsert_store, write_hourly, write_once
 from skysentry.streaming.jobs import monitor_records
 
 
@@ -55,10 +56,11 @@ def publish_monitors(spark: SparkSession, data_dir: str, monitor_path: str,
     """Publish the server snapshot and the hourly preprocessing counts to the monitor store.
 
     Records are (key, JSON value, ttl_s) with an 86,400 s expiry; each kind
-    overwrites its own folder, so a rerun replaces its records.
+    and time is written once, so a rerun adds nothing.
     """
-    batch.link_snapshot(spark, data_dir, as_of).write.mode("overwrite").parquet(
-        f"{monitor_path}/kind=server_snapshot")
+    stamp = epoch_ms(as_of)
+    write_once(batch.link_snapshot(spark, data_dir, as_of),
+               f"{monitor_path}/kind=server_snapshot/as_of={stamp}")
     metrics = batch.preprocess_metrics(spark, data_dir)
-    monitor_records(metrics, "CSANTI_MONITOR_PREPROCESS", ["hour_start"]).write.mode(
-        "overwrite").parquet(f"{monitor_path}/kind=preprocess")
+    write_once(monitor_records(metrics, "CSANTI_MONITOR_PREPROCESS", ["hour_start"]),
+               f"{monitor_path}/kind=preprocess/as_of={stamp}")

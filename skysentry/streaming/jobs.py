@@ -10,8 +10,8 @@
 * ``detect_blacklist`` - daily client features, flow scores and blacklist
   entries as chained event-time aggregations with a 5-hour watermark.
 
-Exactly-once output comes from the checkpoint plus sinks that overwrite the
-folder of a batch id, so a replayed batch replaces its own output.
+Exactly-once output comes from the checkpoint plus sinks that write each batch
+id to its own folder once, so a replayed batch finds its output and adds nothing.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ from skysentry.operators.features import gap_column, ip_block, DEFAULT_SHORT_GAP
 from skysentry.operators.filtering import dropped_predicate
 from skysentry.operators.monitor import MONITOR_TTL_S, link_snapshot, server_of
 from skysentry.sources.rules import FilterRule, Flow, FlowRule, ParseRule
+from skysentry.sinks.storage import write_once
 from skysentry.sources.tables import ACCESS_LOG_SCHEMA
 
 DEDUPE_DELAY = "10 minutes"
@@ -98,7 +99,7 @@ def start_preprocess(stream: DataFrame, load_rules: Callable[[], list[FilterRule
 
     ``load_rules`` is called for every micro-batch, so rule changes apply from
     the next batch without a restart; invalid patterns are reported and
-    skipped.  Output goes to ``out_path/batch_id=N`` (overwritten on replay).
+    skipped.  Output goes to ``out_path/batch_id=N`` (written once per batch).
     """
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -106,14 +107,13 @@ def start_preprocess(stream: DataFrame, load_rules: Callable[[], list[FilterRule
             if snapshot_path is not None:
                 as_of = batch.agg(F.max(F.unix_millis("kafka_ts"))).collect()[0][0]
                 if as_of is not None:
-                    link_snapshot(batch, as_of).write.mode("overwrite").parquet(
-                        f"{snapshot_path}/batch_id={batch_id}")
+                    write_once(link_snapshot(batch, as_of), f"{snapshot_path}/batch_id={batch_id}")
             rules = load_rules()
             broken = [r.pattern for r in rules if not r.valid]
             if broken:
                 print(f"batch {batch_id}: ignoring invalid filter patterns {broken!r}")
             out = preprocess_batch(batch, rules, url_only)
-            out.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
+            write_once(out, f"{out_path}/batch_id={batch_id}")
             if preview:
                 print_rows(out.sparkSession.read.parquet(f"{out_path}/batch_id={batch_id}"))
         finally:
@@ -270,9 +270,9 @@ def detect_blacklist(stream: DataFrame, filter_rules: list[FilterRule], classify
 def start_to_folder(df: DataFrame, out_path: str, checkpoint: str,
                     on_batch: Callable[[DataFrame, int], None] | None = None,
                     trigger: dict | None = None) -> StreamingQuery:
-    """Append a streaming result into ``out_path/batch_id=N`` (replays overwrite their batch)."""
+    """Append a streaming result into ``out_path/batch_id=N`` (a replayed batch adds nothing)."""
     def run_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
+        write_once(batch, f"{out_path}/batch_id={batch_id}")
         if on_batch is not None:
             on_batch(batch.sparkSession.read.parquet(f"{out_path}/batch_id={batch_id}"), batch_id)
 
@@ -340,8 +340,7 @@ def publish_monitor(batch: DataFrame, store_path: str, key_prefix: str, key_cols
                     batch_id: int) -> None:
     """Write one micro-batch's monitor records (key, JSON value, 86,400 s TTL).
 
-    Each batch overwrites its own folder, so a replayed batch does not repeat
+    Each batch writes its own folder once, so a replayed batch does not repeat
     records.
     """
-    records = monitor_records(batch, key_prefix, key_cols)
-    records.write.mode("overwrite").parquet(f"{store_path}/batch_id={batch_id}")
+    write_once(monitor_records(batch, key_prefix, key_cols), f"{store_path}/batch_id={batch_id}")
