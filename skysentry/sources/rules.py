@@ -92,8 +92,8 @@ def read_rule_table(spark: SparkSession, filter_rules: DataFrame) -> DataFrame:
     the verdict is attached as a literal ``isin`` so the rows themselves stay
     in Spark.
     """
-    patterns = [r[0] for r in collect_small(filter_rules.select("value").distinct(), "filter_rules")]
-    valid = [p for p in patterns if p is not None and is_valid_java_regex(spark, p)]
+    patterns = {r[0] for r in collect_small(filter_rules.select("value"), "filter_rules")}
+    valid = sorted(p for p in patterns if p is not None and is_valid_java_regex(spark, p))
     is_valid = F.col("value").isin(valid) if valid else F.lit(False)
     return filter_rules.select("rule_id", "value", "changed_at",
                                F.coalesce(is_valid, F.lit(False)).alias("is_valid"))
@@ -153,8 +153,9 @@ def load_classify_rules(spark: SparkSession, classify_rules: DataFrame) -> list[
 
 def load_patterns(spark: SparkSession, df: DataFrame, column: str = "url_pattern") -> list[str]:
     """Distinct compiling patterns of a one-column pattern table (critical pages)."""
-    rows = collect_small(df.select(column).distinct(), column)
-    return sorted(r[0] for r in rows if r[0] is not None and is_valid_java_regex(spark, r[0]))
+    rows = collect_small(df.select(column), column)
+    patterns = {r[0] for r in rows if r[0] is not None}
+    return sorted(p for p in patterns if is_valid_java_regex(spark, p))
 
 
 def load_flows(flows: DataFrame) -> list[Flow]:
