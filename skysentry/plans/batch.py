@@ -194,8 +194,12 @@ def rule_hit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.rule_hit_summary(ws.scored(), ws.flow_rules, spark)
 
 
-def scored_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each request with its client-day features and all flow results."""
+def scored_requests(spark: SparkSession, data_dir: str, with_hours: bool = False) -> DataFrame:
+    """Each request with its client-day features and all flow results.
+
+    ``with_hours`` adds the dt/hour (UTC+8) of the line's request time, for
+    archiving the rows by hour.
+    """
     ws = Workspace(spark, data_dir)
     # The narrow per-line base feeds both the features and the per-line rows;
     # materialising it once in the checkpoint folder avoids parsing the log twice.
@@ -205,17 +209,12 @@ def scored_requests(spark: SparkSession, data_dir: str) -> DataFrame:
         "day", "ip", "block_requests", "requests", "critical_requests", "user_agents",
         "min_gap_s", "short_gaps", "trips", "cookies",
         scoring.flow_results(ws.flows, ws.flow_rules).alias("flows"))
-    lines = base.select("seq", "day", "ip")
-    return lines.join(with_flows, DAY_IP).select(
-        "seq", "day", "ip", "block_requests", "requests", "critical_requests", "user_agents",
-        "min_gap_s", "short_gaps", "trips", "cookies", "flows")
-
-
-def hour_of_line(spark: SparkSession, data_dir: str) -> DataFrame:
-    """dt/hour (UTC+8) of each feature-base line, for hourly archiving of scored requests."""
-    base = Workspace(spark, data_dir).feature_base(with_trips=False)
     dt, hour = local_dt_hour(F.col("t"))
-    return base.select("seq", dt.alias("dt"), hour.alias("hour"))
+    lines = base.select("seq", "day", "ip", dt.alias("dt"), hour.alias("hour"))
+    out = lines.join(with_flows, DAY_IP).select(
+        "seq", "day", "ip", "block_requests", "requests", "critical_requests", "user_agents",
+        "min_gap_s", "short_gaps", "trips", "cookies", "flows", "dt", "hour")
+    return out if with_hours else out.drop("dt", "hour")
 
 
 # ------------------------------------------------------- classification/rules

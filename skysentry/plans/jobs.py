@@ -38,9 +38,7 @@ def run_detection(spark: SparkSession, data_dir: str, archive_path: str, store_p
     as_of_ms = epoch_ms(as_of)
     alive = entries.filter(F.col("expires_ms") > F.lit(as_of_ms)).select("key", "value", "expires_ms")
     upsert_store(spark, store_path, f"detect-{as_of_ms}", alive, as_of_ms)
-    scored = batch.scored_requests(spark, data_dir)
-    hours = batch.hour_of_line(spark, data_dir)
-    write_hourly(scored.join(hours, "seq"), scored_path, replace=True)
+    write_hourly(batch.scored_requests(spark, data_dir, with_hours=True), scored_path, replace=True)
     return entries
 
 
