@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "skysentry",
@@ -46,12 +48,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Streaming checkpoints and lineage-cutting tables live under it, so that a
-    lost executor or a restarted driver finds them again.  It must be set by
-    whoever owns the cluster; the library never falls back to a local folder.
+    lost executor or a restarted driver finds them again.  Whoever owns a cluster
+    must set it.  A session whose tasks all run in this one process needs no shared
+    folder: it gets a fresh temporary one when none is set.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root and re.fullmatch(r"local(\[.*\])?", context.master):
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="skysentry-"))
+        root = context.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return root
@@ -60,3 +65,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder name below the checkpoint root for one run."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """``frame`` written once below the checkpoint root and read back, which cuts its lineage."""
+    path = scratch_path(frame.sparkSession, name)
+    frame.write.option("compression", "zstd").parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
