@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from skysentry.session import stored
 
 #: At least 16 characters of keys and hashes, with a digit among them.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,40}[0-9])[A-Za-z0-9+/_-]{16,}={0,2}(?![A-Za-z0-9+/_=-])"
+CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_=-]{0,40}[0-9])[A-Za-z0-9+/_-]{16,}={0,2}(?![A-Za-z0-9+/_=-])"
 #: Words that announce a credential when they stand before it.
 _ANNOUNCES = r"(?i)(pass(word|wd|phrase)?|secret|token|api[_-]?key|auth|credential|private|bearer|pwd)\W*$"
 #: Common letter pairs of European languages.
