@@ -29,11 +29,15 @@ _CAPTURE = (
 
 def base32_sha1(text: Column) -> Column:
     """SHA-1 of a text's UTF-8 bytes in upper-case base32, as archives write it."""
-    digest = F.sha1(text.cast("binary"))
-    # 5 hexadecimal digits are 20 bits, which are 4 letters.
-    numbers = [F.conv(F.substring(digest, 1 + 5 * k, 5), 16, 10).cast("int") for k in range(8)]
-    letters = [F.substring(F.lit(_BASE32), F.shiftright(n, 15 - 5 * k).bitwiseAND(31) + 1, F.lit(1)) for n in numbers for k in range(4)]
-    return F.concat(*letters)
+
+    def letters(digest: Column) -> Column:
+        # 5 hexadecimal digits are 20 bits, which are 4 letters.
+        numbers = F.transform(F.sequence(F.lit(0), F.lit(7)), lambda k: F.conv(F.substring(digest, 1 + 5 * k, F.lit(5)), 16, 10).cast("int"))
+        bits = F.flatten(F.transform(numbers, lambda n: F.transform(F.sequence(F.lit(15), F.lit(0), F.lit(-5)), lambda shift: F.call_function("shiftright", n, shift).bitwiseAND(31))))
+        return F.array_join(F.transform(bits, lambda n: F.substring(F.lit(_BASE32), n + 1, F.lit(1))), "")
+
+    # The digest is bound to a variable, so it is computed once and not once per letter.
+    return F.transform(F.array(F.sha1(text.cast("binary"))), letters)[0]
 
 
 def url_key(url: Column) -> Column:
