@@ -90,7 +90,7 @@ def _round_block(seed: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     return pair
 
 
-def mixed_sources(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5, most: float = 2.0, block_rows: int = 20_000, seed: int = 7) -> DataFrame:
+def mixed_sources(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5, most: float = 2.0, block_rows: int = 2_000, seed: int = 7) -> DataFrame:
     """How often each document is taken so that the sources meet their targets.
 
     Returns doc_id, size, source_size, target (both of the document's source), copies (whole
