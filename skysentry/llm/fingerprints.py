@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from skysentry.session import stored
 
 #: Longer paragraphs count as several, so that an edit inside one leaves the rest alike.
-PARAGRAPH = "[^\\n]{1,120}"
+PARAGRAPH = "[^\\n]{1,200}"
 #: The slot of digest {x} in the third of the table that holds cell {c}; and whether a cell holds one digest.
 _SLOT = "(shiftright({x}, cast(16 + 4 * ({c} div 16) as int)) & 15) = {c} % 16"
 _SINGLE = "(abs(c.n) = 1 and (c.k & 65535) = (xxhash64(shiftrightunsigned(c.k, 16)) & 65535))"
@@ -56,10 +56,10 @@ def _difference(a: str, b: str, tables: str) -> str:
 def likeness(a: str, b: str) -> Column:
     """How alike two columns of paragraph digests are: 1 for equal sets, 0 for sets with nothing in common.
 
-    Starts with tables for an edited version and quadruples them when peeling fails. Should the
-    largest fail too, the sets themselves are compared.
+    Starts with tables that should hold all digests of both and quadruples them when peeling fails.
+    Should the largest fail too, the sets themselves are compared.
     """
-    start = f"greatest(1L, cast(ceil(greatest(size({a}), size({b})) / 24.0) as bigint))"
+    start = f"greatest(1L, cast(ceil((size({a}) + size({b})) / 28.0) as bigint))"
     exact = f"size(array_except({a}, {b})) + size(array_except({b}, {a}))"
     differ = f"coalesce({', '.join(_difference(a, b, f'({start} * {4**k}L)') for k in range(3))}, {exact})"
     return F.expr(f"if(size({a}) + size({b}) = 0, 1.0D, 1.0D - {differ} / cast(size({a}) + size({b}) as double))")
