@@ -19,36 +19,39 @@ from skysentry.session import stored
 
 #: Longer paragraphs count as several, so that an edit inside one leaves the rest alike.
 PARAGRAPH = "[^\\n]{1,200}"
-#: The slot of digest {x} in the third of the table that holds cell {c}; and whether a cell holds one digest.
-_SLOT = "(shiftright({x}, cast(16 + 4 * ({c} div 16) as int)) & 15) = {c} % 16"
-_SINGLE = "(abs(c.n) = 1 and (c.k & 65535) = (xxhash64(shiftrightunsigned(c.k, 16)) & 65535))"
+#: A digest has one cell of 16 in each third of a table. Its lowest 24 bits check the others.
+_SLOT = "(shiftright({x}, 24 + 4 * j) & 15)"
+_SINGLE = "(abs(c.n) = 1 and (c.k & 16777215) = (xxhash64(shiftrightunsigned(c.k, 24)) & 16777215))"
 
 
 def paragraph_digests(text: Column) -> Column:
-    """Distinct digests of a text's paragraphs: 48 bits of hash and 16 bits that check them."""
+    """Distinct digests of a text's paragraphs: 40 bits of hash and 24 bits that check them."""
     pieces = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PARAGRAPH), F.lit(0))
 
     def digest(piece: Column) -> Column:
         high = F.xxhash64(piece)
-        return high.bitwiseAND(F.lit(-65536)).bitwiseOR(F.xxhash64(F.shiftrightunsigned(high, 16)).bitwiseAND(65535))
+        return high.bitwiseAND(F.lit(-(1 << 24))).bitwiseOR(F.xxhash64(F.shiftrightunsigned(high, 24)).bitwiseAND((1 << 24) - 1))
 
     return F.array_distinct(F.transform(pieces, digest))
 
 
 def _tables(digests: str, tables: str) -> str:
-    own = f"filter({digests}, x -> pmod(shiftright(x, 28), {tables}) = t)"
-    added = "aggregate(filter(own, x -> " + _SLOT.format(x="x", c="c") + "), named_struct('n', 0L, 'k', 0L), (s, x) -> named_struct('n', s.n + 1L, 'k', s.k ^ x))"
-    return f"transform(sequence(0L, {tables} - 1L), t -> transform(array({own}), own -> transform(sequence(0, 47), c -> {added}))[0])"
+    """SQL for an array of tables, each three thirds of 16 cells (n digests, exclusive or k)."""
+    own = f"filter({digests}, x -> pmod(shiftright(x, 36), {tables}) = t)"
+    cell = f"aggregate(filter(own, x -> {_SLOT.format(x='x')} = c), named_struct('n', 0L, 'k', 0L), (s, x) -> named_struct('n', s.n + 1L, 'k', s.k ^ x))"
+    table = f"transform(array(0, 1, 2), j -> transform(sequence(0L, 15L), c -> {cell}))"
+    return f"transform(sequence(0L, {tables} - 1L), t -> transform(array({own}), own -> {table})[0])"
 
 
 def _difference(a: str, b: str, tables: str) -> str:
     """SQL for how many digests differ, or null if peeling gets stuck in tables of this size."""
-    left = "zip_with(ta, tb, (p, q) -> named_struct('n', p.n - q.n, 'k', p.k ^ q.k))"
-    taken = "if(" + _SLOT.format(x="y.k", c="i") + ", named_struct('n', s.n - y.n, 'k', s.k ^ y.k), s)"
+    left = "zip_with(ta, tb, (x, y) -> zip_with(x, y, (p, q) -> named_struct('n', p.n - q.n, 'k', p.k ^ q.k)))"
+    taken = f"if({_SLOT.format(x='y.k')} = i, named_struct('n', s.n - y.n, 'k', s.k ^ y.k), s)"
     # Within a third of the table a digest has one cell, so all single ones can go at once.
-    step = f"""transform(array(filter(slice(state.cells, 16 * (r % 3) + 1, 16), c -> {_SINGLE})), single ->
-        if(size(single) = 0, state, named_struct('cells', transform(state.cells, (c, i) -> aggregate(single, c, (s, y) -> {taken})), 'found', state.found + size(single))))[0]"""
-    peeled = f"aggregate(sequence(0, 20), named_struct('cells', {left}, 'found', 0), (state, r) -> {step}, state -> if(exists(state.cells, c -> c.n <> 0 or c.k <> 0), null, state.found))"
+    step = f"""transform(array(filter(state.cells[r % 3], c -> {_SINGLE})), single ->
+        if(size(single) = 0, state, named_struct('cells', transform(state.cells, (third, j) -> transform(third, (c, i) -> aggregate(single, c, (s, y) -> {taken}))), 'found', state.found + size(single))))[0]"""
+    stuck = "exists(state.cells, third -> exists(third, c -> c.n <> 0 or c.k <> 0))"
+    peeled = f"aggregate(sequence(0, 20), named_struct('cells', {left}, 'found', 0), (state, r) -> {step}, state -> if({stuck}, null, state.found))"
     each = f"zip_with({_tables(a, tables)}, {_tables(b, tables)}, (ta, tb) -> {peeled})"
     return f"aggregate({each}, 0, (total, found) -> total + found)"
 
@@ -59,16 +62,16 @@ def likeness(a: str, b: str) -> Column:
     Starts with tables that should hold all digests of both and quadruples them when peeling fails.
     Should the largest fail too, the sets themselves are compared.
     """
-    start = f"greatest(1L, cast(ceil((size({a}) + size({b})) / 28.0) as bigint))"
+    start = f"greatest(1L, cast(ceil((size({a}) + size({b})) / 20.0) as bigint))"
     exact = f"size(array_except({a}, {b})) + size(array_except({b}, {a}))"
     differ = f"coalesce({', '.join(_difference(a, b, f'({start} * {4**k}L)') for k in range(3))}, {exact})"
-    return F.expr(f"if(size({a}) + size({b}) = 0, 1.0D, 1.0D - {differ} / cast(size({a}) + size({b}) as double))")
+    return F.expr(f"if(size({a}) + size({b}) = 0, 1.0D, greatest(0.0D, 1.0D - {differ} / cast(size({a}) + size({b}) as double)))")
 
 
 def fingerprint(digests: str) -> Column:
     """The tables of a column of paragraph digests as text; unused cells are a dot."""
     tables = _tables(digests, f"greatest(1L, cast(ceil(size({digests}) / 24.0) as bigint))")
-    return F.expr(f"array_join(transform(flatten({tables}), c -> if(c.n = 0, '.', concat(c.n, ':', hex(c.k)))), ' ')")
+    return F.expr(f"array_join(transform(flatten(flatten({tables})), c -> if(c.n = 0, '.', concat(c.n, ':', hex(c.k)))), ' ')")
 
 
 def next_documents(documents: DataFrame) -> DataFrame:
