@@ -51,8 +51,13 @@ def has_bad_escape(decoded_params: Column) -> Column:
 
 
 def json_is_valid(text: Column) -> Column:
-    """True when the text starts with a complete JSON value."""
-    return F.get_json_object(text, "$").isNotNull()
+    """True when the text is one complete JSON value with nothing after it.
+
+    The first test counts values, the second one also refuses what only looks like a list item.
+    """
+    one = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    whole = F.get_json_object(F.concat(F.lit('{"w":'), text, F.lit("}")), "$").isNotNull()
+    return F.coalesce(one & whole, F.lit(False))
 
 
 def json_scalar(text: Column, path: str) -> Column:
@@ -108,11 +113,16 @@ def xml_is_well_formed(doc: Column) -> Column:
     return doc.isNotNull() & parsed.isNotNull() & parsed["_corrupt"].isNull()
 
 
+def stripped(text: Column) -> Column:
+    """The text without white space at its ends, line breaks included."""
+    return F.btrim(text, F.lit(" \t\n\r\f\v"))
+
+
 def xml_scalar(doc: Column, ok: Column, path: str) -> Column:
     """Trimmed string value of an XPath on a checked document; ``''`` otherwise."""
     if not path:
         return F.lit("")
-    return F.coalesce(F.when(ok, F.trim(F.xpath_string(doc, F.lit(path)))), F.lit(""))
+    return F.coalesce(F.when(ok, stripped(F.xpath_string(doc, F.lit(path)))), F.lit(""))
 
 
 _XPATH_VALUE_STEP = re.compile(r"(text\(\)|@[^/]*|[a-z-]+\(.*\))$")

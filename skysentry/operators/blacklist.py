@@ -28,8 +28,13 @@ def parse_expiry(text: Column) -> Column:
 
 def archive_entries(archive: DataFrame) -> DataFrame:
     """(key, value, expires_ms) of archive rows with a key and an integer expiry."""
+    return expiring_rows(archive).filter(F.col("key").isNotNull())
+
+
+def expiring_rows(archive: DataFrame) -> DataFrame:
+    """(key, value, expires_ms) of archive rows with an integer expiry, null keys included."""
     parsed = archive.select("key", "value", parse_expiry(F.col("key_exp_time")).alias("expires_ms"))
-    return parsed.filter(F.col("key").isNotNull() & F.col("expires_ms").isNotNull())
+    return parsed.filter(F.col("expires_ms").isNotNull())
 
 
 def blacklist_max_expiry(archive: DataFrame) -> DataFrame:
@@ -56,8 +61,8 @@ def ttl_seconds(expires_ms: Column, as_of_ms: int) -> Column:
 
 
 def blacklist_unexpired(archive: DataFrame, as_of_ms: int) -> DataFrame:
-    """Archive rows (repeats kept) with at least one whole second to live."""
-    rows = archive_entries(archive).withColumn("ttl_s", ttl_seconds(F.col("expires_ms"), as_of_ms))
+    """Archive rows (repeats and null keys kept) with at least one whole second to live."""
+    rows = expiring_rows(archive).withColumn("ttl_s", ttl_seconds(F.col("expires_ms"), as_of_ms))
     return rows.filter(F.col("ttl_s") > 0).select("key", "value", "expires_ms", "ttl_s")
 
 

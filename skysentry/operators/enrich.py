@@ -18,7 +18,6 @@ from skysentry.functions.masking import mask_identifiers
 from skysentry.operators import requests as req
 from skysentry.operators.extraction import booking_columns
 from skysentry.operators.logs import distinct_seq
-from skysentry.sources.rules import collect_small
 
 # Topic names for routed searches and bookings.
 TOPICS = {req.SEARCH: "processedQuery", req.BOOKING: "processedBook"}
@@ -41,23 +40,8 @@ def normalise_ip(ip: Column) -> Column:
     return F.lower(F.regexp_replace(ip, _EDGE_SPACE, ""))
 
 
-def known_ip_flag(ip: Column, known_ips: DataFrame, limit: int = 10_000) -> Column | None:
-    """``isin`` over the normalised known list when it is small; None when it is not."""
-    try:
-        rows = collect_small(known_ips.select(normalise_ip(F.col("ip")).alias("k")).distinct(),
-                             "known_ips", limit)
-    except ValueError:
-        return None
-    keys = sorted({r[0] for r in rows if r[0]})
-    norm = normalise_ip(ip)
-    return (norm != "") & norm.isin(keys) if keys else F.lit(False)
-
-
 def with_known_ip(df: DataFrame, known_ips: DataFrame, ip_col: str = "ip") -> DataFrame:
-    """Add ``is_known_ip``: a literal set for a small list, else a left join."""
-    flag = known_ip_flag(F.col(ip_col), known_ips)
-    if flag is not None:
-        return df.withColumn("is_known_ip", flag)
+    """Add ``is_known_ip``: whether the normalised IP is on the list."""
     keys = (known_ips.select(normalise_ip(F.col("ip")).alias("_k")).filter("_k != ''")
             .distinct().withColumn("_hit", F.lit(True)))
     joined = df.withColumn("_k", normalise_ip(F.col(ip_col))).join(keys, "_k", "left")

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from skysentry.functions.decoding import escape_decode, form_decode
 from skysentry.functions.fields import part, split_parts
 from skysentry.functions.masking import hash_nonempty
-from skysentry.functions.payload import page_document, query_string, xml_is_well_formed
+from skysentry.functions.payload import (json_is_valid, page_document, query_string,
+                                         xml_is_well_formed)
 from skysentry.operators import requests as req
 from skysentry.operators.logs import distinct_seq
 from skysentry.sources.rules import ParseRule
@@ -130,7 +131,7 @@ def json_attributes(log: DataFrame) -> DataFrame:
     """
     body = part(split_parts(F.col("value")), 4)
     staged = distinct_seq(log.select("seq", body.alias("body")))
-    is_object = F.ltrim(F.col("body")).startswith("{") & F.get_json_object("body", "$").isNotNull()
+    is_object = F.ltrim(F.col("body")).startswith("{") & json_is_valid(F.col("body"))
     members = F.when(is_object, F.from_json("body", "map<string,string>"))
     return staged.select("seq", F.explode(members).alias("name", "value"))
 

@@ -21,8 +21,8 @@ from skysentry.functions.fields import field, split_parts
 from skysentry.functions.memo import per_context
 from skysentry.functions.payload import (counted_params, decode_params, has_bad_escape,
                                          json_is_valid, json_list, json_scalar, last_param,
-                                         page_document, query_string, xml_is_well_formed,
-                                         xml_list, xml_scalar)
+                                         page_document, query_string, stripped,
+                                         xml_is_well_formed, xml_list, xml_scalar)
 from skysentry.functions.regex import full_match
 from skysentry.sources.rules import ClassifyRule, ParseRule
 
@@ -121,7 +121,7 @@ def referrer_trip(referrer: Column) -> tuple[Column, Column]:
 
 def segment_trip(doc: Column, ok: Column) -> Column:
     """Travel type from the first SEGTYPE element of a checked page document."""
-    seg = F.when(ok, F.trim(F.xpath_string(doc, F.lit("//SEGTYPE"))))
+    seg = F.when(ok, stripped(F.xpath_string(doc, F.lit("//SEGTYPE"))))
     return F.when(seg == "S", 0).when(seg == "R", 1).otherwise(-1).cast("int")
 
 

@@ -575,6 +575,6 @@ def mask_log_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     from skysentry.session import scratch_path
     from skysentry.sinks.storage import write_hourly as write
     path = scratch_path(spark, "masked-log")
-    write(mask_log_archive_rows(spark, data_dir), path, replace=True)
+    write(mask_log_archive_rows(spark, data_dir), path, run="all")
     return spark.read.schema("seq bigint, value string, dt string, hour string").parquet(path) \
         .select("seq", "dt", "hour", "value")

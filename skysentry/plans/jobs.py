@@ -26,7 +26,7 @@ def run_detection(spark: SparkSession, data_dir: str, archive_path: str, store_p
     """Score every client-day, archive and publish the blacklist, archive scored requests.
 
     * entries go to the hourly blacklist archive (the hour their window ends,
-      UTC+8), replacing those hours on a rerun;
+      UTC+8), next to what other runs stored there;
     * entries still alive at ``as_of`` are upserted into the keyed live store
       (a later expiry replaces an earlier one);
     * scored requests go to Parquet partitioned by the day and hour of the line.
@@ -34,18 +34,23 @@ def run_detection(spark: SparkSession, data_dir: str, archive_path: str, store_p
     Returns the blacklist entries.
     """
     entries = batch.blacklist_clients(spark, data_dir).checkpoint()
-    write_hourly(archive_rows(entries), archive_path, replace=True)
     as_of_ms = epoch_ms(as_of)
+    write_hourly(archive_rows(entries), archive_path, run=f"detect-{as_of_ms}")
     alive = entries.filter(F.col("expires_ms") > F.lit(as_of_ms)).select("key", "value", "expires_ms")
     upsert_store(spark, store_path, f"detect-{as_of_ms}", alive, as_of_ms)
-    write_hourly(batch.scored_requests(spark, data_dir, with_hours=True), scored_path, replace=True)
+    write_hourly(batch.scored_requests(spark, data_dir, with_hours=True), scored_path,
+                 run=f"detect-{as_of_ms}")
     return entries
 
 
-def run_quarantine(spark: SparkSession, data_dir: str, quarantine_path: str) -> DataFrame:
-    """Write lines that break the 12-field layout to the quarantine table; return the rest."""
+def run_quarantine(spark: SparkSession, data_dir: str, quarantine_path: str,
+                   run: str = "all") -> DataFrame:
+    """Write lines that break the 12-field layout to the quarantine table; return the rest.
+
+    Each run has a folder of its own and is written once, so a rerun adds nothing.
+    """
     ok, bad = quarantine_split(Workspace(spark, data_dir).log)
-    bad.write.mode("append").parquet(quarantine_path)
+    write_once(bad, f"{quarantine_path}/run={run}")
     return ok
 
 

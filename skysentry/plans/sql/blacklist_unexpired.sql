@@ -4,4 +4,4 @@ WITH e AS (
   FROM blacklist_archive
   WHERE regexp_full_match(trim(key_exp_time), '[+-]?[0-9]+'))
 SELECT key, value, expires_ms, trunc((expires_ms - 1772677800000) / 1000)::BIGINT AS ttl_s
-FROM e WHERE key IS NOT NULL AND trunc((expires_ms - 1772677800000) / 1000) > 0
+FROM e WHERE trunc((expires_ms - 1772677800000) / 1000) > 0

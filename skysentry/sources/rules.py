@@ -15,18 +15,6 @@ from pyspark.sql import functions as F
 
 from skysentry.functions.regex import is_valid_java_regex
 
-# Upper bound on the rows of any rule table read into the driver.
-MAX_RULE_ROWS = 10_000
-
-
-def collect_small(df: DataFrame, what: str, limit: int = MAX_RULE_ROWS) -> list:
-    """Collect a configuration table, refusing one that is not small."""
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"{what} has more than {limit} rows; it is not a rule table")
-    return rows
-
-
 @dataclass(frozen=True)
 class FilterRule:
     rule_id: int | None
@@ -92,7 +80,7 @@ def read_rule_table(spark: SparkSession, filter_rules: DataFrame) -> DataFrame:
     the verdict is attached as a literal ``isin`` so the rows themselves stay
     in Spark.
     """
-    patterns = {r[0] for r in collect_small(filter_rules.select("value"), "filter_rules")}
+    patterns = {r[0] for r in filter_rules.select("value").collect()}
     valid = sorted(p for p in patterns if p is not None and is_valid_java_regex(spark, p))
     is_valid = F.col("value").isin(valid) if valid else F.lit(False)
     return filter_rules.select("rule_id", "value", "changed_at",
@@ -112,7 +100,7 @@ def load_filter_rules(spark: SparkSession, filter_rules: DataFrame) -> list[Filt
            F.col("value"),
            (F.unix_micros("changed_at") if "changed_at" in cols
             else F.lit(None).cast("long")).alias("changed_at_us")]
-    rows = collect_small(filter_rules.select(*sel), "filter_rules")
+    rows = filter_rules.select(*sel).collect()
     cache: dict[str, bool] = {}
     out = []
     for r in rows:
@@ -126,7 +114,7 @@ def load_filter_rules(spark: SparkSession, filter_rules: DataFrame) -> list[Filt
 
 def load_parse_rules(spark: SparkSession, parse_rules: DataFrame) -> list[ParseRule]:
     """Parse rules with a compiling URL pattern, highest priority first."""
-    rows = collect_small(parse_rules, "parse_rules")
+    rows = parse_rules.collect()
     rules = []
     for r in rows:
         if r["url_pattern"] is None or not is_valid_java_regex(spark, r["url_pattern"]):
@@ -144,7 +132,7 @@ def load_parse_rules(spark: SparkSession, parse_rules: DataFrame) -> list[ParseR
 
 def load_classify_rules(spark: SparkSession, classify_rules: DataFrame) -> list[ClassifyRule]:
     """Classification rules with a compiling pattern, highest priority first."""
-    rows = collect_small(classify_rules, "classify_rules")
+    rows = classify_rules.collect()
     rules = [ClassifyRule(r["priority"], r["url_pattern"], r["flight_type"], r["behavior_type"])
              for r in rows
              if r["url_pattern"] is not None and is_valid_java_regex(spark, r["url_pattern"])]
@@ -153,17 +141,17 @@ def load_classify_rules(spark: SparkSession, classify_rules: DataFrame) -> list[
 
 def load_patterns(spark: SparkSession, df: DataFrame, column: str = "url_pattern") -> list[str]:
     """Distinct compiling patterns of a one-column pattern table (critical pages)."""
-    rows = collect_small(df.select(column), column)
+    rows = df.select(column).collect()
     patterns = {r[0] for r in rows if r[0] is not None}
     return sorted(p for p in patterns if is_valid_java_regex(spark, p))
 
 
 def load_flows(flows: DataFrame) -> list[Flow]:
-    rows = collect_small(flows, "flows")
+    rows = flows.collect()
     return sorted((Flow(r["flow_id"], r["flow_name"], r["limit_score"], r["strategy_code"])
                    for r in rows), key=lambda f: f.flow_id)
 
 
 def load_flow_rules(flow_rules: DataFrame) -> list[FlowRule]:
-    rows = collect_small(flow_rules, "flow_rules")
+    rows = flow_rules.collect()
     return sorted((FlowRule(**r.asDict()) for r in rows), key=lambda r: r.rule_id)

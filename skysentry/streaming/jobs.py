@@ -32,7 +32,7 @@ from skysentry.operators.features import gap_column, ip_block, DEFAULT_SHORT_GAP
 from skysentry.operators.filtering import dropped_predicate
 from skysentry.operators.monitor import MONITOR_TTL_S, link_snapshot, server_of
 from skysentry.sources.rules import FilterRule, Flow, FlowRule, ParseRule
-from skysentry.sinks.storage import write_once
+from skysentry.sinks.storage import complete_folders, write_once
 from skysentry.sources.tables import ACCESS_LOG_SCHEMA
 
 DEDUPE_DELAY = "10 minutes"
@@ -40,13 +40,20 @@ DEDUPE_DELAY = "10 minutes"
 
 # ---------------------------------------------------------------- source
 
+def topic_order(arrival: Column, partition: Column, offset: Column) -> Column:
+    """Order number by arrival, partition and offset; unique below 16,384 messages per
+    millisecond and partition, and 64 partitions."""
+    within = F.pmod(partition, F.lit(64)) * F.lit(1 << 14) + F.pmod(offset, F.lit(1 << 14))
+    return F.unix_millis(arrival) * F.lit(1 << 20) + within
+
+
 def read_log_stream(spark: SparkSession, path: str | None = None, *, kafka: dict | None = None,
                     topic: str | None = None, starting: str = "earliest",
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """The raw log as a stream: seq, kafka_partition, kafka_offset, kafka_ts, value.
 
     With ``kafka`` options the topic is read (``starting`` is ``earliest`` or
-    ``latest``) and seq is derived from partition and offset.  Otherwise
+    ``latest``) and seq follows arrival time, then partition and offset.  Otherwise
     ``path`` (a folder or glob of Parquet files in the log's schema) is read
     with an explicit schema, oldest files first.
     """
@@ -54,7 +61,7 @@ def read_log_stream(spark: SparkSession, path: str | None = None, *, kafka: dict
         raw = (spark.readStream.format("kafka").options(**kafka)
                .option("subscribe", topic).option("startingOffsets", starting).load())
         return raw.select(
-            ((F.col("partition").cast("long") * F.lit(1 << 40)) + F.col("offset")).alias("seq"),
+            topic_order(F.col("timestamp"), F.col("partition"), F.col("offset")).alias("seq"),
             F.col("partition").cast("int").alias("kafka_partition"),
             F.col("offset").alias("kafka_offset"), F.col("timestamp").alias("kafka_ts"),
             F.col("value").cast("string").alias("value"))
@@ -79,6 +86,28 @@ def preprocess_batch(batch: DataFrame, rules: list[FilterRule], url_only: bool =
     return kept.select("seq", "kafka_ts", mask_identifiers(F.col("value")).alias("value"))
 
 
+def arrival_hour() -> Column:
+    return F.date_format("kafka_ts", "yyyyMMddHH")
+
+
+def new_messages(batch: DataFrame, out_path: str, batch_id: int) -> DataFrame:
+    """One row per seq of a micro-batch, without those that an earlier batch delivered.
+
+    Copies of a message share its arrival time, so only output of the arrival hours in this
+    batch is read. However late a message is, it is kept.
+    """
+    spark = batch.sparkSession
+    one = batch.dropDuplicates(["seq"])
+    earlier = [path for path in complete_folders(spark, f"{out_path}/batch_id=*")
+               if path.rsplit("=", 1)[-1] != str(batch_id)]
+    if not earlier:
+        return one
+    hours = [r[0] for r in batch.select(arrival_hour()).distinct().collect()]
+    written = (spark.read.schema("seq bigint, arrival_hour string").option("basePath", out_path)
+               .parquet(*earlier).filter(F.col("arrival_hour").isin(hours)))
+    return one.join(written.select("seq"), "seq", "left_anti")
+
+
 def print_rows(df: DataFrame) -> None:
     """Print every row to the console of the task that holds it.
 
@@ -108,18 +137,21 @@ def start_preprocess(stream: DataFrame, load_rules: Callable[[], list[FilterRule
                 as_of = batch.agg(F.max(F.unix_millis("kafka_ts"))).collect()[0][0]
                 if as_of is not None:
                     write_once(link_snapshot(batch, as_of), f"{snapshot_path}/batch_id={batch_id}")
+            fresh = new_messages(batch, out_path, batch_id)
             rules = load_rules()
             broken = [r.pattern for r in rules if not r.valid]
             if broken:
                 print(f"batch {batch_id}: ignoring invalid filter patterns {broken!r}")
-            out = preprocess_batch(batch, rules, url_only)
-            write_once(out, f"{out_path}/batch_id={batch_id}")
+            out = preprocess_batch(fresh, rules, url_only)
+            write_once(out.withColumn("arrival_hour", arrival_hour()), f"{out_path}/batch_id={batch_id}",
+                       ["arrival_hour"])
             if preview:
-                print_rows(out.sparkSession.read.parquet(f"{out_path}/batch_id={batch_id}"))
+                written = out.sparkSession.read.schema(out.schema)
+                print_rows(written.parquet(f"{out_path}/batch_id={batch_id}").select(*out.columns))
         finally:
             batch.unpersist()
 
-    writer = (distinct_messages(stream).writeStream.foreachBatch(run_batch)
+    writer = (stream.writeStream.foreachBatch(run_batch)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     return writer.start()
@@ -290,7 +322,7 @@ def read_batches(spark: SparkSession, out_path: str, schema: str | None = None)
         if schema is None:
             raise
         return spark.createDataFrame([], schema)
-    return df.drop("batch_id")
+    return df.drop("batch_id", "arrival_hour")
 
 
 
