@@ -52,18 +52,18 @@ def posterior_labels(votes: np.ndarray, reviewed: np.ndarray, rounds: int = 20)
     """Probability that each text is toxic, from its votes (texts x voters, 0 or 1).
 
     Expectation maximisation of a model in which a voter fires with one rate on toxic texts and
-    another on the rest. It starts from the reviewed labels. Voters that agree beyond what the label
-    explains share their weight: each counts by one over the sum of its correlations.
+    another on the rest. A reviewer counts as one more voter, right 19 times out of 20; without
+    one, silence of all voters would say too little. Voters that agree beyond what the label explains
+    share their weight: each counts by one over the sum of its correlations.
     """
-    label = np.clip(reviewed.astype(float), 0.02, 0.98)
+    label = reviewer = np.clip(reviewed.astype(float), 0.05, 0.95)
     for _ in range(rounds):
-        share = np.clip(label.mean(), 1e-3, 1 - 1e-3)
         fires = [np.clip((votes * p[:, None]).sum(axis=0) + 0.1, 0.1, None) / (p.sum() + 1) for p in (label, 1 - label)]
         fires = [np.clip(f, 1e-4, 1 - 1e-4) for f in fires]
         rest = votes - label[:, None] * fires[0] - (1 - label[:, None]) * fires[1]
         scale = np.sqrt((rest**2).sum(axis=0)) + 1e-9
         weight = 1 / np.maximum(1, np.abs((rest / scale).T @ (rest / scale)).sum(axis=1))
-        odds = np.log(share / (1 - share)) + votes @ (weight * np.log(fires[0] / fires[1])) + (1 - votes) @ (weight * np.log((1 - fires[0]) / (1 - fires[1])))
+        odds = np.log(reviewer / (1 - reviewer)) + votes @ (weight * np.log(fires[0] / fires[1])) + (1 - votes) @ (weight * np.log((1 - fires[0]) / (1 - fires[1])))
         label = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
     return label
 
