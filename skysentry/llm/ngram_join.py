@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ from skysentry.session import stored
 
 #: Counts are kept in 2**20 counters, by the top bits of a hash.
 _COUNTER_BITS = 20
+_BLOCK = 1 << 13
 _SKETCH = "id long, n int, low long, high long, shape long, prefix array<long>"
 
 
@@ -55,9 +57,17 @@ def word_ranks(documents: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(counts[used])], ["counter", "n"])
 
     counted = documents.select("text").mapInArrow(count, "counter int, n long").groupBy("counter").agg(F.sum("n").alias("n"))
-    table = counted.select("counter", F.floor(4 * F.log2("n")).cast("byte").alias("rank")).toPandas()
+
+    def packed(rows: pd.DataFrame) -> pd.DataFrame:
+        ranks = np.zeros(_BLOCK, dtype=np.uint8)
+        ranks[rows["counter"] % _BLOCK] = 4 * np.log2(rows["n"])
+        return pd.DataFrame({"block": rows["counter"].iloc[:1] // _BLOCK, "ranks": [ranks.tobytes()]})
+
+    # The driver gets a byte per counter, whatever the size of the corpus.
+    blocks = counted.groupBy(F.floor(F.col("counter") / _BLOCK)).applyInPandas(packed, "block int, ranks binary").collect()
     ranks = np.zeros(2 * size, dtype=np.uint8)
-    ranks[table["counter"].to_numpy()] = table["rank"].to_numpy()
+    for block, part in blocks:
+        ranks[block * _BLOCK : (block + 1) * _BLOCK] = np.frombuffer(part, dtype=np.uint8)
     return ranks.reshape(2, size)
 
 
