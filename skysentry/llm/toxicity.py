@@ -105,24 +105,25 @@ def train(documents: DataFrame, labels: DataFrame, most: int = 10_000) -> tuple[
             owner, feature = _features(data, offsets)
             held = np.unique(owner << _BITS | feature)
             ends = np.searchsorted(held >> _BITS, np.arange(batch.num_rows + 1))
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(held & ((1 << _BITS) - 1), pa.int32()))
+            numbers = (held & ((1 << _BITS) - 1)).astype(np.int32)
+            lists = pa.array([numbers[a:b].tobytes() for a, b in zip(ends, ends[1:], strict=False)], pa.binary())
             votes = [[int(bool(v.search(t or ""))) for v in voters] for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("toxic"), lists, pa.array(votes, pa.list_(pa.int32()))], ["toxic", "features", "votes"])
 
     # The sample is bounded by ``most``, so it may be sent to every task.
-    rows = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", F.col("toxic").cast("int")).mapInArrow(describe, "toxic int, features array<int>, votes array<int>").toPandas()
+    rows = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", F.col("toxic").cast("int")).mapInArrow(describe, "toxic int, features binary, votes array<int>").toPandas()
     reviewed = rows["toxic"].to_numpy(dtype=float)
     if len(rows) == 0 or reviewed.min() == reviewed.max():
         return np.zeros(1 << _BITS, dtype=np.float32), float(np.log((reviewed.sum() + 0.5) / (len(rows) - reviewed.sum() + 0.5)))
-    feature = np.concatenate(rows["features"].tolist())
-    owner = np.repeat(np.arange(len(rows)), rows["features"].str.len())
+    feature = np.frombuffer(b"".join(rows["features"]), dtype=np.int32)
+    owner = np.repeat(np.arange(len(rows)), [len(f) // 4 for f in rows["features"]])
     toxic, clean = (np.bincount(feature[reviewed[owner] == y], minlength=1 << _BITS) for y in (1, 0))
     odds = (toxic + 0.1) / (reviewed.sum() + 1) / ((clean + 0.1) / (len(rows) - reviewed.sum() + 1))
     collected = (toxic >= 3) & (odds > 20)
     votes = np.zeros((len(rows), _COLLECTED_VOTERS))
     said = collected[feature]
     votes[owner[said], feature[said] % _COLLECTED_VOTERS] = 1
-    label = posterior_labels(np.hstack([np.stack(rows["votes"]), votes]), reviewed)
+    label = posterior_labels(np.hstack([np.array(rows["votes"].tolist()), votes]), reviewed)
     return _linear_weights(owner, feature, label)
 
 
