@@ -30,7 +30,9 @@ from skysentry.session import stored
 #: Counts are kept in 2**20 counters, by the top bits of a hash.
 _COUNTER_BITS = 20
 _BLOCK = 1 << 13
-_SKETCH = "id long, n int, low long, high long, shape long, prefix array<long>"
+#: Bit k of these 256 says whether hash range k holds an odd number of a set's n-grams.
+_ODD = ["odd0", "odd1", "odd2", "odd3"]
+_SKETCH = f"id long, n int, low long, high long, {', '.join(f'{name} long' for name in _ODD)}, prefix array<long>"
 
 
 def _top_bits(hashes: np.ndarray) -> np.ndarray:
@@ -97,7 +99,7 @@ def _sets(data: np.ndarray, offsets: np.ndarray, size: int, ranks: np.ndarray |
 
 
 def sketches(documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per document: set size, a 128-bit digest of the set, its spread over 8 hash ranges, and its prefix."""
+    """Per document: set size, a 128-bit digest of the set, which hash ranges hold an odd number, and its prefix."""
     ranks = word_ranks(documents)
 
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,13 +111,12 @@ def sketches(documents: DataFrame, size: int, percent: int) -> DataFrame:
             np.cumsum(mixed(grams), out=digest[0][1:])
             np.cumsum(mixed(grams ^ np.uint64(0xA5A5A5A5A5A5A5A5)), out=digest[1][1:])
             low, high = ((d[ends] - d[ends - n]).view(np.int64) for d in digest)
-            # One byte per range holds its count modulo 256, which keeps differences as lower bounds.
-            spread = np.bincount(owner * 8 + (grams >> np.uint64(61)).astype(np.int64), minlength=8 * batch.num_rows)
-            shape = np.ascontiguousarray(spread.reshape(-1, 8).astype(np.uint8)).view(np.int64).ravel()
+            spread = np.bincount(owner * 256 + (grams >> np.uint64(56)).astype(np.int64), minlength=256 * batch.num_rows)
+            odd = np.packbits((spread & 1).astype(np.uint8).reshape(-1, 256), axis=1).view(np.int64)
             length = np.where(n > 0, n - -(-percent * n // 100) + 1, 0)
             within = np.arange(len(grams)) - np.repeat(ends - n, n) < np.repeat(length, n)
             lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(length)]), pa.int32()), pa.array(grams[within].view(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(n, pa.int32()), pa.array(low), pa.array(high), pa.array(shape), lists], ["id", "n", "low", "high", "shape", "prefix"])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(n, pa.int32()), pa.array(low), pa.array(high), *(pa.array(odd[:, k]) for k in range(4)), lists], ["id", "n", "low", "high", *_ODD, "prefix"])
 
     return stored(documents.mapInArrow(sketch, _SKETCH), "ngram-sketches")
 
@@ -124,18 +125,15 @@ def _may_link(percent: int) -> Column:
     """Length, positional and suffix filter for postings ``x`` and ``y`` of one prefix n-gram.
 
     ``place`` n-grams of a set come before this one, and only ``met`` of them occur in any other
-    prefix. Both prefixes reach this n-gram, so the others can't be shared.
+    prefix. Both prefixes reach this n-gram, so the others can't be shared. Every hash range that is
+    odd in one set only holds an n-gram that the other lacks.
     """
     x, y = (lambda name, side=side: F.col(f"{side}.{name}") for side in ("x", "y"))
     both = x("n") + y("n")
     needed = F.ceil(percent * both / (100 + percent))
     length = F.least(x("n"), y("n")) * 100 >= F.greatest(x("n"), y("n")) * percent
     positional = F.least(x("met"), y("met")) + F.least(x("n") - x("place"), y("n") - y("place")) >= needed
-    apart = F.lit(0)
-    for k in range(8):
-        byte = [F.shiftrightunsigned(side("shape"), 8 * k).bitwiseAND(255) for side in (x, y)]
-        difference = F.abs(byte[0] - byte[1])
-        apart = apart + F.least(difference, 256 - difference)
+    apart = sum((F.bit_count(x(name).bitwiseXOR(y(name))) for name in _ODD), F.lit(0))
     return length & positional & ((both - apart) / 2 >= needed)
 
 
@@ -181,12 +179,12 @@ def ngram_components(documents: DataFrame, size: int = 5, percent: int = 80) ->
     sketched = sketches(documents, size, percent)
     digest = ["low", "high", "n"]
     nodes = stored(sketched.filter("n > 0").groupBy(*digest).agg(F.min("id").alias("node")), "ngram-nodes")
-    own = sketched.join(nodes, [*digest]).filter("id = node").select("id", "n", "shape", F.posexplode("prefix").alias("place", "gram"))
+    own = sketched.join(nodes, [*digest]).filter("id = node").select("id", F.posexplode("prefix").alias("place", "gram"))
     met = own.groupBy("gram").agg(F.count(F.lit(1)).alias("holders")).filter("holders > 1").select("gram")
     shared = own.join(met, "gram").withColumn("met", F.row_number().over(Window.partitionBy("id").orderBy("place")) - 1)
-    postings = stored(shared, "ngram-postings")
+    postings = stored(shared.join(sketched.select("id", "n", *_ODD), "id"), "ngram-postings")
 
-    nearest = F.min(F.struct("place", "id", "n", "shape", "met")).alias("first")
+    nearest = F.min(F.struct("place", "id", "n", *_ODD, "met")).alias("first")
     origins = postings.groupBy("gram").agg(nearest).select("gram", "first.*")
     tried = stored(_compared(postings, origins, F.col("x.id") != F.col("y.id"), percent), "ngram-pairs")
     links = stored(_verified(tried, documents, size, percent), "ngram-links")
