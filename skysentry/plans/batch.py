@@ -557,6 +557,42 @@ def crawler_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_and_score(ws.features(), latest_verdicts(ws.table("crawler_labels")))
 
 
+# ---------------------------------------------------------------- enforcement
+
+def blacklisted_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests a client sent while it was blacklisted, with the strategy in force."""
+    from skysentry.operators.enforcement import blacklisted_requests as op
+    requests = Workspace(spark, data_dir).feature_base(with_trips=False).select("seq", "t", "ip")
+    return op(requests, _archive(spark, data_dir))
+
+
+def attribute_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each booking with the client's latest earlier search of the same trip."""
+    from skysentry.operators.enforcement import attribute_bookings as op
+    return op(extract_bookings(spark, data_dir), extract_searches(spark, data_dir))
+
+
+def seat_hoarding_blacklist(spark: SparkSession, data_dir: str, max_seats: int = 9) -> DataFrame:
+    """Blacklist entries of clients that hold more than ``max_seats`` seats in a day."""
+    from skysentry.operators.enforcement import seat_hoarding as op
+    return op(extract_bookings(spark, data_dir), max_seats)
+
+
+def trial_disabled_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Client-days each disabled rule would hit, and whether the decision would change."""
+    from skysentry.operators.enforcement import rules_on_trial, trial_disabled_rules as op
+    ws = Workspace(spark, data_dir)
+    thresholds = scoring.gap_thresholds([*ws.flow_rules, *rules_on_trial(ws.flow_rules)])
+    return op(feat.daily_features(ws.feature_base(), thresholds), ws.flows, ws.flow_rules)
+
+
+def tune_flow_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each flow the score limit that agrees best with analyst verdicts."""
+    from skysentry.operators.enforcement import tune_flow_limits as op
+    ws = Workspace(spark, data_dir)
+    return op(ws.scored(), ws.table("crawler_labels"), ws.table("flows"))
+
+
 # ------------------------------------------------------------------- archives
 
 def write_hourly(spark: SparkSession, data_dir: str) -> DataFrame:

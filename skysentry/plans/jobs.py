@@ -43,6 +43,19 @@ def run_detection(spark: SparkSession, data_dir: str, archive_path: str, store_p
     return entries
 
 
+def run_seat_hoarding(spark: SparkSession, data_dir: str, archive_path: str, store_path: str,
+                      as_of: str) -> DataFrame:
+    """List clients that hold unusually many seats: archive the entries by hour and publish them.
+
+    ``archive_path`` should not be that of the crawler blacklist.  Returns the entries.
+    """
+    entries = batch.seat_hoarding_blacklist(spark, data_dir).checkpoint()
+    as_of_ms = epoch_ms(as_of)
+    write_hourly(archive_rows(entries), archive_path, run=f"seats-{as_of_ms}")
+    upsert_store(spark, store_path, f"seats-{as_of_ms}", entries.select("key", "value", "expires_ms"), as_of_ms)
+    return entries
+
+
 def run_quarantine(spark: SparkSession, data_dir: str, quarantine_path: str,
                    run: str = "all") -> DataFrame:
     """Write lines that break the 12-field layout to the quarantine table; return the rest.
