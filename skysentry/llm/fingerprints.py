@@ -4,7 +4,7 @@ A fingerprint is an invertible Bloom lookup table. Each paragraph's digest is ad
 a cell keeps how many digests it got and their exclusive or. Subtracting the tables of two versions
 cancels what they share. Cells left with one digest reveal it; taking it out of its other cells
 reveals more, until the tables are empty. If that gets stuck, both versions are compared again in
-larger tables.
+more tables.
 
 Long texts spread over several tables of 48 cells, so the work grows with the text. All of it runs
 as SQL functions.
@@ -19,8 +19,10 @@ from skysentry.session import stored
 
 #: Longer paragraphs count as several, so that an edit inside one leaves the rest alike.
 PARAGRAPH = "[^\\n]{1,200}"
-#: A digest has one cell of 16 in each third of a table. Its lowest 24 bits check the others.
-_SLOT = "(shiftright({x}, 24 + 4 * j) & 15)"
+#: A digest has one cell of 16 in each third of a table, named by its bits under these masks. Its
+#: lowest 24 bits check the others.
+_MASKS = f"array({', '.join(f'{15 << shift}L' for shift in (24, 28, 32))})"
+_CELLS = "sequence(0L, mask, mask div 15)"
 _SINGLE = "(abs(c.n) = 1 and (c.k & 16777215) = (xxhash64(shiftrightunsigned(c.k, 24)) & 16777215))"
 
 
@@ -35,42 +37,60 @@ def paragraph_digests(text: Column) -> Column:
     return F.array_distinct(F.transform(pieces, digest))
 
 
-def _tables(digests: str, tables: str) -> str:
-    """SQL for an array of tables, each three thirds of 16 cells (n digests, exclusive or k)."""
-    own = f"filter({digests}, x -> pmod(shiftright(x, 36), {tables}) = t)"
-    cell = f"aggregate(filter(own, x -> {_SLOT.format(x='x')} = c), named_struct('n', 0L, 'k', 0L), (s, x) -> named_struct('n', s.n + 1L, 'k', s.k ^ x))"
-    table = f"transform(array(0, 1, 2), j -> transform(sequence(0L, 15L), c -> {cell}))"
-    return f"transform(sequence(0L, {tables} - 1L), t -> transform(array({own}), own -> {table})[0])"
+def _table(digests: str) -> str:
+    """SQL for one table: three thirds of 16 cells (n digests, exclusive or k)."""
+    cell = f"aggregate(filter({digests}, x -> (x & mask) = v), named_struct('n', 0L, 'k', 0L), (s, x) -> named_struct('n', s.n + 1L, 'k', s.k ^ x))"
+    return f"transform({_MASKS}, mask -> transform({_CELLS}, v -> {cell}))"
 
 
-def _difference(a: str, b: str, tables: str) -> str:
-    """SQL for how many digests differ, or null if peeling gets stuck in tables of this size."""
-    left = "zip_with(ta, tb, (x, y) -> zip_with(x, y, (p, q) -> named_struct('n', p.n - q.n, 'k', p.k ^ q.k)))"
-    taken = f"if({_SLOT.format(x='y.k')} = i, named_struct('n', s.n - y.n, 'k', s.k ^ y.k), s)"
+def _each_table(sides: str, tables: str, result: str) -> str:
+    """SQL for an array with ``result`` of every table; it reads ``own``, the table's digests by side.
+
+    Digests are dealt to 32 neighbouring tables first, then to each, so long texts aren't read once
+    per table.
+    """
+    own = "transform(near, side -> filter(side, x -> pmod(shiftright(x, 36), m) = t))"
+    few = f"transform(sequence(32 * b, least(m, 32 * b + 32) - 1), t -> transform(array({own}), own -> {result})[0])"
+    near = f"transform({sides}, side -> filter(side, x -> pmod(shiftright(x, 36), m) div 32 = b))"
+    return f"transform(array({tables}), m -> flatten(transform(sequence(0L, (m - 1) div 32), b -> transform(array({near}), near -> {few})[0])))[0]"
+
+
+def _difference() -> str:
+    """SQL for how many digests of ``own`` differ between its two sides.
+
+    If peeling a table gets stuck, its digests are dealt to 4 tables, then to 16. Should these fail
+    too, the sets themselves are compared.
+    """
+    left = f"zip_with({_table('own[0]')}, {_table('own[1]')}, (x, y) -> zip_with(x, y, (c, d) -> named_struct('n', c.n - d.n, 'k', c.k ^ d.k)))"
+    taken = "if((y.k & mask) = v, named_struct('n', s.n - y.n, 'k', s.k ^ y.k), s)"
+    rest = f"zip_with(state.cells, {_MASKS}, (third, mask) -> zip_with(third, {_CELLS}, (c, v) -> aggregate(single, c, (s, y) -> {taken})))"
     # Within a third of the table a digest has one cell, so all single ones can go at once.
     step = f"""transform(array(filter(state.cells[r % 3], c -> {_SINGLE})), single ->
-        if(size(single) = 0, state, named_struct('cells', transform(state.cells, (third, j) -> transform(third, (c, i) -> aggregate(single, c, (s, y) -> {taken}))), 'found', state.found + size(single))))[0]"""
+        if(size(single) = 0, state, named_struct('cells', {rest}, 'found', state.found + size(single))))[0]"""
     stuck = "exists(state.cells, third -> exists(third, c -> c.n <> 0 or c.k <> 0))"
     peeled = f"aggregate(sequence(0, 20), named_struct('cells', {left}, 'found', 0), (state, r) -> {step}, state -> if({stuck}, null, state.found))"
-    each = f"zip_with({_tables(a, tables)}, {_tables(b, tables)}, (ta, tb) -> {peeled})"
-    return f"aggregate({each}, 0, (total, found) -> total + found)"
+
+    def retried(more: int) -> str:
+        part = f"transform(own, side -> filter(side, x -> pmod(shiftright(x, 36), {more} * m) = t + q * m))"
+        return f"aggregate(sequence(0L, {more - 1}L), 0, (total, q) -> total + transform(array({part}), own -> {peeled})[0])"
+
+    exact = "size(array_except(own[0], own[1])) + size(array_except(own[1], own[0]))"
+    return f"coalesce({peeled}, {retried(4)}, {retried(16)}, {exact})"
 
 
 def likeness(a: str, b: str) -> Column:
     """How alike two columns of paragraph digests are: 1 for equal sets, 0 for sets with nothing in common.
 
-    Starts with tables that should hold all digests of both and quadruples them when peeling fails.
-    Should the largest fail too, the sets themselves are compared.
+    There are enough tables to hold all digests of both.
     """
-    start = f"greatest(1L, cast(ceil((size({a}) + size({b})) / 20.0) as bigint))"
-    exact = f"size(array_except({a}, {b})) + size(array_except({b}, {a}))"
-    differ = f"coalesce({', '.join(_difference(a, b, f'({start} * {4**k}L)') for k in range(3))}, {exact})"
+    tables = f"greatest(1L, (size({a}) + size({b}) + 19) div 20)"
+    differ = f"aggregate({_each_table(f'array({a}, {b})', tables, _difference())}, 0, (total, found) -> total + found)"
     return F.expr(f"if(size({a}) + size({b}) = 0, 1.0D, greatest(0.0D, 1.0D - {differ} / cast(size({a}) + size({b}) as double)))")
 
 
 def fingerprint(digests: str) -> Column:
     """The tables of a column of paragraph digests as text; unused cells are a dot."""
-    tables = _tables(digests, f"greatest(1L, cast(ceil(size({digests}) / 24.0) as bigint))")
+    tables = _each_table(f"array({digests})", f"greatest(1L, (size({digests}) + 23) div 24)", _table("own[0]"))
     return F.expr(f"array_join(transform(flatten(flatten({tables})), c -> if(c.n = 0, '.', concat(c.n, ':', hex(c.k)))), ' ')")
 
 
