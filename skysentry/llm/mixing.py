@@ -129,7 +129,8 @@ def mix_texts(documents: DataFrame, **settings) -> DataFrame:
     A partial copy keeps the text up to the end of its last word.
     """
     taken = mixed_sources(documents, **settings).select("doc_id", "copies", "extra_words")
-    prefix = F.expr("regexp_extract(text, concat('^([ \\\\t-\\\\r]*[^ \\\\t-\\\\r]+){', extra_words, '}'), 0)")
+    # One match per word: a repeated group for all words would exhaust the stack on long texts.
+    prefix = F.expr("array_join(slice(regexp_extract_all(text, '[ \\t-\\r]*[^ \\t-\\r]+', 0), 1, cast(extra_words as int)), '')")
     rows = documents.join(taken.filter("copies > 0 or extra_words > 0"), "doc_id")
     rows = rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies") + F.signum("extra_words").cast("long"))))
     text = F.when(F.col("copy") > F.col("copies"), prefix).otherwise(F.col("text"))
