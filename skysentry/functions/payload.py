@@ -8,6 +8,7 @@ fails a job: malformed input is detected first and yields null.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -60,37 +61,75 @@ def json_is_valid(text: Column) -> Column:
     return F.coalesce(one & whole, F.lit(False))
 
 
-def json_scalar(text: Column, path: str) -> Column:
-    """String text (unescaped) or JSON text of a number/boolean at a JSONPath; ``''`` otherwise.
+#: A bare number, true, false or null, and what stands before it since the last one; strings are
+#: stepped over whole.
+_LITERAL = r'\G((?:[^"0-9A-Za-z-]|"(?:[^"\\]|\\.)*+")*+)([0-9A-Za-z.+-]+)'
+_MARK = "\x01"
 
-    With a wildcard step a single match comes back as JSON text, so a quoted
-    string is unescaped through a one-element list.
+
+def marked_json(text: Column) -> Column:
+    """JSON text whose numbers, booleans and nulls are strings that start with a mark.
+
+    Spark's JSON functions rewrite numbers (1.50 becomes 1.5) and leave nulls out of lists, but
+    keep strings as they are.  ``json_scalar``, ``json_text_or_number`` and ``json_list`` read the
+    result, so a body is marked once however many selectors there are.
     """
-    if not path:
-        return F.lit("")
-    raw = F.get_json_object(text, path)
+    return F.regexp_replace(text, _LITERAL, r'$1"\\u0001$2"')
+
+
+def unmarked(value: Column) -> Column:
+    """A value read from marked JSON as it was written; null for JSON null."""
+    plain = F.regexp_replace(value, rf'^{_MARK}|"\\u0001([^"]*)"', "$1")
+    return F.when(value != _MARK + "null", plain)
+
+
+def from_marked(text: Column, make: Callable[[Column], Column]) -> Column:
+    """``make`` applied to the marked form of ``text``, which is computed once."""
+    return F.get(F.transform(F.array(marked_json(text)), make), 0)
+
+
+def _single_match(marked: Column, path: str) -> Column:
+    """What a JSONPath matches.  With a wildcard a single string comes back quoted, so it is unescaped."""
+    raw = F.get_json_object(marked, path)
     if "[*]" in path:
         unquoted = F.get(F.from_json(F.concat(F.lit("["), raw, F.lit("]")), "array<string>"), 0)
         raw = F.when(raw.startswith('"'), unquoted).otherwise(raw)
-    return F.coalesce(raw, F.lit(""))
+    return raw
 
 
-def json_list(text: Column, path: str) -> Column:
-    """Every match of a JSONPath in document order, as strings; ``[]`` when none.
+def json_scalar(marked: Column, path: str) -> Column:
+    """String text (unescaped) or JSON text of a number or boolean at a JSONPath; ``''`` otherwise."""
+    if not path:
+        return F.lit("")
+    return F.coalesce(unmarked(_single_match(marked, path)), F.lit(""))
+
+
+def json_text_or_number(marked: Column, path: str) -> Column:
+    """The single string or number at a JSONPath; ``''`` for several matches and any other value."""
+    if not path:
+        return F.lit("")
+    raw = _single_match(marked, path)
+    nested = F.json_array_length(raw).isNotNull() | F.json_object_keys(raw).isNotNull()
+    other = nested | raw.isin(_MARK + "true", _MARK + "false")
+    return F.coalesce(F.when(~other, unmarked(raw)), F.lit(""))
+
+
+def json_list(marked: Column, path: str) -> Column:
+    """Every match of a JSONPath in document order, as strings (null for JSON null); ``[]`` when none.
 
     Without a wildcard a path has at most one match, returned as text (a
     string unescaped).  With one, ``get_json_object`` returns a JSON array for
     several matches and the bare JSON value for one, so a bare value is
     bracketed before it is read as a list.
     """
+    none = F.array().cast("array<string>")
     if not path:
-        return F.array().cast("array<string>")
-    raw = F.get_json_object(text, path)
+        return none
+    raw = F.get_json_object(marked, path)
     if "[*]" not in path:
-        return F.when(raw.isNotNull(), F.array(raw)).otherwise(F.array().cast("array<string>"))
+        return F.when(raw.isNotNull(), F.array(unmarked(raw))).otherwise(none)
     listed = F.when(raw.startswith("["), raw).otherwise(F.concat(F.lit("["), raw, F.lit("]")))
-    parsed = F.from_json(listed, "array<string>")
-    return F.coalesce(F.when(raw.isNotNull(), parsed), F.array().cast("array<string>"))
+    return F.coalesce(F.transform(F.from_json(listed, "array<string>"), unmarked), none)
 
 
 def page_document(body: Column) -> Column:

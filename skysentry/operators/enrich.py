@@ -31,6 +31,9 @@ WIRE_FIELDS = ["source", "method", "request", "remote_addr", "user_agent", "time
                "server_addr", "is_known_ip", "flight_type", "behavior_type", "travel_type",
                "flight_date", "dep_city", "arr_city", "session_id", "user_id", "search_json",
                "booking_json", "referrer"]
+# Request and referrer are masked when requests are structured, and bookings hold hashes.
+FREE_TEXT_FIELDS = ["method", "remote_addr", "user_agent", "time_iso8601", "server_addr",
+                    "flight_date", "dep_city", "arr_city", "session_id", "user_id", "search_json"]
 NULL_TEXT = "NULL"
 
 _EDGE_SPACE = "^\\s+|\\s+$"
@@ -126,14 +129,15 @@ def _wire(col: Column) -> Column:
 
 
 def export_processed(processed: DataFrame, source: Column | None = None,
-                     keep: list[str] | None = None) -> DataFrame:
+                     keep: list[str] | None = None, masked: bool = False) -> DataFrame:
     """Render processed requests as 19-field ``#CS#`` messages.
 
     Empty or null fields become ``NULL``, enum codes their names and payloads
     JSON.  Field 0 (the raw record) is ``NULL`` unless ``source`` is given,
     because the raw record contains the separator.  ``has_separator`` flags a
     message whose fields themselves contain ``#CS#``.  ``keep`` names input
-    columns to carry along (such as the routing topic).
+    columns to carry along (such as the routing topic).  With ``masked`` phone and ID numbers are
+    hashed in every field that takes text from the line.
     """
     values = {
         "source": source if source is not None else F.lit(""),
@@ -151,6 +155,8 @@ def export_processed(processed: DataFrame, source: Column | None = None,
         "booking_json": F.when(F.col("has_booking"), F.to_json("booking")),
         "referrer": F.col("referrer"),
     }
+    if masked:
+        values |= {f: mask_identifiers(values[f]) for f in FREE_TEXT_FIELDS}
     fields = [_wire(values[f]) for f in WIRE_FIELDS]
     inner = F.exists(F.array(*[values[f] for f in WIRE_FIELDS[1:]]),
                      lambda v: F.coalesce(F.instr(v, SEPARATOR) > 0, F.lit(False)))

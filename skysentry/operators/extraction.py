@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from skysentry.functions.decoding import escape_decode, form_decode
 from skysentry.functions.fields import part, split_parts
 from skysentry.functions.masking import hash_nonempty
-from skysentry.functions.payload import (json_is_valid, page_document, query_string,
+from skysentry.functions.payload import (json_is_valid, marked_json, page_document, query_string, unmarked,
                                          xml_is_well_formed)
 from skysentry.operators import requests as req
 from skysentry.operators.logs import distinct_seq
@@ -130,10 +130,11 @@ def json_attributes(log: DataFrame) -> DataFrame:
     null becomes null and other values keep their JSON text.
     """
     body = part(split_parts(F.col("value")), 4)
-    staged = distinct_seq(log.select("seq", body.alias("body")))
-    is_object = F.ltrim(F.col("body")).startswith("{") & json_is_valid(F.col("body"))
-    members = F.when(is_object, F.from_json("body", "map<string,string>"))
-    return staged.select("seq", F.explode(members).alias("name", "value"))
+    staged = log.select("seq", body.alias("body")).filter(F.ltrim("body").startswith("{"))
+    members = F.when(json_is_valid(F.col("body")), F.from_json(marked_json(F.col("body")), "map<string,string>"))
+    # Copies of a message have equal bodies, so the small rows can be made distinct.
+    rows = staged.select("seq", F.explode(members).alias("name", "value")).dropDuplicates(["seq", "name"])
+    return rows.select("seq", "name", unmarked(F.col("value")).alias("value"))
 
 
 DEFAULT_XML_PATHS = {

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from skysentry.functions.fields import field, split_parts
 from skysentry.functions.memo import per_context
 from skysentry.functions.payload import (counted_params, decode_params, has_bad_escape,
-                                         json_is_valid, json_list, json_scalar, last_param,
+                                         from_marked, json_is_valid, json_list, json_scalar,
+                                         json_text_or_number, last_param,
                                          page_document, query_string, stripped,
                                          xml_is_well_formed, xml_list, xml_scalar)
 from skysentry.functions.regex import full_match
@@ -234,8 +235,9 @@ def search_value(fmt: str, r: ParseRule) -> Column:
     if fmt in ("form_json", "json"):
         text = last_param(F.col("_bp"), r.form_field) if fmt == "form_json" else F.col("body")
         ok = text.isNotNull() & json_is_valid(text) if fmt == "form_json" else F.col("_json_ok")
-        vals = {f: json_scalar(text, sel(f)) for f in SEARCH_FIELDS}
-        return F.when(ok, _search_struct(vals, F.lit(-1), F.lit(False), F.lit(False))) \
+        found = from_marked(text, lambda t: _search_struct(
+            {f: json_scalar(t, sel(f)) for f in SEARCH_FIELDS}, F.lit(-1), F.lit(False), F.lit(False)))
+        return F.when(ok, found) \
             .otherwise(_failed_search())
     if fmt == "xml":
         doc, ok = F.col("_doc"), F.col("_doc_ok")
@@ -303,15 +305,18 @@ def _failed_booking() -> Column:
 
 def _json_booking(text: Column, r: ParseRule) -> Column:
     sel = r.selector
-    scalars = {f: json_scalar(text, sel(f)) for f in BOOKING_SCALARS}
-    lists = {f: json_list(text, sel(f)) for f in BOOKING_LISTS}
-    if sel("family_name"):
-        family = json_list(text, sel("family_name"))
-        lists["passenger_name"] = F.zip_with(
-            family, lists["passenger_name"],
-            lambda a, b: F.concat(F.coalesce(a, F.lit("")), F.coalesce(b, F.lit(""))))
-    return F.when(json_is_valid(text), _booking_struct(scalars, lists, F.lit(False))) \
-        .otherwise(_failed_booking())
+
+    def found(marked: Column) -> Column:
+        scalars = {f: json_text_or_number(marked, sel(f)) for f in BOOKING_SCALARS}
+        lists = {f: json_list(marked, sel(f)) for f in BOOKING_LISTS}
+        if sel("family_name"):
+            family = json_list(marked, sel("family_name"))
+            lists["passenger_name"] = F.zip_with(
+                family, lists["passenger_name"],
+                lambda a, b: F.concat(F.coalesce(a, F.lit("")), F.coalesce(b, F.lit(""))))
+        return _booking_struct(scalars, lists, F.lit(False))
+
+    return F.when(json_is_valid(text), from_marked(text, found)).otherwise(_failed_booking())
 
 
 def booking_value(fmt: str, r: ParseRule) -> Column:

@@ -378,11 +378,19 @@ def route_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return op(_structured(Workspace(spark, data_dir))).select("seq", "topic")
 
 
-def route_processed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Wire messages of searches and bookings with their topic (rules in force at arrival)."""
+def routed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Masked wire messages of searches and bookings with their topic (rules in force at arrival).
+
+    ``has_separator`` flags messages with the field separator inside a field.
+    """
     from skysentry.operators.enrich import export_processed as export, route_requests as route
     routed = route(_structured(Workspace(spark, data_dir), by_arrival=True))
-    return export(routed, keep=["topic"]).select(
+    return export(routed, keep=["topic"], masked=True)
+
+
+def route_processed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topic and message of every search and booking."""
+    return routed_messages(spark, data_dir).select(
         "seq", "topic", F.col("behavior_type").cast("int"), "message")
 
 

@@ -17,7 +17,8 @@ from skysentry.operators.blacklist import archive_rows
 from skysentry.operators.logs import quarantine_split
 from skysentry.plans import batch
 from skysentry.plans.workspace import Workspace, epoch_ms
-from skysentry.sinks.storage import upsert_store, write_hourly, write_once
+from skysentry.sinks.storage import restore_live_store, upsert_store, write_by_topic, write_hourly, write_once
+from skysentry.sources.tables import read_blacklist_archive
 from skysentry.streaming.jobs import monitor_records
 
 
@@ -67,6 +68,23 @@ def run_quarantine(spark: SparkSession, data_dir: str, quarantine_path: str,
     return ok
 
 
+def run_routing(spark: SparkSession, data_dir: str, topics_path: str, run: str = "all") -> None:
+    """Write searches and bookings as masked messages to a folder per topic, once per ``run``."""
+    write_by_topic(batch.routed_messages(spark, data_dir), topics_path, run)
+
+
+def run_masked_archive(spark: SparkSession, data_dir: str, archive_path: str, run: str = "all") -> None:
+    """Store the filtered, masked log by request hour (UTC+8); a rerun replaces its own rows only."""
+    write_hourly(batch.mask_log_archive_rows(spark, data_dir), archive_path, run=run)
+
+
+def run_restore(spark: SparkSession, archive_path: str, store_path: str, sentinel_path: str,
+                as_of: str) -> DataFrame | None:
+    """Refill a lost live store from the last two archive hours; None if the sentinel says it is intact."""
+    archive = read_blacklist_archive(spark, archive_path)
+    return restore_live_store(spark, archive, store_path, sentinel_path, epoch_ms(as_of))
+
+
 def publish_monitors(spark: SparkSession, data_dir: str, monitor_path: str,
                      as_of: str = "2026-03-09T00:00:00+00:00") -> None:
     """Publish the server snapshot and the hourly preprocessing counts to the monitor store.

@@ -28,11 +28,13 @@ from skysentry.functions.masking import mask_identifiers
 from skysentry.functions.regex import any_full_match
 from skysentry.operators import requests as req
 from skysentry.operators import scoring
+from skysentry.operators.blacklist import archive_rows
 from skysentry.operators.features import gap_column, ip_block, DEFAULT_SHORT_GAP_S
 from skysentry.operators.filtering import dropped_predicate
+from skysentry.operators.logs import dedupe_redeliveries
 from skysentry.operators.monitor import MONITOR_TTL_S, link_snapshot, server_of
 from skysentry.sources.rules import FilterRule, Flow, FlowRule, ParseRule
-from skysentry.sinks.storage import complete_folders, write_once
+from skysentry.sinks.storage import complete_folders, upsert_store, write_hourly, write_once
 from skysentry.sources.tables import ACCESS_LOG_SCHEMA
 
 DEDUPE_DELAY = "10 minutes"
@@ -299,6 +301,23 @@ def detect_blacklist(stream: DataFrame, filter_rules: list[FilterRule], classify
                           "hit_rules", "key", "value", "expires_ms")
 
 
+def start_detection(entries: DataFrame, out_path: str, archive_path: str, store_path: str,
+                    checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Store the blacklist entries of ``detect_blacklist``, archive them by hour and publish them.
+
+    Archive folders and store versions are named after the micro-batch, so a replayed one repeats
+    nothing.
+    """
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
+        write_hourly(archive_rows(batch), archive_path, run=f"stream-{batch_id}")
+        upsert_store(batch.sparkSession, store_path, f"stream-{batch_id}",
+                     batch.select("key", "value", "expires_ms"))
+
+    return start_to_folder(entries, out_path, checkpoint, publish, trigger)
+
+
 def start_to_folder(df: DataFrame, out_path: str, checkpoint: str,
                     on_batch: Callable[[DataFrame, int], None] | None = None,
                     trigger: dict | None = None) -> StreamingQuery:
@@ -349,21 +368,30 @@ def client_sessions(stream: DataFrame, filter_rules: list[FilterRule], critical:
 
 # ------------------------------------------------------------- redeliveries
 
-def drop_redeliveries(stream: DataFrame, window_s: int = 60) -> DataFrame:
-    """Drop collector redeliveries from a stream, keeping state for ``window_s`` of arrival time.
+def start_drop_redeliveries(stream: DataFrame, out_path: str, checkpoint: str, window_s: int = 60,
+                            trigger: dict | None = None) -> StreamingQuery:
+    """Write the stream without messages that the collector delivered twice.
 
-    A non-empty value seen again while its state lives (until the arrival-time
-    watermark passes it by ``window_s`` seconds) is dropped; null and empty
-    values always pass.
+    Each micro-batch is judged by the batch rule, together with the messages of the last
+    ``window_s`` seconds of arrival time.  These are the only state; they lie in
+    ``out_path/recent/batch_id=N``, and the rows that stay in ``out_path/kept/batch_id=N``.
     """
-    one = stream.withWatermark("kafka_ts", f"{window_s} seconds")
-    blank = (one.filter(F.col("value").isNull() | (F.col("value") == ""))
-             .dropDuplicates(["seq", "kafka_ts"]))
-    # Copies of one message share its value, so this also removes them; the
-    # first row seen in arrival order is the one kept.
-    filled = (one.filter(F.col("value").isNotNull() & (F.col("value") != ""))
-              .dropDuplicatesWithinWatermark(["value"]))
-    return filled.unionByName(blank).select("seq", "kafka_ts", "value")
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.select("seq", "kafka_ts", "value").dropDuplicates(["seq"])
+        recent = spark.createDataFrame([], rows.schema)
+        if batch_id > 0:
+            recent = spark.read.schema(rows.schema).parquet(f"{out_path}/recent/batch_id={batch_id - 1}")
+        new = rows.join(recent.select("seq"), "seq", "left_anti")
+        both = recent.unionByName(new)
+        kept = dedupe_redeliveries(both, window_s).join(new.select("seq"), "seq", "left_semi")
+        write_once(kept, f"{out_path}/kept/batch_id={batch_id}")
+        last = both.agg(F.max("kafka_ts").alias("last"))
+        tail = both.join(F.broadcast(last), F.unix_micros("kafka_ts") >= F.unix_micros("last") - window_s * 1_000_000)
+        write_once(tail.drop("last"), f"{out_path}/recent/batch_id={batch_id}")
+
+    return (stream.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())
 
 
 # ----------------------------------------------------------- monitor store

@@ -1,9 +1,11 @@
 """Payload extraction on hand-built requests of every format, good and bad."""
 
+from pyspark.sql import functions as F
+
 from conftest import line, log_frame
 from skysentry.operators import requests as req
 from skysentry.operators.extraction import (bookings_in_format, extract_bookings,
-                                            extract_searches, searches_in_format)
+                                            extract_searches, json_attributes, searches_in_format)
 from skysentry.sources.rules import ClassifyRule, ParseRule
 
 SEARCH_SEL = {"dep_city": "depCity", "arr_city": "arrCity", "flight_date": "", "adult_num": "",
@@ -124,3 +126,25 @@ def test_quoted_phone_in_form_json_is_hashed_once(spark):
     assert row["booking"]["guest_id"] == "5DAAD257487F1B493114181A22E37EB5"
     text = " ".join(str(v) for v in row.asDict(recursive=True).values())
     assert "13800000000" not in text
+
+
+def test_json_values_stay_as_written(spark):
+    from skysentry.functions import payload
+    # Made-up body with numbers in several notations, nulls and digits inside strings.
+    body = '{"n": 1.50, "e":1e3, "t":true, "z":null, "s":"a \\"1.50\\" null", "o":{"k":2.0,"x":[null,"1"]}, "p":[{"q":"a"},{"q":null},{"q":3.10}], "one":[{"q":"b"}]}'
+    df = spark.createDataFrame([(body,)], "body string")
+    marked = payload.marked_json(F.col("body"))
+    row = df.select(
+        *[payload.json_scalar(marked, f"$.{k}").alias(k) for k in "netzs"],
+        *[payload.json_text_or_number(marked, f"$.{k}").alias("b" + k) for k in "ntso"],
+        payload.json_text_or_number(marked, "$.p[*].q").alias("several"),
+        payload.json_text_or_number(marked, "$.one[*].q").alias("single"),
+        payload.json_list(marked, "$.p[*].q").alias("all"), payload.json_list(marked, "$.none").alias("none")).first()
+    assert [row[k] for k in "netzs"] == ["1.50", "1e3", "true", "", 'a "1.50" null']
+    assert [row["b" + k] for k in "ntso"] == ["1.50", "", 'a "1.50" null', ""]
+    assert (row["several"], row["single"], row["all"], row["none"]) == ("", "b", ["a", None, "3.10"], [])
+    long_body = spark.createDataFrame([('{"a":[' + "1," * 300_000 + '"' + "x1" * 300_000 + '"],"b":7.0}',)], "body string")
+    assert long_body.select(payload.json_scalar(marked, "$.b")).first()[0] == "7.0"
+    log = log_frame(spark, [(1, "2026-03-02 00:00:00", line(body=body))] * 2)
+    members = {r["name"]: r["value"] for r in json_attributes(log).collect()}
+    assert members["n"] == "1.50" and members["z"] is None and members["o"] == '{"k":2.0,"x":[null,"1"]}'

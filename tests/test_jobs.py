@@ -221,3 +221,31 @@ def test_sessions_cross_midnight(spark):
                  for r in client_sessions(base).collect())
     assert got == [("a", "2026-03-02 23:50:00", 3, 1), ("a", "2026-03-03 01:10:01", 1, 1),
                    ("b", "2026-03-03 00:10:00", 2, 1)]
+
+
+def test_routed_messages_hold_no_identifier(spark, small_dir, scratch):
+    from skysentry.functions.masking import identifier_pattern
+    from skysentry.plans import jobs
+    from skysentry.sources.tables import read_table
+    for _ in range(2):  # the second run adds nothing
+        jobs.run_routing(spark, small_dir, f"{scratch}/topics")
+    routed = spark.read.parquet(f"{scratch}/topics")
+    assert routed.count() == routed.select("seq").distinct().count() > 0
+    lines = read_table(spark, small_dir, "access_log").select("seq", "value").dropDuplicates(["seq"])
+    found = lines.join(routed, "seq").select(
+        "message", F.explode(F.regexp_extract_all("value", F.lit(identifier_pattern()), F.lit(0))).alias("number"))
+    assert found.count() > 0 and found.filter(F.contains("message", "number")).count() == 0
+
+
+def test_masked_archive_and_restore_jobs(spark, small_dir, scratch):
+    from skysentry.plans import jobs
+    from skysentry.sinks.storage import latest_store
+    for _ in range(2):
+        jobs.run_masked_archive(spark, small_dir, f"{scratch}/masked")
+    masked = spark.read.parquet(f"{scratch}/masked")
+    assert masked.count() == masked.select("seq").distinct().count() > 0
+    expiry = str(ms("2026-03-05T12:00:00+08:00"))
+    archive(spark, [(expiry, "k1", "v1", "2026-03-05", "10")]).write.partitionBy("dt", "hour").parquet(f"{scratch}/archive")
+    for as_of in ("2026-03-05T10:30:00+08:00", "2026-03-05T10:40:00+08:00"):
+        jobs.run_restore(spark, f"{scratch}/archive", f"{scratch}/store", f"{scratch}/sentinel", as_of)
+    assert [r["key"] for r in latest_store(spark, f"{scratch}/store").collect()] == ["k1"]

@@ -74,9 +74,29 @@ def test_stream_redeliveries(spark, scratch):
     v = line(request="/x")
     rows = [(1, "2026-03-02 00:00:00", v), (2, "2026-03-02 00:00:30", v),
             (3, "2026-03-02 00:00:31", ""), (4, "2026-03-02 00:00:32", "")]
-    stream = stream_folder(spark, scratch, [rows])
-    got = run(jobs.drop_redeliveries(stream), scratch, "redeliveries")
-    assert sorted(r["seq"] for r in got.collect()) == [1, 3, 4]
+    later = [(2, "2026-03-02 00:00:30", v), (5, "2026-03-02 00:01:20", v), (6, "2026-03-02 00:02:21", v),
+             (7, "2026-03-02 05:00:00", v)]
+    stream = stream_folder(spark, scratch, [rows, later])
+    out = os.path.join(scratch, "redeliveries")
+    query = jobs.start_drop_redeliveries(stream, out, os.path.join(scratch, "ckpt"))
+    query.awaitTermination()
+    got = jobs.read_batches(spark, f"{out}/kept")
+    # 5 repeats 2 within a minute; 6 comes 61 seconds after 5, and 7 hours later.
+    assert sorted(r["seq"] for r in got.collect()) == [1, 3, 4, 6, 7]
+
+
+def test_detection_archives_and_publishes_once(spark, scratch):
+    from skysentry.sinks.storage import latest_store
+    src = os.path.join(scratch, "entries")
+    spark.createDataFrame([("2026-03-02", "k1", "v1", 100), ("2026-03-02", "k2", "v2", 200)],
+                          "day string, key string, value string, expires_ms long").select(
+        F.to_date("day").alias("day"), "key", "value", "expires_ms").write.parquet(src)
+    for checkpoint in ("first", "lost"):  # without its checkpoint the job replays the batch
+        entries = spark.readStream.schema("day date, key string, value string, expires_ms long").parquet(src)
+        jobs.start_detection(entries, f"{scratch}/out", f"{scratch}/archive", f"{scratch}/store",
+                             f"{scratch}/{checkpoint}").awaitTermination()
+    assert spark.read.parquet(f"{scratch}/archive").count() == 2
+    assert {r["key"] for r in latest_store(spark, f"{scratch}/store").collect()} == {"k1", "k2"}
 
 
 def test_stream_features_equal_batch(spark, scratch):
