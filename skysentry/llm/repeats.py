@@ -6,8 +6,9 @@ parts that never need each other: each string belongs to the smallest hash among
 it holds, so equal strings have equal keys. Consecutive strings of a text with the same key form a
 segment.
 
-1. Segments whose key occurs once can't repeat, and segments with equal bytes repeat as a whole.
-   Both are settled by counting, which needs no text.
+1. Segments whose key occurs once can't repeat, unless their own strings equal each other, as in a
+   short run of periodic text. Segments with equal bytes repeat as a whole. Both are settled by
+   counting, which needs no text.
 2. What is left lies at the borders of repeated passages. Its bytes (with one copy of the repeated
    segments that share its keys) are dealt out by key and suffix-sorted; neighbours that agree on ``width`` bytes are repeats.
 3. A key with very many segments is dealt to several parts, which afterwards compare one string per
@@ -41,7 +42,8 @@ def _segments(width: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.Re
             if len(data) < width:
                 continue
             hasher = RangeHasher(data)
-            keys = sliding_minimum(hasher.windows(gram), width - gram + 1)
+            grams = hasher.windows(gram)
+            keys = sliding_minimum(grams, width - gram + 1)
             starts = np.arange(len(keys))
             owner = np.searchsorted(offsets, starts, "right") - 1
             inside = starts + width <= offsets[owner + 1]
@@ -52,14 +54,18 @@ def _segments(width: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.Re
             new[1:] = (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1])
             first = np.flatnonzero(new)
             count = np.diff(np.append(first, len(keys)))
+            # Equal strings overlap only if the smallest gram comes again: the key outlives its first place.
+            again = np.append((grams[starts[:-1]] == keys[:-1]) & ~new[1:], False)
+            periodic = np.logical_or.reduceat(again, first)
             long = -(-count // width)  # periodic text keeps its key; such segments are cut at ``width``
             step = np.arange(long.sum()) - np.repeat(np.cumsum(long) - long, long)
+            periodic = np.repeat(periodic, long)
             first, count = np.repeat(first, long) + step * width, np.minimum(np.repeat(count, long) - step * width, width)
             begin, own = starts[first], owner[first]
             content = hasher(begin, begin + count + width - 1)
             columns = [batch.column(c).take(pa.array(own)) for c in _DOCUMENT]
-            columns += [pa.array(begin - offsets[own], pa.int32()), pa.array(count, pa.int32()), pa.array(keys[first].view(np.int64)), pa.array(content.view(np.int64))]
-            yield pa.RecordBatch.from_arrays(columns, [*_DOCUMENT, "start", "count", "key", "content"])
+            columns += [pa.array(begin - offsets[own], pa.int32()), pa.array(count, pa.int32()), pa.array(keys[first].view(np.int64)), pa.array(content.view(np.int64)), pa.array(periodic)]
+            yield pa.RecordBatch.from_arrays(columns, [*_DOCUMENT, "start", "count", "key", "content", "periodic"])
 
     return cut
 
@@ -153,9 +159,9 @@ def without_repeats(documents: DataFrame, width: int = 200, part_rows: int = 400
     """
     text = F.coalesce("text", F.lit(""))
     texts = documents.select(F.col("doc_id").cast("long"), text.alias("text"), F.xxhash64(text).alias("digest"))
-    segments = stored(texts.mapInArrow(_segments(width), "doc_id long, digest long, start int, count int, key long, content long"), "repeat-segments")
-    met = segments.groupBy("key").agg(F.count(F.lit(1)).alias("holders")).filter("holders > 1")
-    candidates = stored(segments.join(met, "key"), "repeat-candidates")
+    segments = stored(texts.mapInArrow(_segments(width), "doc_id long, digest long, start int, count int, key long, content long, periodic boolean"), "repeat-segments")
+    met = segments.groupBy("key").agg(F.count(F.lit(1)).alias("holders"), F.max("periodic").alias("periodic")).filter("holders > 1 or periodic").drop("periodic")
+    candidates = stored(segments.drop("periodic").join(met, "key"), "repeat-candidates")
     same = candidates.groupBy("key", "content").agg(F.count(F.lit(1)).alias("copies")).filter("copies > 1")
     judged = stored(candidates.join(same, ["key", "content"], "left"), "repeat-judged")
     whole = judged.filter("copies is not null").select(*_DOCUMENT, F.col("start").alias("first"), (F.col("start") + F.col("count") + width - 1).alias("last"))

@@ -45,5 +45,16 @@ def test_repeats_match_brute_force(spark, part_rows):
     assert [found[i] for i in range(len(texts))] == by_force(texts, 30)
 
 
+def test_short_periodic_runs_match_brute_force(spark):
+    # Each run stands in one text only and is hardly longer than a string, so it can only repeat itself.
+    rng = random.Random(12)
+    other = lambda: "".join(rng.choice("abcdefghij") for _ in range(rng.randrange(50)))
+    runs = [("".join(rng.choice("klmnopqrst") for _ in range(period)) * 60)[:size] for period in (1, 2, 3, 7, 15, 23, 29) for size in range(30, 60, 3)]
+    texts = [other() + run + other() for run in runs]
+    rows = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    found = {r["doc_id"]: (r["n_bytes"], sum(s["last"] - s["first"] for s in r["spans"]), len(r["spans"]), bytes(r["kept"])) for r in without_repeats(rows, 30).collect()}
+    assert [found[i] for i in range(len(texts))] == by_force(texts, 30)
+
+
 def test_empty_table(spark):
     assert without_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
