@@ -1,6 +1,7 @@
 """Find leaked credentials in texts and drop false positives with a random forest.
 
-Candidates are long tokens with a digit. Each is described by its length, how its characters
+Candidates are values assigned to a credential's name, whatever they look like, keys of known formats,
+and other long tokens with a digit. Each is described by its length, how its characters
 alternate between kinds, how much of it common letter pairs cover (words score high, random keys
 low), the path of its document, and the words next to it. A forest trained on reviewed findings
 turns these into the probability that the candidate is a real secret.
@@ -20,26 +21,35 @@ from pyspark.sql import functions as F
 
 from skysentry.session import stored
 
-#: At least 16 characters of keys and hashes, with a digit among them.
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_=-]{0,40}[0-9])[A-Za-z0-9+/_-]{16,}={0,2}(?![A-Za-z0-9+/_=-])"
+_NAMES = r"(?i:pass(?:word|wd|phrase)?|secret|token|api[_-]?key|auth|credential|private|bearer|pwd)"
 #: Words that announce a credential when they stand before it.
-_ANNOUNCES = r"(?i)(pass(word|wd|phrase)?|secret|token|api[_-]?key|auth|credential|private|bearer|pwd)\W*$"
+_ANNOUNCES = _NAMES + r"\W*$"
+#: Formats whose look alone settles the verdict: cloud key ids, code-host tokens, payment keys.
+_FORMATS = r"(?:AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36,}|sk_live_[A-Za-z0-9]{16,}|xox[abp]-[A-Za-z0-9-]{10,})"
+_CERTAIN = f"^{_FORMATS}$"
+_GIVEN = _NAMES + r"[\"']?\s{0,8}[=:]{1,2}\s{0,8}"
+#: What is assigned to such a word: up to the closing quote, or else to the next blank. The first line only saves time.
+_ASSIGNED = (
+    r"(?<=[=:\s\"'])(?=[^\s\"'])(?<=[=:]\s{0,8}[\"']?)"
+    rf"(?:(?<={_GIVEN}\")(?:[^\"\\\r\n]++|\\.)++(?=\")|(?<={_GIVEN}')(?:[^'\\\r\n]++|\\.)++(?=')|(?<={_GIVEN}[\"']?)\S++)"
+)
+#: At least 16 characters of keys and hashes, with a digit among them.
+_LONG = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_=-]{0,40}[0-9])[A-Za-z0-9+/_-]{16,}={0,2}(?![A-Za-z0-9+/_=-])"
+CANDIDATE = f"{_ASSIGNED}|(?<![A-Za-z0-9]){_FORMATS}(?![A-Za-z0-9])|{_LONG}"
 #: Common letter pairs of European languages.
 _PAIRS = "th he in er an re on at en nd ti es or te of ed is it al ar st to nt ng se ha as ou io le ve co me de hi ri ro ic ne ea ra ce li ch ll be ma si om ur"
-#: Formats whose look alone settles the verdict: cloud key ids, code-host tokens, payment keys.
-_CERTAIN = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36,}|sk_live_[A-Za-z0-9]{16,}|xox[abp]-[A-Za-z0-9-]{10,})$"
 FEATURES = ["length", "digits", "capitals", "changes", "covered", "distinct", "announced", "assigned", "in_test_path", "depth", "before_length", "after_length"]
 
 
 def candidates(documents: DataFrame, path: str = "source") -> DataFrame:
     """(doc_id, place, finding, before, after, path) of every candidate; null and empty texts have none.
 
-    ``before`` and ``after`` are up to 24 characters of text on either side.
+    ``before`` and ``after`` are up to 32 characters of text on either side.
     """
     texts = documents.select("doc_id", "text", F.col(path).cast("string").alias("path")).filter(F.col("text").rlike(CANDIDATE))
     # Splitting at the candidates gives the text between them, however long it is.
     rows = texts.select("doc_id", "path", F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)).alias("found"), F.split("text", CANDIDATE, -1).alias("between"))
-    near = F.transform("between", lambda t: F.named_struct(F.lit("end"), F.right(t, F.lit(24)), F.lit("start"), F.left(t, F.lit(24))))
+    near = F.transform("between", lambda t: F.named_struct(F.lit("end"), F.right(t, F.lit(32)), F.lit("start"), F.left(t, F.lit(32))))
     rows = rows.select("doc_id", "path", near.alias("near"), F.posexplode("found").alias("place", "finding"))
     return rows.select("doc_id", "place", "finding", F.col("near")[F.col("place")]["end"].alias("before"), F.col("near")[F.col("place") + 1]["start"].alias("after"), "path")
 
@@ -69,16 +79,19 @@ def described(findings: DataFrame) -> DataFrame:
     })
 
 
+def _certain() -> Column:
+    return F.col("finding").rlike(_CERTAIN) | ((F.col("announced") == 1) & (F.col("assigned") == 1))
+
+
 def reviewed_by_format(findings: DataFrame) -> DataFrame:
     """Findings whose verdict is beyond doubt, with ``label``: 1 secret, 0 not.
 
-    Known key formats and hexadecimal or mixed values assigned to a credential's name are secrets.
-    Bare numbers (cards, phones), values that nothing announces and words joined by dashes are not.
+    Known key formats and values assigned to a credential's name are secrets. Other bare numbers
+    (cards, phones) and values that nothing announces are not.
     """
     announced = described(findings)
-    certain = F.col("finding").rlike(_CERTAIN) | ((F.col("announced") == 1) & (F.col("assigned") == 1) & F.col("finding").rlike("[A-Za-z]"))
     harmless = F.col("finding").rlike(r"^[0-9-]+$") | ((F.col("announced") == 0) & (F.col("assigned") == 0))
-    return announced.withColumn("label", F.when(certain, 1.0).when(harmless, 0.0)).filter("label is not null")
+    return announced.withColumn("label", F.when(_certain(), 1.0).when(harmless, 0.0)).filter("label is not null")
 
 
 def train_forest(labelled: DataFrame, most: int = 20_000, trees: int = 30) -> PipelineModel | None:
@@ -103,17 +116,30 @@ def scan_secrets(documents: DataFrame, labelled: DataFrame | None = None, thresh
     model = train_forest(labelled if labelled is not None else reviewed_by_format(found.select("doc_id", "place", "finding", "before", "after", "path")))
     columns = ["doc_id", "place", "finding"]
     if model is None:
-        judged = found.select(*columns, F.col("finding").rlike(_CERTAIN).cast("double").alias("probability"))
+        judged = found.select(*columns, _certain().cast("double").alias("probability"))
     else:
         judged = model.transform(found).select(*columns, vector_to_array("probability")[1].alias("probability"))
     return judged.withColumn("is_secret", F.col("probability") >= threshold)
 
 
 def without_secrets(documents: DataFrame, mark: str = "[SECRET]") -> DataFrame:
-    """``documents`` with every found secret replaced by ``mark`` (and n_chars, if there, made right)."""
-    secrets = scan_secrets(documents).filter("is_secret").groupBy("doc_id").agg(F.collect_set("finding").alias("secrets"))
+    """``documents`` with every found secret replaced by ``mark`` (and n_chars, if there, made right).
+
+    A secret of 16 characters or more goes wherever it stands in its text, a shorter one only where
+    it was found, since it may be a common word.
+    """
+    secrets = scan_secrets(documents).filter("is_secret").groupBy("doc_id").agg(F.collect_set(F.struct("place", "finding")).alias("secrets"))
     joined = documents.join(secrets, "doc_id", "left")
-    clean = F.aggregate("secrets", F.col("text"), lambda text, secret: F.replace(text, secret, F.lit(mark)))
+    found, between = F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)), F.split("text", CANDIDATE, -1)
+    joined = joined.withColumn("found", F.when(F.col("secrets").isNotNull(), found)).withColumn("between", F.when(F.col("secrets").isNotNull(), between))
+
+    def masked(text: Column, place: Column) -> Column:
+        value = F.get("found", place)
+        secret = F.exists("secrets", lambda s: (s["place"] == place) & (s["finding"] == value))
+        return F.concat(text, F.when(secret, F.lit(mark)).otherwise(F.coalesce(value, F.lit(""))))
+
+    long = F.filter(F.col("secrets")["finding"], lambda secret: F.char_length(secret) >= 16)
+    clean = F.aggregate(long, F.array_join(F.transform("between", masked), ""), lambda text, secret: F.replace(text, secret, F.lit(mark)))
     joined = joined.withColumn("text", F.when(F.col("secrets").isNull(), F.col("text")).otherwise(clean))
     if "n_chars" in documents.columns:
         joined = joined.withColumn("n_chars", F.when(F.col("secrets").isNull(), F.col("n_chars")).otherwise(F.char_length("text")).cast(documents.schema["n_chars"].dataType))
