@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skysentry.llm import contamination, fingerprints, mixing, ngram_join, repeats, secrets, token_counts, toxicity, warc
+from skysentry.llm import contamination, filter_audit, fingerprints, language_model, mixing, ngram_join, repeats, secrets, source_divergence, token_counts, toxicity, warc
 from skysentry.sources.tables import read_table
 
 
@@ -59,3 +59,19 @@ def web_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     index = warc.archived_pages(read_table(spark, data_dir, "pages"))
     first = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
     return index.select(*first, *(c for c in index.columns if c not in first))
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """log10 probability of every document under a model of six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return language_model.language_model_scores(read_table(spark, data_dir, "documents"), held_out)
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each source's use of terms differs from the other sources of its language, and by which terms."""
+    return source_divergence.source_divergence(read_table(spark, data_dir, "documents"))
+
+
+def filter_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five document filters removes at each step of every filter order, by language."""
+    return filter_audit.filter_interactions(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
