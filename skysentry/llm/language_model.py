@@ -28,8 +28,7 @@ _END = np.uint64(0xE7D0F7E175E9D)  # stands for the end of a text, and so for wh
 _PAIR = np.uint64(0x9FB21C651E98DF25)
 _BITS = 12  # of the filter for each entry
 _BUCKETS = 64
-_SLICE = 1 << 22
-_HELD = 6_000_000
+_HELD = 3_000_000
 
 
 class CountFilter:
@@ -38,10 +37,10 @@ class CountFilter:
     Items lie in ``_BUCKETS`` sections that are built apart. An entry sets four bits in each of two words.
     """
 
-    def __init__(self, sections: list[np.ndarray]):
-        self._sizes = np.array([len(s) for s in sections], dtype=np.uint64)
+    def __init__(self, words: np.ndarray, sizes: list[int]):
+        """``words`` holds all sections one after the other, ``sizes`` the length of each."""
+        self._words, self._sizes = words, np.array(sizes, dtype=np.uint64)
         self._starts = np.cumsum(self._sizes) - self._sizes
-        self._words = np.concatenate(sections)
 
     @staticmethod
     def _places(items: np.ndarray, step: int, sizes: np.ndarray | np.uint64) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -85,7 +84,7 @@ def _tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
 
     A token is a lower-case word or the end of a text.
     """
-    for batch, data, offsets in text_slices(batches, "text", _SLICE):
+    for batch, data, offsets in text_slices(batches, "text"):
         hasher = RangeHasher(lowered(data))
         starts, ends, first = words(data, offsets)
         token = np.insert(hasher(starts, ends), first[1:], _END)
@@ -144,16 +143,32 @@ def _merge(rows: pd.DataFrame) -> pd.DataFrame:
                          "total": [int(counts.sum())], "items": [content], "counts": [b"" if pairs else counts.tobytes()]})
 
 
+def _model(built: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[int]]:
+    """The sorted words of a range with their counts, and its filter of pairs. Fetched piece by piece."""
+    items, counts, sections = [np.zeros(0, dtype=np.uint64)], [np.zeros(0, dtype=np.int64)], {}
+    for row in built.select("pairs", "bucket", "items", "counts").toLocalIterator():
+        content = np.frombuffer(row["items"], dtype=np.uint64)
+        if row["pairs"]:
+            sections[row["bucket"]] = content
+        else:
+            items.append(content)
+            counts.append(np.frombuffer(row["counts"], dtype=np.int64))
+    words, numbers = np.concatenate(items), np.concatenate(counts)
+    order = np.argsort(words)
+    ordered = [sections.get(k, np.zeros(1, dtype=np.uint64)) for k in range(_BUCKETS)]
+    return words[order], numbers[order].astype(np.min_scalar_type(numbers.max(initial=0))), np.concatenate(ordered), [len(s) for s in ordered]
+
+
 def _score(model, ranges: int, here: int, total: int, distinct: int, weight: float) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, known_counts, sections = model.value
-        pair_counts = CountFilter(sections)
+        known, known_counts, pair_words, section_sizes = model.value
+        pair_counts = CountFilter(pair_words, section_sizes)
         for batch, digest, row, token, pair in _tokens(batches):
             mine = _range_of(token, ranges) == here
             row, token, pair = row[mine], token[mine], pair[mine]
             word, place = np.unique(token, return_inverse=True)
             at = np.minimum(np.searchsorted(known, word), max(0, len(known) - 1))
-            count = np.where(known[at] == word, known_counts[at], 0)[place] if len(known) else np.zeros(len(token), dtype=np.int64)
+            count = np.where(known[at] == word, known_counts[at].astype(np.int64), 0)[place] if len(known) else np.zeros(len(token), dtype=np.int64)
             # A pair is never more frequent than its word, so pairs of unknown words aren't asked for.
             asked, first = np.unique(pair[count > 0], return_inverse=True)
             together = np.zeros(len(token))
@@ -192,13 +207,7 @@ def language_model_scores(documents: DataFrame, held_out: Column, weight: float
     total, distinct = (n or 0 for n in built.filter("not pairs").agg(F.sum("total"), F.sum("distinct")).collect()[0])
     scored = []
     for here in range(ranges):
-        rows = built.filter(F.col("range") == here).select("pairs", "bucket", "items", "counts").collect()
-        known = np.concatenate([np.frombuffer(r["items"], dtype=np.uint64) for r in rows if not r["pairs"]] or [np.zeros(0, dtype=np.uint64)])
-        counts = np.concatenate([np.frombuffer(r["counts"], dtype=np.int64) for r in rows if not r["pairs"]] or [np.zeros(0, dtype=np.int64)])
-        order = np.argsort(known)
-        sections = {r["bucket"]: np.frombuffer(r["items"], dtype=np.uint64) for r in rows if r["pairs"]}
-        empty = np.zeros(1, dtype=np.uint64)
-        model = spark.sparkContext.broadcast((known[order], counts[order], [sections.get(k, empty) for k in range(_BUCKETS)]))
+        model = spark.sparkContext.broadcast(_model(built.filter(F.col("range") == here)))
         score = texts.mapInArrow(_score(model, ranges, here, total, distinct, weight), "doc_id long, held_out boolean, digest long, n_tokens long, n_known long, base_score double, score double")
         scored.append(stored(score, "range-scores"))
         model.destroy()

@@ -68,7 +68,8 @@ def test_filter_returns_counts_rounded_down_and_few_false_ones():
     items = np.unique(draw.randint(1, 1 << 62, 60_000).astype(np.uint64))
     counts = np.minimum(draw.zipf(1.6, len(items)), 1 << 40).astype(np.int64)
     section = items % np.uint64(64)
-    found = CountFilter([CountFilter.section(items[section == k], counts[section == k]) for k in range(64)])
+    sections = [CountFilter.section(items[section == k], counts[section == k]) for k in range(64)]
+    found = CountFilter(np.concatenate(sections), [len(s) for s in sections])
     got = found.counts(items)
     down = STEPS[np.searchsorted(STEPS, counts, "right") - 1]
     assert (got >= down).all() and (got == down).mean() > 0.98
