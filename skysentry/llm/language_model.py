@@ -188,14 +188,15 @@ def _score(model, ranges: int, here: int, total: int, distinct: int, weight: flo
     return score
 
 
-def language_model_scores(documents: DataFrame, held_out: Column, weight: float = 1000.0, range_bytes: int = 1 << 30) -> DataFrame:
+def language_model_scores(documents: DataFrame, held_out: Column, weight: float = 1000.0, range_bytes: int = 1 << 29) -> DataFrame:
     """log10 probability of every text, by a model of the texts that are not ``held_out``.
 
     Returns doc_id, held_out, n_tokens (words and one end), n_known (tokens seen in training),
     train_tokens, base_score (each token by itself, add-one smoothed) and score (the model's).
     ``weight`` is how many occurrences of a context its pairs need to count as much as the words by
     themselves. A null or empty text is one end; a null ``held_out`` counts as false. Rows are
-    scored one by one, whatever their ids. ``range_bytes`` of text share one filter and one reading.
+    scored one by one, whatever their ids. ``range_bytes`` of text share one filter and one reading;
+    a filter takes about a sixth of them in each worker, so give large corpora larger ranges.
     """
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.coalesce("text", F.lit("")).alias("text"))
