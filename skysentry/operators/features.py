@@ -159,3 +159,82 @@ def daily_features(base: DataFrame, gap_thresholds: list[float] | None = None,
     per_client = per_client.withColumn("block", block).withColumn(
         "block_requests", F.sum("requests").over(Window.partitionBy("day", "block")))
     return per_client.withColumn("short_gaps", F.col(gap_column(DEFAULT_SHORT_GAP_S)))
+
+
+def windowed_features(base: DataFrame, length_s: int = 3600, slide_s: int = 900,
+                      gap_s: float = 60) -> DataFrame:
+    """All eight features per (window_start, ip), over windows of ``length_s`` every ``slide_s``.
+
+    Windows start at the multiples of ``slide_s`` since the epoch; one row per client and window
+    that holds a line of it.  A window of one UTC day that slides by a day gives the daily features.
+
+    The windows that hold a moment are a range of window numbers.  Whatever counts in the same
+    range (lines, first occurrences of a value, gaps) is added up before it is dealt out to the
+    windows, so rows multiply only after they have shrunk to a few per client and slide:
+
+    * a value counts in the windows that its previous occurrence is not in;
+    * a gap counts in the windows that hold both of its ends.
+    """
+    t = F.unix_seconds("t")
+
+    def first_window(sec: Column) -> Column:
+        return (F.floor((sec - length_s) / slide_s) + 1).cast("long")
+
+    def last_window(sec: Column) -> Column:
+        return F.floor(sec / slide_s).cast("long")
+
+    none = F.lit("")
+
+    def fact(kind: str, a: Column, b: Column) -> Column:
+        return F.struct(F.lit(kind).alias("k"), a.alias("a"), b.alias("b"))
+
+    trip = (F.coalesce("dep_city", none) != "") & (F.coalesce("arr_city", none) != "")
+    items = F.array(fact("n", none, none),
+                    F.when(F.col("user_agent") != "", fact("ua", F.col("user_agent"), none)),
+                    F.when(trip, fact("trip", F.col("dep_city"), F.col("arr_city"))),
+                    F.when(F.col("is_critical") & (F.col("session_id") != ""), fact("ck", F.col("session_id"), none)),
+                    F.when(F.col("is_critical"), fact("sec", t.cast("string"), none)))
+    facts = (base.select("ip", "is_critical", first_window(t).alias("lo"), last_window(t).alias("hi"),
+                         F.explode(items).alias("f"))
+             .filter(F.col("f").isNotNull())
+             .groupBy("ip", "f", "lo", "hi")
+             .agg(F.count(F.lit(1)).alias("cnt"), F.count_if("is_critical").alias("crit")))
+
+    # Critical seconds are ordered in pieces no shorter than a window. Each piece also holds those of
+    # the one before, for the gaps across its start.
+    k, sec = F.col("f.k"), F.col("f.a").cast("long")
+    is_sec = k == "sec"
+    piece = F.floor(sec / max(length_s, 86_400))
+    pieces = F.when(is_sec, F.array(piece, piece + 1)).otherwise(F.array(F.lit(0).cast("long")))
+    rows = facts.withColumn("is_sec", is_sec).withColumn("at", F.when(is_sec, sec).otherwise(F.col("hi")))
+    rows = rows.select("*", F.posexplode(pieces).alias("copy", "piece"))
+    order = Window.partitionBy("ip", "f.k", F.when(~F.col("is_sec"), F.col("f")), "piece").orderBy("at", "lo")
+    rows = rows.withColumn("prev", F.lag("at").over(order)).filter(F.col("copy") == 0)
+
+    zero, null = F.lit(0).cast("long"), F.lit(None).cast("long")
+
+    def part(when: Column, lo: Column, hi: Column, **counts: Column) -> Column:
+        names = ["n", "crit", "ua", "trip", "ck", "gap", "short"]
+        return F.when(when, F.struct(lo.alias("lo"), hi.alias("hi"), *(
+            counts.get(name, null if name == "gap" else zero).cast("long").alias(name) for name in names)))
+
+    lo, hi, cnt, prev, one = F.col("lo"), F.col("hi"), F.col("cnt"), F.col("prev"), F.lit(1)
+    new = F.greatest(lo, prev + 1)  # greatest skips a null, so a first occurrence counts everywhere
+    gap = F.col("at") - prev
+    parts = F.array(
+        part(k == "n", lo, hi, n=cnt, crit=F.col("crit")),
+        *(part(k == name, new, hi, **{name: one}) for name in ("ua", "trip", "ck")),
+        part(is_sec & (cnt > 1), lo, hi, gap=zero, short=cnt - 1 if gap_s > 0 else zero),
+        part(is_sec & prev.isNotNull(), lo, last_window(prev), gap=gap, short=(gap < gap_s).cast("long")))
+
+    sums = [F.sum(name).alias(name) for name in ("n", "crit", "ua", "trip", "ck", "short")]
+    shared = (rows.select("ip", F.explode(parts).alias("p")).filter("p is not null and p.lo <= p.hi")
+              .select("ip", "p.*").groupBy("ip", "lo", "hi").agg(*sums, F.min("gap").alias("gap")))
+    dealt = (shared.withColumn("w", F.explode(F.sequence("lo", "hi")))
+             .groupBy("w", "ip").agg(*sums, F.min("gap").alias("gap")))
+    block = F.sum("n").over(Window.partitionBy("w", ip_block(F.col("ip"))))
+    return dealt.select(F.timestamp_seconds(F.col("w") * slide_s).alias("window_start"), "ip",
+                        block.alias("block_requests"), F.col("n").alias("requests"),
+                        F.col("crit").alias("critical_requests"), F.col("ua").alias("user_agents"),
+                        F.col("gap").alias("min_gap_s"), F.col("short").alias("short_gaps"),
+                        F.col("trip").alias("trips"), F.col("ck").alias("cookies"))

@@ -217,6 +217,12 @@ def scored_requests(spark: SparkSession, data_dir: str, with_hours: bool = False
     return out if with_hours else out.drop("dt", "hour")
 
 
+def sliding_client_features(spark: SparkSession, data_dir: str, length_s: int = 3600,
+                            slide_s: int = 900, gap_s: float = 60) -> DataFrame:
+    """All eight features per client and sliding window, for bursts that daily totals hide."""
+    return feat.windowed_features(Workspace(spark, data_dir).feature_base(), length_s, slide_s, gap_s)
+
+
 # ------------------------------------------------------- classification/rules
 
 def classify_requests(spark: SparkSession, data_dir: str) -> DataFrame:
