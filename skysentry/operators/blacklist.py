@@ -110,9 +110,10 @@ def blacklist_missing(candidates: DataFrame, live_keys: DataFrame) -> DataFrame:
     return candidates.join(live_keys.select("key").distinct(), "key", "left_anti")
 
 
-def archive_rows(entries: DataFrame, offset_hours: int = ARCHIVE_OFFSET_HOURS) -> DataFrame:
-    """Entries in the archive's text layout, placed in the hour their window ends."""
-    dt, hour = local_dt_hour(next_utc_midnight(F.col("day")), offset_hours)
+def archive_rows(entries: DataFrame, offset_hours: int = ARCHIVE_OFFSET_HOURS,
+                 at: Column | None = None) -> DataFrame:
+    """Entries in the archive's text layout, placed in the hour of ``at`` (by default, of the window's end)."""
+    dt, hour = local_dt_hour(next_utc_midnight(F.col("day")) if at is None else at, offset_hours)
     return entries.select(F.col("expires_ms").cast("string").alias("key_exp_time"),
                           "key", "value", dt.alias("dt"), hour.alias("hour"))
 

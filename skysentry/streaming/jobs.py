@@ -29,12 +29,13 @@ from skysentry.functions.regex import any_full_match
 from skysentry.operators import requests as req
 from skysentry.operators import scoring
 from skysentry.operators.blacklist import archive_rows
-from skysentry.operators.features import gap_column, ip_block, DEFAULT_SHORT_GAP_S
+from skysentry.operators.features import gap_column, ip_block
 from skysentry.operators.filtering import dropped_predicate
 from skysentry.operators.logs import dedupe_redeliveries
 from skysentry.operators.monitor import MONITOR_TTL_S, link_snapshot, server_of
 from skysentry.sources.rules import FilterRule, Flow, FlowRule, ParseRule
-from skysentry.sinks.storage import complete_folders, upsert_store, write_hourly, write_once
+from skysentry.sinks.storage import (complete_folders, remove_folder, store_versions, upsert_store, write_hourly,
+                                     write_once)
 from skysentry.sources.tables import ACCESS_LOG_SCHEMA
 
 DEDUPE_DELAY = "10 minutes"
@@ -214,8 +215,8 @@ def traffic_monitor(stream: DataFrame, rules: list[FilterRule], classify: list,
 
 # ----------------------------------------------------------------- detection
 
-def _gap_stats(secs: Column, thresholds: list[float]) -> dict[str, Column]:
-    """Min gap and short-gap counts from an array of (sec, cnt) structs of critical visits."""
+def _gaps(secs: Column) -> tuple[Column, Column]:
+    """Gaps between the seconds of an array of (sec, cnt) critical visits, and the number of gaps inside a second."""
     ordered = F.array_sort(secs)
     zero = F.aggregate(ordered, F.lit(0).cast("long"), lambda acc, x: acc + x["cnt"] - 1)
     n = F.size(ordered)
@@ -223,6 +224,12 @@ def _gap_stats(secs: Column, thresholds: list[float]) -> dict[str, Column]:
                                       lambda i: F.element_at(ordered, i)["sec"]
                                       - F.element_at(ordered, i - 1)["sec"])) \
         .otherwise(F.array().cast("array<bigint>"))
+    return diffs, zero
+
+
+def _gap_stats(secs: Column, thresholds: list[float]) -> dict[str, Column]:
+    """Min gap and short-gap counts from an array of (sec, cnt) structs of critical visits."""
+    diffs, zero = _gaps(secs)
     out = {"min_gap_s": F.when(zero > 0, F.lit(0).cast("long")).otherwise(F.array_min(diffs))}
     for thr in thresholds:
         zeros = zero if thr > 0 else F.lit(0).cast("long")
@@ -230,10 +237,45 @@ def _gap_stats(secs: Column, thresholds: list[float]) -> dict[str, Column]:
     return out
 
 
-def detect_features(stream: DataFrame, filter_rules: list[FilterRule], classify: list,
-                    parse: list[ParseRule], critical: list[str], thresholds: list[float],
-                    delay: str = "5 hours") -> DataFrame:
-    """Daily per-client features over a stream, emitted when a day closes.
+def gap_lengths(secs: Column) -> dict[str, Column]:
+    """How often each gap length occurs, as an array of (gap, cnt).
+
+    Different lengths of one day add up to a day at most, so there are never more than 416.
+    """
+    diffs, zero = _gaps(secs)
+
+    def counted(found: Column) -> Column:
+        return F.transform(F.array_distinct(found), lambda gap: F.struct(
+            gap.alias("gap"), F.size(F.filter(found, lambda other: other == gap)).cast("long").alias("cnt")))
+
+    # Bound to a variable, the gaps are computed once and not for every length.
+    lengths = F.element_at(F.transform(F.array(diffs), counted), 1)
+    none = F.struct(F.lit(0).cast("long").alias("gap"), zero.alias("cnt"))
+    return {"gaps": F.concat(F.filter(F.array(none), lambda g: g["cnt"] > 0), lengths)}
+
+
+def feature_lines(stream: DataFrame, filter_rules: list[FilterRule], classify: list,
+                  parse: list[ParseRule], critical: list[str], delay: str = "5 hours") -> DataFrame:
+    """What the features need of each kept line (one per seq), with its watermarked time ``t``."""
+    return narrow_lines(kept_events(stream, filter_rules, delay), req.RequestRules(classify, parse), critical)
+
+
+def narrow_lines(lines: DataFrame, rules: req.RequestRules, critical: list[str]) -> DataFrame:
+    """Raw lines with a request time ``t``, reduced to what the features need of them."""
+    analysed = req.analysed_lines(req.request_fields(lines, keep=["t"]), rules)
+    search = F.when(F.col("behavior_type") == req.SEARCH,
+                    req.first_search([r for r in rules.parse if r.behavior_type == req.SEARCH]))
+    return req.with_evaluated(analysed, "_search", search).select(
+        "t", "seq", "kafka_ts", "ip", "user_agent",
+        any_full_match(F.col("request"), critical).alias("is_critical"),
+        cookie_value(clean_cookie(F.col("cookie")), SESSION_COOKIE).alias("session_id"),
+        F.col("_search.dep_city").alias("dep_city"), F.col("_search.arr_city").alias("arr_city"))
+
+
+def detect_features(lines: DataFrame, gap_columns: Callable[[Column], dict[str, Column]]) -> DataFrame:
+    """Daily per-client features over a stream of ``feature_lines``, emitted when a day closes.
+
+    ``gap_columns`` names what to keep of the critical visits, given as an array of (sec, cnt).
 
     Stage 1 aggregates (day, ip, fact) where a fact is a request, a user
     agent, an itinerary, a critical-page session or a critical second; stage 2
@@ -241,14 +283,8 @@ def detect_features(stream: DataFrame, filter_rules: list[FilterRule], classify:
     are at most 86,400); stage 3 sums requests per (day, block) and hands the
     block total back to every client of the block.
     """
-    thresholds = sorted(set(thresholds + [DEFAULT_SHORT_GAP_S]))
-    lines = kept_events(stream, filter_rules, delay)
-    staged = req.request_fields(lines, keep=["t"])
-    analysed = req.analysed_lines(staged, req.RequestRules(classify, parse))
-    search_rules = [r for r in parse if r.behavior_type == req.SEARCH]
-    s = F.when(F.col("behavior_type") == req.SEARCH, req.first_search(search_rules))
-    crit = any_full_match(F.col("request"), critical)
-    session = cookie_value(clean_cookie(F.col("cookie")), SESSION_COOKIE)
+    crit, session = F.col("is_critical"), F.col("session_id")
+
     def fact(kind: str, a: Column, b: Column) -> Column:
         return F.struct(F.lit(kind).alias("k"), a.alias("a"), b.alias("b"))
 
@@ -256,11 +292,11 @@ def detect_features(stream: DataFrame, filter_rules: list[FilterRule], classify:
     facts = F.array(
         fact("n", none, none),
         F.when(F.col("user_agent") != "", fact("ua", F.col("user_agent"), none)),
-        F.when((F.coalesce(s["dep_city"], none) != "") & (F.coalesce(s["arr_city"], none) != ""),
-               fact("trip", s["dep_city"], s["arr_city"])),
+        F.when((F.coalesce("dep_city", none) != "") & (F.coalesce("arr_city", none) != ""),
+               fact("trip", F.col("dep_city"), F.col("arr_city"))),
         F.when(crit & (session != ""), fact("ck", session, none)),
         F.when(crit, fact("sec", F.unix_seconds("t").cast("string"), none)))
-    exploded = analysed.select("t", "ip", crit.alias("crit"), F.explode(facts).alias("f")).filter(
+    exploded = lines.select("t", "ip", crit.alias("crit"), F.explode(facts).alias("f")).filter(
         F.col("f").isNotNull())
     stage1 = exploded.groupBy(F.window("t", "1 day").alias("w"), "ip",
                               F.col("f.k").alias("k"), F.col("f.a").alias("a"),
@@ -275,7 +311,7 @@ def detect_features(stream: DataFrame, filter_rules: list[FilterRule], classify:
         F.count_if(k == "ck").alias("cookies"),
         F.collect_list(F.when(k == "sec", F.struct(F.col("a").cast("long").alias("sec"),
                                                    F.col("cnt").alias("cnt")))).alias("secs"))
-    gaps = _gap_stats(F.col("secs"), thresholds)
+    gaps = gap_columns(F.col("secs"))
     per_client = stage2.select("w", "ip", "requests", "critical_requests", "user_agents", "trips",
                                "cookies", *[v.alias(n) for n, v in gaps.items()])
     member_cols = [c for c in per_client.columns if c != "w"]
@@ -285,37 +321,52 @@ def detect_features(stream: DataFrame, filter_rules: list[FilterRule], classify:
         F.collect_list(F.struct(*member_cols)).alias("members"))
     features = stage3.select("w", "block", "block_requests", F.inline("members"))
     day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("w.start")) / 86400).cast("int"))
-    return features.withColumn("day", day).withColumn(
-        "short_gaps", F.col(gap_column(DEFAULT_SHORT_GAP_S))).drop("w")
+    return features.withColumn("day", day).drop("w")
 
 
 def detect_blacklist(stream: DataFrame, filter_rules: list[FilterRule], classify: list,
                      parse: list[ParseRule], critical: list[str], flows: list[Flow],
                      flow_rules: list[FlowRule], delay: str = "5 hours") -> DataFrame:
     """Blacklist entries of closed days, scored exactly as the batch flagship."""
-    features = detect_features(stream, filter_rules, classify, parse, critical,
-                               scoring.gap_thresholds(flow_rules), delay)
+    lines = feature_lines(stream, filter_rules, classify, parse, critical, delay)
+    features = detect_features(lines, lambda secs: _gap_stats(secs, scoring.gap_thresholds(flow_rules)))
     scored = features.select("day", "ip", F.inline(scoring.flow_results(flows, flow_rules)))
     entries = scoring.emit_blacklist(scored)
     return entries.select("day", "ip", "flow_id", "score", "limit_score", "strategy_code",
                           "hit_rules", "key", "value", "expires_ms")
 
 
-def start_detection(entries: DataFrame, out_path: str, archive_path: str, store_path: str,
-                    checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Store the blacklist entries of ``detect_blacklist``, archive them by hour and publish them.
+def publisher(spark: SparkSession, archive_path: str, store_path: str) -> Callable[[DataFrame, int], None]:
+    """What to do with each micro-batch of blacklist entries: archive them by hour and publish them.
 
     Archive folders and store versions are named after the micro-batch, so a replayed one repeats
-    nothing.
+    nothing.  Entries are archived in the hour they start.  Each store version leaves out what has expired
+    by the newest entry's start; of the versions made here, the last three stay for readers.
     """
+    older, made = set(store_versions(spark, store_path)), []
+    start_ms = F.col("expires_ms") - scoring.BLACKLIST_TTL_MS
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
+        newest = batch.agg(F.max(start_ms)).collect()[0][0]
+        if newest is None:
             return
-        write_hourly(archive_rows(batch), archive_path, run=f"stream-{batch_id}")
-        upsert_store(batch.sparkSession, store_path, f"stream-{batch_id}",
-                     batch.select("key", "value", "expires_ms"))
+        write_hourly(archive_rows(batch, at=F.timestamp_millis(start_ms)), archive_path, run=f"stream-{batch_id}")
+        version = upsert_store(batch.sparkSession, store_path, f"stream-{batch_id}",
+                               batch.select("key", "value", "expires_ms"), newest)
+        if version not in older and version not in made:
+            made.append(version)
+        for old in made[:-3]:
+            remove_folder(batch.sparkSession, old)
+        del made[:-3]
+
+    return publish
 
-    return start_to_folder(entries, out_path, checkpoint, publish, trigger)
+
+def start_detection(entries: DataFrame, out_path: str, archive_path: str, store_path: str,
+                    checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Store the entries of a detection stream, archive them by hour and publish them."""
+    return start_to_folder(entries, out_path, checkpoint,
+                           publisher(entries.sparkSession, archive_path, store_path), trigger)
 
 
 def start_to_folder(df: DataFrame, out_path: str, checkpoint: str,

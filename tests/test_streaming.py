@@ -101,8 +101,8 @@ def test_detection_archives_and_publishes_once(spark, scratch):
 
 def test_stream_features_equal_batch(spark, scratch):
     stream = stream_folder(spark, scratch, [ROWS[:3], ROWS[3:], FLUSH])
-    got = run(jobs.detect_features(stream, RULES, [], [], CRITICAL, [600.0]), scratch, "features")
-    cols = ["day", "ip", "requests", "critical_requests", "min_gap_s", "short_gaps",
+    got = run(jobs.detect_features(jobs.feature_lines(stream, RULES, [], [], CRITICAL), lambda secs: jobs._gap_stats(secs, [600.0, 3600.0])), scratch, "features")
+    cols = ["day", "ip", "requests", "critical_requests", "min_gap_s", feat.gap_column(3600.0),
             feat.gap_column(600.0), "block_requests"]
     stream_rows = sorted(tuple(r) for r in got.select(*cols).collect())
     assert [r[1] for r in stream_rows] == ["10.1.0.1", "10.2.0.9"]
