@@ -42,7 +42,9 @@ def escape_decode(col: Column) -> Column:
     hex_text = F.array_join(F.transform(tokens, to_hex), "")
     units = F.regexp_extract_all(hex_text, F.lit("[0-9A-F]{4}"), 0)
     classes = F.array_join(F.transform(units, _unit_class), "")
-    paired = classes.rlike("^(?:N|HL)*$")
+    # A surrogate that is left once all pairs are gone stands alone. (One pattern for the whole text
+    # would recurse for every character of it.)
+    paired = ~F.replace(classes, F.lit("HL"), F.lit("")).rlike("[HL]")
     decoded = F.decode(F.unhex(hex_text), "UTF-16BE")
     return (F.when(col.isNull(), F.lit(None).cast("string"))
             .when(col == "", F.lit(""))

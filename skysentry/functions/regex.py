@@ -17,13 +17,22 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
+_COMMENTS = re.compile(r"\(\?[a-zA-Z]*x")
+
+
+def _closed(pattern: str) -> str:
+    """The pattern as a group of its own, whatever it ends with."""
+    # An unterminated \Q quote would swallow what follows, and so would a comment.
+    if pattern.rfind("\\Q") > pattern.rfind("\\E"):
+        pattern = pattern + "\\E"
+    if _COMMENTS.search(pattern):
+        pattern = pattern + "\n"
+    return "(?:" + pattern + ")"
+
+
 def anchored(pattern: str) -> str:
     """Wrap a pattern so that ``find`` succeeds only on a whole-string match."""
-    body = pattern
-    # An unterminated \Q quote would swallow the closing anchor.
-    if body.rfind("\\Q") > body.rfind("\\E"):
-        body = body + "\\E"
-    return "\\A(?:" + body + ")\\z"
+    return "\\A" + _closed(pattern) + "\\z"
 
 
 def full_match(col: Column, pattern: str) -> Column:
@@ -42,7 +51,7 @@ def combined_pattern(patterns: list[str]) -> str | None:
     """
     if any(_GROUP_REFERENCE.search(p) for p in patterns):
         return None
-    return "\\A(?:" + "|".join("(?:" + p + ")" for p in patterns) + ")\\z"
+    return "\\A(?:" + "|".join(_closed(p) for p in patterns) + ")\\z"
 
 
 def any_full_match(col: Column, patterns: list[str]) -> Column:
@@ -61,7 +70,9 @@ def any_full_match(col: Column, patterns: list[str]) -> Column:
 
 
 def is_valid_java_regex(spark: SparkSession, pattern: str) -> bool:
-    """Whether ``pattern`` compiles as a Java regular expression.
+    """Whether ``pattern`` by itself compiles as a Java regular expression.
+
+    It is tried as written: inside brackets of ours, unbalanced ones of its own could pass.
 
     Uses the JVM's own compiler, the one ``rlike`` uses, so the verdict is
     exactly Spark's.  Without JVM access the pattern is probed with a one-row
@@ -72,12 +83,12 @@ def is_valid_java_regex(spark: SparkSession, pattern: str) -> bool:
     jvm = getattr(spark.sparkContext, "_jvm", None) if hasattr(spark, "sparkContext") else None
     if jvm is not None:
         try:
-            jvm.java.util.regex.Pattern.compile(anchored(pattern))
+            jvm.java.util.regex.Pattern.compile(pattern)
             return True
         except Exception:
             return False
     try:
-        spark.range(1).select(F.lit("").rlike(anchored(pattern))).collect()
+        spark.range(1).select(F.lit("").rlike(pattern)).collect()
         return True
     except Exception:
         return False

@@ -55,9 +55,9 @@ def blacklist_latest(archive: DataFrame) -> DataFrame:
 
 
 def ttl_seconds(expires_ms: Column, as_of_ms: int) -> Column:
-    """Whole seconds left at ``as_of_ms``, truncated toward zero."""
-    diff = expires_ms - F.lit(int(as_of_ms))
-    return F.when(diff >= 0, F.floor(diff / 1000)).otherwise(-F.floor(-diff / 1000)).cast("long")
+    """Whole seconds left at ``as_of_ms``; 0 once expired, however long ago."""
+    left = F.call_function("div", expires_ms - F.lit(int(as_of_ms)), F.lit(1000))
+    return F.when(expires_ms > int(as_of_ms), left).otherwise(F.lit(0)).cast("long")
 
 
 def blacklist_unexpired(archive: DataFrame, as_of_ms: int) -> DataFrame:
@@ -152,5 +152,15 @@ def merge_entries(live: DataFrame | None, updates: DataFrame) -> DataFrame:
 
 
 def purge_expired(live: DataFrame, as_of_ms: int) -> DataFrame:
-    """Drop keys whose expiry is at or before ``as_of_ms``."""
-    return live.filter(F.col("expires_ms") > F.lit(int(as_of_ms)))
+    """Drop keys whose expiry is at or before ``as_of_ms``; those without one stay."""
+    return live.filter(F.col("expires_ms").isNull() | (F.col("expires_ms") > F.lit(int(as_of_ms))))
+
+
+def restored_store(live: DataFrame | None, archive: DataFrame, as_of_ms: int) -> DataFrame:
+    """The live store after what it lacks has been published again from the last two archive hours.
+
+    Keys that are still live keep their value and expiry.
+    """
+    missing = restore_blacklist(archive, as_of_ms, None if live is None else purge_expired(live, as_of_ms))
+    written = missing.select("key", "value", (F.lit(int(as_of_ms)) + F.col("ttl_s") * 1000).alias("expires_ms"))
+    return written if live is None else purge_expired(live, as_of_ms).unionByName(written)

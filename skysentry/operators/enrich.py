@@ -58,10 +58,11 @@ def flag_known_ips(log: DataFrame, known_ips: DataFrame) -> DataFrame:
 
 
 def structure_requests(analysed: DataFrame, rules: list, known_ips: DataFrame) -> DataFrame:
-    """Processed requests for analysed (kept) lines, one per seq.
+    """Processed requests for analysed (kept) lines, which must hold one row per seq.
 
     Columns follow the processed-request layout, plus ``search`` and
-    ``booking`` nested payloads (booking identifiers hashed).
+    ``booking`` nested payloads (booking identifiers hashed, phone and ID numbers in their other
+    fields masked).
     """
     search_rules = [r for r in rules if r.behavior_type == req.SEARCH]
     booking_rules = [r for r in rules if r.behavior_type == req.BOOKING]
@@ -88,11 +89,14 @@ def structure_requests(analysed: DataFrame, rules: list, known_ips: DataFrame) -
     def first_leg(f: str) -> Column:
         return F.coalesce(F.get(b[f], 0), F.lit(""))
 
-    core = {f: F.when(has_search, s[f]).when(has_booking, first_leg(f)).otherwise(F.lit(""))
+    core = {f: mask_identifiers(F.when(has_search, s[f]).when(has_booking, first_leg(f)).otherwise(F.lit("")))
             for f in ("flight_date", "dep_city", "arr_city")}
     cleaned = clean_cookie(F.col("cookie"))
-    booking_struct = F.when(b.isNotNull(), F.struct(*booking_columns(b, hashed=True),
+    booking_struct = F.when(b.isNotNull(), F.struct(*booking_columns(b, hashed=True, masked=True),
                                                     b["parse_error"].alias("parse_error")))
+    search_struct = F.when(s.isNotNull(), F.struct(*(
+        (mask_identifiers(s[f.name]) if f.dataType.simpleString() == "string" else s[f.name]).alias(f.name)
+        for f in staged.schema["_s"].dataType)))
     out = staged.select(
         "seq", "method",
         mask_identifiers(F.col("request")).alias("request"),
@@ -108,13 +112,13 @@ def structure_requests(analysed: DataFrame, rules: list, known_ips: DataFrame) -
         mask_identifiers(F.col("referrer")).alias("referrer"),
         F.coalesce(has_search, F.lit(False)).alias("has_search"),
         F.coalesce(has_booking, F.lit(False)).alias("has_booking"),
-        s.alias("search"), booking_struct.alias("booking"))
+        search_struct.alias("search"), booking_struct.alias("booking"))
     out = with_known_ip(out, known_ips, "remote_addr")
-    return distinct_seq(out.select(
+    return out.select(
         "seq", "method", "request", "remote_addr", "user_agent", "time_iso8601", "server_addr",
         "is_known_ip", "flight_type", "behavior_type", "travel_type", "flight_date", "dep_city",
         "arr_city", "session_id", "user_id", "referrer", "has_search", "has_booking",
-        "search", "booking"))
+        "search", "booking")
 
 
 def _name(code: Column, names: dict[int, str]) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from skysentry.functions.decoding import escape_decode, form_decode
 from skysentry.functions.fields import part, split_parts
-from skysentry.functions.masking import hash_nonempty
+from skysentry.functions.masking import hash_nonempty, mask_identifiers
 from skysentry.functions.payload import (json_is_valid, marked_json, page_document, query_string, unmarked,
                                          xml_is_well_formed)
 from skysentry.operators import requests as req
@@ -72,18 +72,23 @@ def extract_searches(analysed: DataFrame, rules: list[ParseRule]) -> DataFrame:
     return distinct_seq(out)
 
 
-def booking_columns(b, hashed: bool = True) -> list:
+def booking_columns(b, hashed: bool = True, masked: bool = False) -> list:
+    """Fields of a booking; ``masked`` also hides phone and ID numbers in those that aren't hashed."""
     none = b.isNull()
     cols = []
     for f in req.BOOKING_SCALARS:
         c = F.when(none, F.lit("")).otherwise(b[f])
         if hashed and f in ("contact_phone", "guest_id"):
             c = hash_nonempty(c)
+        elif masked:
+            c = mask_identifiers(c)
         cols.append(c.alias(f))
     for f in req.BOOKING_LISTS:
         c = F.when(none, F.array().cast("array<string>")).otherwise(b[f])
         if hashed and f == "id_number":
             c = F.transform(c, hash_nonempty)
+        elif masked:
+            c = F.transform(c, mask_identifiers)
         cols.append(c.alias(f))
     return cols
 
@@ -132,9 +137,10 @@ def json_attributes(log: DataFrame) -> DataFrame:
     body = part(split_parts(F.col("value")), 4)
     staged = log.select("seq", body.alias("body")).filter(F.ltrim("body").startswith("{"))
     members = F.when(json_is_valid(F.col("body")), F.from_json(marked_json(F.col("body")), "map<string,string>"))
-    # Copies of a message have equal bodies, so the small rows can be made distinct.
-    rows = staged.select("seq", F.explode(members).alias("name", "value")).dropDuplicates(["seq", "name"])
-    return rows.select("seq", "name", unmarked(F.col("value")).alias("value"))
+    # Copies of a message have equal bodies, so their rows agree on the last value too.
+    rows = staged.select("seq", F.posexplode(F.map_entries(members)).alias("pos", "member"))
+    last = rows.groupBy("seq", F.col("member.key").alias("name")).agg(F.max(F.struct("pos", F.col("member.value").alias("value"))).alias("last"))
+    return last.select("seq", "name", unmarked(F.col("last.value")).alias("value"))
 
 
 DEFAULT_XML_PATHS = {

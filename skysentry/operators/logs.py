@@ -67,11 +67,12 @@ def quarantine_split(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     return ok, bad
 
 
-def dedupe_redeliveries(log: DataFrame, window_s: int = 60) -> DataFrame:
+def dedupe_redeliveries(log: DataFrame, window_s: int = 60, by_arrival: bool = False) -> DataFrame:
     """Drop messages the collector delivered twice.
 
     A row is a redelivery when an identical non-empty value has a smaller seq
-    and a kafka_ts at most ``window_s`` seconds earlier.  Rows are grouped by
+    and a kafka_ts at most ``window_s`` seconds earlier (with ``by_arrival``, when such a row
+    comes first by kafka_ts, then seq).  Rows are grouped by
     (value, arrival bucket), each row also copied into the next bucket as a
     reference, so a repeated value never forms one unbounded group; null and
     empty values each get a group of their own and always pass.  The log is
@@ -88,7 +89,7 @@ def dedupe_redeliveries(log: DataFrame, window_s: int = 60) -> DataFrame:
                 .filter(F.col("_c").isNotNull())
                 .select("seq", "kafka_ts", "value", "_alone", F.col("_c.b").alias("_b"),
                         F.col("_c.own").alias("_own")))
-    w = (Window.partitionBy(F.xxhash64("value"), "value", "_alone", "_b").orderBy("seq")
+    w = (Window.partitionBy(F.xxhash64("value"), "value", "_alone", "_b").orderBy(*(["kafka_ts"] if by_arrival else []), "seq")
          .rowsBetween(Window.unboundedPreceding, -1))
     flagged = exploded.withColumn("_prev", F.max(F.unix_micros("kafka_ts")).over(w))
     redelivered = F.col("_prev").isNotNull() & (

@@ -347,7 +347,9 @@ def request_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _structured(ws: Workspace, by_arrival: bool = False) -> DataFrame:
     from skysentry.operators.enrich import structure_requests as op
-    return op(ws.analysed(ws.kept(by_arrival)), ws.request_rules.parse, ws.table("known_ips"))
+    # Whole lines are shuffled once either way; before the parsing, every copy is parsed once too.
+    lines = distinct_seq(ws.kept(by_arrival).select("seq", "kafka_ts", "value"))
+    return op(ws.analysed(lines), ws.request_rules.parse, ws.table("known_ips"))
 
 
 PROCESSED_COLUMNS = ["seq", "method", "request", "remote_addr", "user_agent", "time_iso8601",
@@ -421,12 +423,16 @@ def mask_log_archive_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     from skysentry.functions.fields import event_time
     from skysentry.functions.masking import mask_identifiers
     ws = Workspace(spark, data_dir)
-    kept = ws.kept()
+    kept = distinct_seq(ws.kept().select("seq", "kafka_ts", "value"))
     t = event_time(part(split_parts(F.col("value")), 8))
     when_t = F.coalesce(t, F.col("kafka_ts"))
     dt, hour = local_dt_hour(when_t)
-    return distinct_seq(kept.select("seq", dt.alias("dt"), hour.alias("hour"),
-                                    mask_identifiers(F.col("value")).alias("value")))
+    return kept.select("seq", dt.alias("dt"), hour.alias("hour"), mask_identifiers(F.col("value")).alias("value"))
+
+
+def audit_masked_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phone and ID numbers that the masked archive still holds inside encoded text."""
+    return privacy.encoded_identifiers(mask_log_archive(spark, data_dir))
 
 
 # ------------------------------------------------------------ blacklist store
@@ -482,6 +488,19 @@ def blacklist_missing(spark: SparkSession, data_dir: str,
     return op(restore(archive, epoch_ms(as_of)), live)
 
 
+def blacklist_restore_job(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_RESTORE_AS_OF,
+                          live: DataFrame | None = None) -> DataFrame:
+    """The live store after the recovery job has run on ``live`` (an empty store by default)."""
+    from skysentry.operators.blacklist import purge_expired
+    from skysentry.session import scratch_path
+    from skysentry.sinks.storage import latest_store, restore_live_store, write_version
+    store = scratch_path(spark, "live-store")
+    if live is not None:
+        write_version(spark, store, "before", live)
+    restore_live_store(spark, _archive(spark, data_dir), store, epoch_ms(as_of))
+    return purge_expired(latest_store(spark, store), epoch_ms(as_of))
+
+
 def publish_with_ttl(spark: SparkSession, data_dir: str,
                      as_of: str = "2026-03-05T00:00:00+00:00") -> DataFrame:
     """The live store after publishing the flagship's entries at ``as_of``."""

@@ -78,11 +78,9 @@ def run_masked_archive(spark: SparkSession, data_dir: str, archive_path: str, ru
     write_hourly(batch.mask_log_archive_rows(spark, data_dir), archive_path, run=run)
 
 
-def run_restore(spark: SparkSession, archive_path: str, store_path: str, sentinel_path: str,
-                as_of: str) -> DataFrame | None:
-    """Refill a lost live store from the last two archive hours; None if the sentinel says it is intact."""
-    archive = read_blacklist_archive(spark, archive_path)
-    return restore_live_store(spark, archive, store_path, sentinel_path, epoch_ms(as_of))
+def run_restore(spark: SparkSession, archive_path: str, store_path: str, as_of: str) -> bool:
+    """Refill a lost live store from the last two archive hours; False if its sentinel says it is intact."""
+    return restore_live_store(spark, read_blacklist_archive(spark, archive_path), store_path, epoch_ms(as_of))
 
 
 def publish_monitors(spark: SparkSession, data_dir: str, monitor_path: str,

@@ -435,7 +435,7 @@ def start_drop_redeliveries(stream: DataFrame, out_path: str, checkpoint: str, w
             recent = spark.read.schema(rows.schema).parquet(f"{out_path}/recent/batch_id={batch_id - 1}")
         new = rows.join(recent.select("seq"), "seq", "left_anti")
         both = recent.unionByName(new)
-        kept = dedupe_redeliveries(both, window_s).join(new.select("seq"), "seq", "left_semi")
+        kept = dedupe_redeliveries(both, window_s, by_arrival=True).join(new.select("seq"), "seq", "left_semi")
         write_once(kept, f"{out_path}/kept/batch_id={batch_id}")
         last = both.agg(F.max("kafka_ts").alias("last"))
         tail = both.join(F.broadcast(last), F.unix_micros("kafka_ts") >= F.unix_micros("last") - window_s * 1_000_000)

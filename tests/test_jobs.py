@@ -164,10 +164,11 @@ def test_restore_job_is_idempotent(spark, scratch):
     expiry = str(ms("2026-03-05T12:00:00+08:00"))
     a = archive(spark, [(expiry, "k1", "v1", "2026-03-05", "10"), (expiry, "k2", "v2", "2026-03-05", "09")])
     as_of = ms("2026-03-05T10:30:00+08:00")
-    first = restore_live_store(spark, a, f"{scratch}/store", f"{scratch}/sentinel", as_of)
-    assert sorted(r["key"] for r in first.collect()) == ["k1", "k2"]
-    assert restore_live_store(spark, a, f"{scratch}/store", f"{scratch}/sentinel", as_of) is None
-    assert sorted(r["key"] for r in latest_store(spark, f"{scratch}/store").collect()) == ["k1", "k2"]
+    assert restore_live_store(spark, a, f"{scratch}/store", as_of)
+    first = sorted(map(tuple, latest_store(spark, f"{scratch}/store").collect()))
+    assert first == [("dang", "no", None), ("k1", "v1", int(expiry)), ("k2", "v2", int(expiry))]
+    assert not restore_live_store(spark, a, f"{scratch}/store", as_of)
+    assert sorted(map(tuple, latest_store(spark, f"{scratch}/store").collect())) == first
 
 
 def test_hourly_write_and_topic_folders(spark, scratch):
@@ -247,5 +248,5 @@ def test_masked_archive_and_restore_jobs(spark, small_dir, scratch):
     expiry = str(ms("2026-03-05T12:00:00+08:00"))
     archive(spark, [(expiry, "k1", "v1", "2026-03-05", "10")]).write.partitionBy("dt", "hour").parquet(f"{scratch}/archive")
     for as_of in ("2026-03-05T10:30:00+08:00", "2026-03-05T10:40:00+08:00"):
-        jobs.run_restore(spark, f"{scratch}/archive", f"{scratch}/store", f"{scratch}/sentinel", as_of)
-    assert [r["key"] for r in latest_store(spark, f"{scratch}/store").collect()] == ["k1"]
+        jobs.run_restore(spark, f"{scratch}/archive", f"{scratch}/store", as_of)
+    assert sorted(r["key"] for r in latest_store(spark, f"{scratch}/store").collect()) == ["dang", "k1"]
