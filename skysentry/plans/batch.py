@@ -231,6 +231,14 @@ def classify_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_seq(a.select("seq", "flight_type", "behavior_type"))
 
 
+def audit_url_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines each URL rule matches and how many it decides."""
+    from skysentry.operators import rule_index
+    ws = Workspace(spark, data_dir)
+    rules = rule_index.indexed_rules(ws.table("filter_rules"), ws.table("classify_rules"), ws.table("parse_rules"))
+    return rule_index.audit_url_rules(ws.log, rules)
+
+
 def match_parse_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parse rule that applies to each kept line (null when none)."""
     return distinct_seq(Workspace(spark, data_dir).analysed().select("seq", "rule_id"))
