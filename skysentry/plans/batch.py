@@ -566,6 +566,21 @@ def ip_distinct_agents_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return op(Workspace(spark, data_dir).feature_base(with_trips=False))
 
 
+def period_distincts_approx(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """Approximate distinct user agents, trips and sessions per client over ``days`` days, from stored summaries."""
+    from skysentry.operators.summaries import client_summaries, period_distincts
+    from skysentry.session import stored
+    return period_distincts(stored(client_summaries(Workspace(spark, data_dir).feature_base()), "client-summaries"), days)
+
+
+def mine_known_ips(spark: SparkSession, data_dir: str, min_share: float = 0.002, max_error: float = 0.0005) -> DataFrame:
+    """Every address with a share of the traffic, and listed ones without, from stored summaries."""
+    from skysentry.operators.summaries import busy_ips, traffic_summaries
+    from skysentry.session import stored
+    ws = Workspace(spark, data_dir)
+    return busy_ips(stored(traffic_summaries(ws.feature_base(with_trips=False), max_error), "traffic-summaries"), ws.table("known_ips"), min_share)
+
+
 def hourly_distinct_clients_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct client IPs per hour and server."""
     from skysentry.operators.analytics import hourly_distinct_clients_approx as op

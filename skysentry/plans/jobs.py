@@ -83,6 +83,13 @@ def run_restore(spark: SparkSession, archive_path: str, store_path: str, as_of:
     return restore_live_store(spark, read_blacklist_archive(spark, archive_path), store_path, epoch_ms(as_of))
 
 
+def run_known_ips(spark: SparkSession, data_dir: str, list_path: str, run: str = "all") -> DataFrame:
+    """Write the busy addresses as a new known-IP list, once per ``run``; returns what was found."""
+    found = batch.mine_known_ips(spark, data_dir).checkpoint()
+    write_once(found.filter("is_busy").select("ip"), f"{list_path}/run={run}")
+    return found
+
+
 def publish_monitors(spark: SparkSession, data_dir: str, monitor_path: str,
                      as_of: str = "2026-03-09T00:00:00+00:00") -> None:
     """Publish the server snapshot and the hourly preprocessing counts to the monitor store.
