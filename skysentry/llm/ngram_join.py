@@ -32,13 +32,26 @@ _COUNTER_BITS = 20
 _BLOCK = 1 << 13
 #: Bit k of these 256 says whether hash range k holds an odd number of a set's n-grams.
 _ODD = ["odd0", "odd1", "odd2", "odd3"]
-_SKETCH = f"id long, n int, low long, high long, {', '.join(f'{name} long' for name in _ODD)}, prefix array<long>"
+_SKETCH = f"id long, n int, low long, high long, {', '.join(f'{name} long' for name in _ODD)}, wide array<long>, prefix array<long>"
 
 
 def _top_bits(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - _COUNTER_BITS)).astype(np.int64)
 
 
+def _wide_parity(owner: np.ndarray, grams: np.ndarray, n: np.ndarray) -> pa.ListArray:
+    """As ``_ODD``, over 2.5 to 5 ranges for each n-gram of a set (256 at least, 4096 at most), by the last bits of a hash.
+
+    The first half of a list combined with the second one is the list of half the size.
+    """
+    length = 1 << np.clip(np.ceil(np.log2(np.maximum(n, 1) / 25)), 2, 6).astype(np.int64)
+    first = np.concatenate([[0], np.cumsum(length)])
+    place = (grams & (64 * length[owner] - 1).astype(np.uint64)).astype(np.int64)
+    odd = np.zeros(first[-1], dtype=np.uint64)
+    np.bitwise_xor.at(odd, first[owner] + (place >> 6), np.uint64(1) << (place & 63).astype(np.uint64))
+    return pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(odd.view(np.int64)))
+
+
 def _pairs(hashes: np.ndarray) -> np.ndarray:
     """Hash of each word with the next one."""
     return sequence_hashes(hashes, 2)
@@ -116,7 +129,7 @@ def sketches(documents: DataFrame, size: int, percent: int) -> DataFrame:
             length = np.where(n > 0, n - -(-percent * n // 100) + 1, 0)
             within = np.arange(len(grams)) - np.repeat(ends - n, n) < np.repeat(length, n)
             lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(length)]), pa.int32()), pa.array(grams[within].view(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(n, pa.int32()), pa.array(low), pa.array(high), *(pa.array(odd[:, k]) for k in range(4)), lists], ["id", "n", "low", "high", *_ODD, "prefix"])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(n, pa.int32()), pa.array(low), pa.array(high), *(pa.array(odd[:, k]) for k in range(4)), _wide_parity(owner, grams, n), lists], ["id", "n", "low", "high", *_ODD, "wide", "prefix"])
 
     return stored(documents.mapInArrow(sketch, _SKETCH), "ngram-sketches")
 
@@ -137,6 +150,22 @@ def _may_link(percent: int) -> Column:
     return length & positional & ((both - apart) / 2 >= needed)
 
 
+def _surely_apart(percent: int) -> Column:
+    """Whether the wide parities of ``x`` and ``y`` show more differences than similar sets can have.
+
+    Texts just below the threshold mostly end here, so that a large group of them isn't compared in full.
+    """
+    def halved(parity: Column) -> Column:
+        half = (F.size(parity) / 2).cast("int")
+        return F.zip_with(F.slice(parity, F.lit(1), half), F.slice(parity, half + 1, half), lambda a, b: a.bitwiseXOR(b))
+
+    x, y = F.col("x.wide"), F.col("y.wide")  # sizes of similar sets are at most one step apart
+    a, b = F.when(F.size(x) > F.size(y), halved(x)).otherwise(x), F.when(F.size(y) > F.size(x), halved(y)).otherwise(y)
+    apart = F.aggregate(F.zip_with(a, b, lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda total, bits: total + bits)
+    both = F.col("x.n") + F.col("y.n")
+    return (both - apart) / 2 < F.ceil(percent * both / (100 + percent))
+
+
 def _verified(pairs: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole sets are similar enough."""
 
@@ -163,8 +192,8 @@ def _verified(pairs: DataFrame, documents: DataFrame, size: int, percent: int) -
     return with_both.select("a", "b", "grams_a", "grams_b").mapInArrow(similar, "a long, b long")
 
 
-def _compared(postings: DataFrame, others: DataFrame, condition: Column, percent: int) -> DataFrame:
-    met = postings.alias("x").join(others.alias("y"), (F.col("x.gram") == F.col("y.gram")) & condition & _may_link(percent))
+def _compared(postings: DataFrame, others: DataFrame, condition: Column, may_link: Column) -> DataFrame:
+    met = postings.alias("x").join(others.alias("y"), (F.col("x.gram") == F.col("y.gram")) & condition & may_link)
     return met.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
 
 
@@ -186,15 +215,15 @@ def ngram_components(documents: DataFrame, size: int = 5, percent: int = 80) ->
 
     nearest = F.min(F.struct("place", "id", "n", *_ODD, "met")).alias("first")
     origins = postings.groupBy("gram").agg(nearest).select("gram", "first.*")
-    tried = stored(_compared(postings, origins, F.col("x.id") != F.col("y.id"), percent), "ngram-pairs")
+    tried = stored(_compared(postings, origins, F.col("x.id") != F.col("y.id"), _may_link(percent)), "ngram-pairs")
     links = stored(_verified(tried, documents, size, percent), "ngram-links")
     joined = components(links)
 
     grouped = postings.join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
     open_grams = grouped.groupBy("gram").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least < most").select("gram")
-    open_postings = stored(grouped.join(open_grams, "gram"), "ngram-postings")
+    open_postings = stored(grouped.join(open_grams, "gram").join(sketched.select("id", "wide"), "id"), "ngram-postings")
     apart = (F.col("x.component") != F.col("y.component")) & (F.col("x.id") < F.col("y.id"))
-    rest = stored(_compared(open_postings, open_postings, apart, percent).join(tried, ["a", "b"], "left_anti"), "ngram-pairs")
+    rest = stored(_compared(open_postings, open_postings, apart, _may_link(percent) & ~_surely_apart(percent)).join(tried, ["a", "b"], "left_anti"), "ngram-pairs")
     links = links.unionByName(_verified(rest, documents, size, percent))
 
     of_node = components(links).withColumnRenamed("id", "node")
