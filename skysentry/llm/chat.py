@@ -50,22 +50,30 @@ def branch_paths(messages: DataFrame) -> DataFrame:
     """(tree_id, leaf, node, distance): every message on the path from each leaf up to its root.
 
     ``messages`` has tree_id, node and parent (null for a root); a node appears once in its tree.
-    Messages whose parent is missing count as roots. Each round doubles the distance covered.
+    Messages whose parent is missing count as roots, and so does the smallest message of a reply
+    cycle. Each round doubles the distance covered.
     """
     links = stored(messages.select("tree_id", "node", "parent"), "reply-links")
     answered = links.select("tree_id", F.col("parent").alias("node")).filter("node is not null").distinct()
     paths = links.join(answered, ["tree_id", "node"], "left_anti").select("tree_id", F.col("node").alias("leaf"), "node", F.lit(0).alias("distance"))
     nodes = links.select("tree_id", F.col("node").alias("parent"))
-    jumps = links.join(nodes, ["tree_id", "parent"]).select("tree_id", "node", F.col("parent").alias("up"))
+    jumps = links.join(nodes, ["tree_id", "parent"]).select("tree_id", "node", F.col("parent").alias("up"), F.col("parent").alias("least"))
+    most = links.groupBy("tree_id").count().agg(F.max("count")).first()[0] or 0
     step = 1
     while True:
         jumps = stored(jumps, "reply-jumps")
         if jumps.isEmpty():
             return paths
+        if step > most:
+            # Only cycles go on for longer than a tree has messages, and every end of such a way lies in one.
+            inside = jumps.select("tree_id", F.col("up").alias("node")).distinct()
+            roots = jumps.join(inside, ["tree_id", "node"]).filter("node = least").select("tree_id", "node", F.lit(True).alias("is_root"))
+            opened = links.join(roots, ["tree_id", "node"], "left")
+            return branch_paths(opened.select("tree_id", "node", F.when(F.col("is_root").isNull(), F.col("parent")).alias("parent")))
         higher = paths.join(jumps, ["tree_id", "node"]).select("tree_id", "leaf", F.col("up").alias("node"), (F.col("distance") + step).alias("distance"))
         paths = stored(paths.unionByName(higher), "reply-paths")
-        onward = jumps.select("tree_id", F.col("node").alias("up"), F.col("up").alias("next"))
-        jumps = jumps.join(onward, ["tree_id", "up"]).select("tree_id", "node", F.col("next").alias("up"))
+        onward = jumps.select("tree_id", F.col("node").alias("up"), F.col("up").alias("next"), F.col("least").alias("later"))
+        jumps = jumps.join(onward, ["tree_id", "up"]).select("tree_id", "node", F.col("next").alias("up"), F.least("least", "later").alias("least"))
         step *= 2
 
 
@@ -119,8 +127,13 @@ def threads(conversations: DataFrame) -> DataFrame:
 
 
 def formatted_conversations(conversations: DataFrame) -> DataFrame:
-    """Each conversation formatted, and digests of what reading the result back gives."""
-    texts = format_trees(threads(conversations)).select(F.col("tree_id").alias("conv_id"), "formatted")
+    """Each conversation formatted, and digests of what reading the result back gives.
+
+    Rows without a conv_id are one conversation.
+    """
+    # Within a structure, missing ids equal each other.
+    trees = threads(conversations).withColumn("tree_id", F.struct(F.col("tree_id").alias("conv_id")))
+    texts = format_trees(trees).select("tree_id.conv_id", "formatted")
     back = texts.withColumn("messages", read_messages(F.col("formatted"))).withColumn("loss", loss_text(F.col("messages")))
     turns = F.array_join(F.transform("messages", lambda m: F.concat(m["role"], F.lit("\n"), m["text"], F.lit("\n"))), "")
     return back.select(
