@@ -124,14 +124,19 @@ def mixed_sources(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, shar
 
 
 def mix_texts(documents: DataFrame, **settings) -> DataFrame:
-    """The mixed corpus: a row per copy, all columns of ``documents`` and ``copy`` (from 1).
+    """The mixed corpus: a row per copy, all columns of ``documents`` and the copy's number (from 1).
 
-    A partial copy keeps the text up to the end of its last word.
+    The number is called ``copy``, with as many underscores behind it as the columns of ``documents``
+    demand. A partial copy keeps the text up to the end of its last word. Rows with the same id, or
+    with none, are each taken as often as that of them which is taken most.
     """
-    taken = mixed_sources(documents, **settings).select("doc_id", "copies", "extra_words")
+    number = "copy"
+    while number in documents.columns:
+        number += "_"
+    taken = mixed_sources(documents, **settings).groupBy("doc_id").agg(F.max(F.struct("copies", "extra_words")).alias("taken"))
+    rows = documents.select(F.struct("*").alias("document")).join(taken, F.col("document.doc_id").eqNullSafe(taken["doc_id"])).select("document", "taken.*")
+    rows = rows.filter("copies > 0 or extra_words > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies") + F.signum("extra_words").cast("long"))))
     # One match per word: a repeated group for all words would exhaust the stack on long texts.
-    prefix = F.expr("array_join(slice(regexp_extract_all(text, '[ \\t-\\r]*[^ \\t-\\r]+', 0), 1, cast(extra_words as int)), '')")
-    rows = documents.join(taken.filter("copies > 0 or extra_words > 0"), "doc_id")
-    rows = rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies") + F.signum("extra_words").cast("long"))))
-    text = F.when(F.col("copy") > F.col("copies"), prefix).otherwise(F.col("text"))
-    return rows.withColumn("text", text).select(*documents.columns, "copy")
+    prefix = F.expr("array_join(slice(regexp_extract_all(document.text, '[ \\t-\\r]*[^ \\t-\\r]+', 0), 1, cast(extra_words as int)), '')")
+    text = F.when(F.col("copy") > F.col("copies"), prefix).otherwise(F.col("document.text"))
+    return rows.select(F.col("document").withField("text", text).alias("document"), F.col("copy").alias("number")).select("document.*", F.col("number").alias(number))
