@@ -16,11 +16,9 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skysentry.session import stored
-
 _NAMES = r"(?i:pass(?:word|wd|phrase)?|secret|token|api[_-]?key|auth|credential|private|bearer|pwd)"
 #: Words that announce a credential when they stand before it.
 _ANNOUNCES = _NAMES + r"\W*$"
@@ -38,7 +36,16 @@ _LONG = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_=-]{0,40}[0-9])[A-Za-z0-9+/_-]{16,}={
 CANDIDATE = f"{_ASSIGNED}|(?<![A-Za-z0-9]){_FORMATS}(?![A-Za-z0-9])|{_LONG}"
 #: Common letter pairs of European languages.
 _PAIRS = "th he in er an re on at en nd ti es or te of ed is it al ar st to nt ng se ha as ou io le ve co me de hi ri ro ic ne ea ra ce li ch ll be ma si om ur"
-FEATURES = ["length", "digits", "capitals", "changes", "covered", "distinct", "announced", "assigned", "in_test_path", "depth", "before_length", "after_length"]
+#: Names of types and values that stand where a credential might, with what may follow them in code.
+_TYPES = r"(?i)^(?:optional\W|const )?(?:str|string|text|u?int(?:eger)?|long|float|bool(?:ean)?|bytes?|char|varchar|object|any|none|null|nil|undefined|true|false|required|optional)(?:\W.*)?$"
+#: Placeholders: bracketed or variable names, repeated signs, and "your ... here".
+_BLANKS = r"(?i)^(?:[<{\[%$].*[>}\])]s?|[$%]\w+|([x*.#_-])\1+|<?your[_ -].*)\W?$"
+#: Calls, attributes and subscripts.
+_CODE = r"^[A-Za-z_][A-Za-z_.]*(?:[(\[].*|\.[a-z_]+)$"
+FEATURES = [
+    "length", "digits", "capitals", "changes", "covered", "distinct", "signs", "type_name", "blank", "code", "known_format",
+    "announced", "assigned", "password", "equals", "quoted", "spaced", "in_test_path", "depth", "before_length", "after_length",
+]
 
 
 def candidates(documents: DataFrame, path: str = "source") -> DataFrame:
@@ -72,6 +79,15 @@ def described(findings: DataFrame) -> DataFrame:
         "distinct": F.size(F.array_distinct(F.split(text, ""))) / length,
         "announced": F.regexp_like(F.regexp_replace(before, r"[\s=:\"']+$", ""), F.lit(_ANNOUNCES)).cast("double"),
         "assigned": F.regexp_like(before, F.lit(r"[=:]\s*[\"']?$")).cast("double"),
+        "signs": _kept(text, r"[\p{L}\p{N}]") / length,
+        "type_name": text.rlike(_TYPES).cast("double"),
+        "blank": text.rlike(_BLANKS).cast("double"),
+        "code": text.rlike(_CODE).cast("double"),
+        "known_format": text.rlike(_CERTAIN).cast("double"),
+        "password": before.rlike(r"(?i)(?:pass(?:word|wd|phrase)?|pwd)[\s=:\"']*$").cast("double"),
+        "equals": before.rlike(r"=\s*[\"']?$").cast("double"),
+        "quoted": before.rlike("[\"']$").cast("double"),
+        "spaced": before.rlike(r"\s[\"']?$").cast("double"),
         "in_test_path": F.regexp_like(where, F.lit("(?i)test|example|sample|mock|doc")).cast("double"),
         "depth": F.size(F.split(where, "/")).cast("double"),
         "before_length": F.char_length(F.regexp_extract(before, r"(\S*)\s*$", 1)).cast("double"),
@@ -79,19 +95,68 @@ def described(findings: DataFrame) -> DataFrame:
     })
 
 
-def _certain() -> Column:
-    return F.col("finding").rlike(_CERTAIN) | ((F.col("announced") == 1) & (F.col("assigned") == 1))
+def _pick(salt: str, values: list[str]) -> Column:
+    """One of ``values`` for each row, by a hash of its id."""
+    return F.element_at(F.array(*map(F.lit, values)), (F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(len(values))) + 1).cast("int"))
+
+
+def _size(salt: str, least: int, most: int) -> Column:
+    return (F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(most - least + 1)) + least).cast("int")
+
+
+def _word(salt: str) -> Column:
+    """A made-up word of common letter pairs, most with a letter more."""
+    pairs = F.array(*map(F.lit, _PAIRS.split()))
+    chosen = F.transform(F.sequence(F.lit(1), _size(salt, 1, 5)), lambda k: F.element_at(pairs, (F.pmod(F.xxhash64("id", k, F.lit(salt)), F.size(pairs)) + 1).cast("int")))
+    return F.concat(_pick(salt + "first", ["", "b", "f", "g", "p", "v", "w"]), F.array_join(chosen, ""), _pick(salt + "last", ["", "s", "y", "d", "r"]))
 
 
-def reviewed_by_format(findings: DataFrame) -> DataFrame:
-    """Findings whose verdict is beyond doubt, with ``label``: 1 secret, 0 not.
+def example_findings(spark: SparkSession, count: int = 12_000) -> DataFrame:
+    """Labelled findings to train on where no reviewed ones exist: ``label`` is 1 for secrets, 0 for others.
 
-    Known key formats and values assigned to a credential's name are secrets. Other bare numbers
-    (cards, phones) and values that nothing announces are not.
+    Both kinds stand in the same places of code, settings and prose. Secrets are keys, passwords,
+    phrases and numbers; the others are type names, placeholders, code, words of prose, file hashes,
+    dates and card or order numbers. All are made up from hashes of row numbers, so reruns agree.
     """
-    announced = described(findings)
-    harmless = F.col("finding").rlike(r"^[0-9-]+$") | ((F.col("announced") == 0) & (F.col("assigned") == 0))
-    return announced.withColumn("label", F.when(_certain(), 1.0).when(harmless, 0.0)).filter("label is not null")
+    digest, other = F.sha2(F.concat(F.lit("key"), F.col("id")), 256), F.sha2(F.concat(F.lit("more"), F.col("id")), 256)
+    mixed = F.regexp_replace(F.base64(F.unhex(digest)), "=", "")
+    number = F.regexp_replace(F.concat(digest, other), "[a-f]", "")
+    passwords = ["password", "PASSWORD", "db_passwd", "pwd", "Passphrase", "user.password", "passwd"]
+    others = ["token", "secret", "API_KEY", "api-key", "auth", "client_secret", "TOKEN", "credential", "private", "access_token", "the secret", "A token"]
+    names = passwords + others
+    tight, open_, quoted = ["=", " = ", ":"], [": ", ":  "], ['="', " = \"", ": \"", "='", '": "', " = '"]
+    types = ["str", "str,", "string)", "String", "string;", "int", "bytes,", "bool", "text", "None", "null,", "true", "false", "Optional[str]", "varchar(64)", "char*", "object", "str)"]
+    blanks = ["<password>", "${TOKEN}", "********", "xxxxxxxx", "{{secret}}", "%s", "your_api_key_here", "<your-token>", "$PASSWORD", "[REDACTED]", "...", "{token}", "%(password)s"]
+    calls = F.concat(_pick("object", ["self.", "os.", "get_", "request.", "config.", ""]), _word("call"), _pick("call", ["()", "(user)", '["KEY"]', ".value", ".get('x')", "();", "(),", "[0]"]))
+    lead = ["commit ", "sha256:", "md5 ", "etag=", "file ", "see ", "id ", "checksum: ", "rev = ", "card ", "order ", "call ", "and ", "version=", ""]
+    kinds = [
+        (1, names, tight + open_ + quoted, F.left(F.concat(digest, other), _size("hex", 16, 72))),
+        (1, names, tight + open_ + quoted, F.left(mixed, _size("key", 12, 43))),
+        (1, names, tight + open_ + quoted, F.concat(F.left(mixed, _size("a", 3, 8)), _pick("sign", list("!&#@$%*-_.?")), F.right(mixed, _size("b", 2, 7)))),
+        (1, names, tight + open_ + quoted, F.concat(_word("name"), F.left(number, _size("digits", 1, 4)))),
+        (1, names, tight + quoted, F.left(number, _size("pin", 4, 9))),
+        (1, names, tight + quoted, F.translate(F.left(digest, _size("letters", 3, 24)), "0123456789", "qzwxjkvpyg")),
+        (1, names, quoted, F.concat_ws(" ", _word("one"), _word("two"), _word("three"))),
+        (1, passwords, tight + open_, F.left(F.translate(digest, "0123456789", "qzwxjkvpyg"), _size("short", 1, 2))),
+        (1, lead + names, [" ", "=", ": "], F.concat(F.lit("AKIA"), F.upper(F.left(F.translate(digest, "0189", "QZWX"), F.lit(16))))),
+        (1, lead + names, [" ", "=", ": "], F.concat(_pick("host", ["ghp_", "gho_", "sk_live_", "xoxb-"]), F.left(F.concat(digest, other), F.lit(40)))),
+        (0, names, open_ + tight, _pick("type", types)),
+        (0, names, open_ + tight + quoted, _pick("blank", blanks)),
+        (0, names, open_ + tight, calls),
+        (0, others, open_, F.concat(_word("prose"), _pick("stop", ["", "", "", ",", ".", ")"]))),
+        (0, others, open_, F.concat(F.initcap(_word("title")), _pick("stop", ["", "", ","]))),
+        (0, lead, ["", " "], F.left(F.concat(digest, other), _size("file", 16, 64))),
+        (0, lead, ["", " "], F.left(number, _size("card", 16, 19))),
+        (0, lead, ["", " "], F.concat_ws("-", _word("x"), _word("y"), F.left(number, _size("year", 4, 8)), _word("z"))),
+        (0, lead, ["", " ", '"'], F.left(mixed, _size("blob", 16, 43))),
+    ]
+    chosen = lambda values: F.element_at(F.array(*values), (F.pmod("id", F.lit(len(kinds))) + 1).cast("int"))
+    before = chosen([F.concat(_pick("said", ["", "the ", "(user, ", "\n", "export ", "\"", "  ", "with a "]), _pick(f"n{k}", n), _pick(f"s{k}", s)) for k, (_, n, s, _) in enumerate(kinds)])
+    rows = spark.range(count).select("id", before.alias("before"), chosen([v for *_, v in kinds]).alias("finding"), chosen([F.lit(float(label)) for label, *_ in kinds]).alias("label"))
+    closing = F.when(F.col("before").endswith('"'), '"').when(F.col("before").endswith("'"), "'").otherwise("")
+    after = F.concat(closing, _pick("after", ["", " ", "\n", " and then", " works", ";", ", next"]))
+    path = _pick("path", ["", "web", "src/main/app", "src/tests/unit", "docs/guide", "a/b"])
+    return rows.select(F.col("id").alias("doc_id"), F.lit(0).alias("place"), "finding", F.right("before", F.lit(32)).alias("before"), after.alias("after"), path.alias("path"), "label")
 
 
 def train_forest(labelled: DataFrame, most: int = 20_000, trees: int = 30) -> PipelineModel | None:
@@ -108,15 +173,16 @@ def train_forest(labelled: DataFrame, most: int = 20_000, trees: int = 30) -> Pi
 def scan_secrets(documents: DataFrame, labelled: DataFrame | None = None, threshold: float = 0.5) -> DataFrame:
     """Every candidate with its ``probability`` and whether it ``is_secret``.
 
-    ``labelled`` holds reviewed findings (as ``reviewed_by_format`` returns them); by default the
-    candidates whose format settles the matter train the forest for the others. Returns doc_id,
-    place (number of the candidate in its text), finding, probability, is_secret.
+    ``labelled`` holds reviewed findings (columns as ``candidates`` returns them, and ``label``, 1 or
+    0); by default ``example_findings`` train the forest. Returns doc_id, place (number of the
+    candidate in its text), finding, probability, is_secret. Without both labels, known formats are
+    secrets and nothing else is.
     """
-    found = stored(described(candidates(documents)), "secret-candidates")
-    model = train_forest(labelled if labelled is not None else reviewed_by_format(found.select("doc_id", "place", "finding", "before", "after", "path")))
+    found = described(candidates(documents))
+    model = train_forest(stored(described(labelled if labelled is not None else example_findings(documents.sparkSession)), "labelled-findings"))
     columns = ["doc_id", "place", "finding"]
     if model is None:
-        judged = found.select(*columns, _certain().cast("double").alias("probability"))
+        judged = found.select(*columns, F.col("known_format").alias("probability"))
     else:
         judged = model.transform(found).select(*columns, vector_to_array("probability")[1].alias("probability"))
     return judged.withColumn("is_secret", F.col("probability") >= threshold)
@@ -126,21 +192,25 @@ def without_secrets(documents: DataFrame, mark: str = "[SECRET]") -> DataFrame:
     """``documents`` with every found secret replaced by ``mark`` (and n_chars, if there, made right).
 
     A secret of 16 characters or more goes wherever it stands in its text, a shorter one only where
-    it was found, since it may be a common word.
+    it was found, since it may be a common word. Documents without an id are masked too; further
+    columns may have any name.
     """
     secrets = scan_secrets(documents).filter("is_secret").groupBy("doc_id").agg(F.collect_set(F.struct("place", "finding")).alias("secrets"))
-    joined = documents.join(secrets, "doc_id", "left")
-    found, between = F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)), F.split("text", CANDIDATE, -1)
-    joined = joined.withColumn("found", F.when(F.col("secrets").isNotNull(), found)).withColumn("between", F.when(F.col("secrets").isNotNull(), between))
+    rows = documents.select(F.struct("*").alias("document"))
+    text, none = F.col("document.text"), F.col("secrets").isNull()
+    joined = rows.join(secrets, F.col("document.doc_id").eqNullSafe(secrets["doc_id"]), "left")
+    joined = joined.withColumn("found", F.when(~none, F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)))).withColumn("between", F.when(~none, F.split(text, CANDIDATE, -1)))
 
-    def masked(text: Column, place: Column) -> Column:
+    def masked(part: Column, place: Column) -> Column:
         value = F.get("found", place)
         secret = F.exists("secrets", lambda s: (s["place"] == place) & (s["finding"] == value))
-        return F.concat(text, F.when(secret, F.lit(mark)).otherwise(F.coalesce(value, F.lit(""))))
+        return F.concat(part, F.when(secret, F.lit(mark)).otherwise(F.coalesce(value, F.lit(""))))
 
     long = F.filter(F.col("secrets")["finding"], lambda secret: F.char_length(secret) >= 16)
     clean = F.aggregate(long, F.array_join(F.transform("between", masked), ""), lambda text, secret: F.replace(text, secret, F.lit(mark)))
-    joined = joined.withColumn("text", F.when(F.col("secrets").isNull(), F.col("text")).otherwise(clean))
+    joined = joined.select("document", F.when(none, text).otherwise(clean).alias("clean"), none.alias("same"))
+    changed = F.col("document").withField("text", F.col("clean"))
     if "n_chars" in documents.columns:
-        joined = joined.withColumn("n_chars", F.when(F.col("secrets").isNull(), F.col("n_chars")).otherwise(F.char_length("text")).cast(documents.schema["n_chars"].dataType))
-    return joined.select(*documents.columns)
+        length = F.when(F.col("same"), F.col("document.n_chars")).otherwise(F.char_length("clean"))
+        changed = changed.withField("n_chars", length.cast(documents.schema["n_chars"].dataType))
+    return joined.select(changed.alias("document")).select("document.*")
