@@ -3,7 +3,7 @@
 Candidates are values assigned to a credential's name, whatever they look like, keys of known formats,
 and other long tokens with a digit. Each is described by its length, how its characters
 alternate between kinds, how much of it common letter pairs cover (words score high, random keys
-low), the path of its document, and the words next to it. A forest trained on reviewed findings
+low), the path of its document, and the words next to it. A forest trained on labelled findings
 turns these into the probability that the candidate is a real secret.
 
 Everything runs as SQL functions and Spark's own forest. Only texts with a candidate are split into
@@ -19,6 +19,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skysentry.session import stored
+
 _NAMES = r"(?i:pass(?:word|wd|phrase)?|secret|token|api[_-]?key|auth|credential|private|bearer|pwd)"
 #: Words that announce a credential when they stand before it.
 _ANNOUNCES = _NAMES + r"\W*$"
