@@ -118,7 +118,8 @@ def example_findings(spark: SparkSession, count: int = 12_000) -> DataFrame:
 
     Both kinds stand in the same places of code, settings and prose. Secrets are keys, passwords,
     phrases and numbers; the others are type names, placeholders, code, words of prose, file hashes,
-    dates and card or order numbers. All are made up from hashes of row numbers, so reruns agree.
+    dates and card or order numbers. All are made up from hashes of row numbers and
+    lie in one partition, so that reruns train the same forest.
     """
     digest, other = F.sha2(F.concat(F.lit("key"), F.col("id")), 256), F.sha2(F.concat(F.lit("more"), F.col("id")), 256)
     mixed = F.regexp_replace(F.base64(F.unhex(digest)), "=", "")
@@ -138,7 +139,7 @@ def example_findings(spark: SparkSession, count: int = 12_000) -> DataFrame:
         (1, names, tight + open_ + quoted, F.concat(_word("name"), F.left(number, _size("digits", 1, 4)))),
         (1, names, tight + quoted, F.left(number, _size("pin", 4, 9))),
         (1, names, tight + quoted, F.translate(F.left(digest, _size("letters", 3, 24)), "0123456789", "qzwxjkvpyg")),
-        (1, names, quoted, F.concat_ws(" ", _word("one"), _word("two"), _word("three"))),
+        (1, names, quoted, F.concat(_pick("one", ["my ", "the ", "A ", "two ", ""]), _pick("two", ["red", "old", "new", "sun", "big"]), _pick("gap", [" ", " \\\" ", ", ", "! "]), _word("three"))),
         (1, passwords, tight + open_, F.left(F.translate(digest, "0123456789", "qzwxjkvpyg"), _size("short", 1, 2))),
         (1, lead + names, [" ", "=", ": "], F.concat(F.lit("AKIA"), F.upper(F.left(F.translate(digest, "0189", "QZWX"), F.lit(16))))),
         (1, lead + names, [" ", "=", ": "], F.concat(_pick("host", ["ghp_", "gho_", "sk_live_", "xoxb-"]), F.left(F.concat(digest, other), F.lit(40)))),
@@ -154,7 +155,7 @@ def example_findings(spark: SparkSession, count: int = 12_000) -> DataFrame:
     ]
     chosen = lambda values: F.element_at(F.array(*values), (F.pmod("id", F.lit(len(kinds))) + 1).cast("int"))
     before = chosen([F.concat(_pick("said", ["", "the ", "(user, ", "\n", "export ", "\"", "  ", "with a "]), _pick(f"n{k}", n), _pick(f"s{k}", s)) for k, (_, n, s, _) in enumerate(kinds)])
-    rows = spark.range(count).select("id", before.alias("before"), chosen([v for *_, v in kinds]).alias("finding"), chosen([F.lit(float(label)) for label, *_ in kinds]).alias("label"))
+    rows = spark.range(0, count, 1, 1).select("id", before.alias("before"), chosen([v for *_, v in kinds]).alias("finding"), chosen([F.lit(float(label)) for label, *_ in kinds]).alias("label"))
     closing = F.when(F.col("before").endswith('"'), '"').when(F.col("before").endswith("'"), "'").otherwise("")
     after = F.concat(closing, _pick("after", ["", " ", "\n", " and then", " works", ";", ", next"]))
     path = _pick("path", ["", "web", "src/main/app", "src/tests/unit", "docs/guide", "a/b"])
