@@ -14,6 +14,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skysentry.session import stored
+
 FEATURES = ["block_requests", "requests", "critical_requests", "user_agents", "min_gap_s",
             "short_gaps", "trips", "cookies"]
 NO_GAP_S = 86_400.0
@@ -34,9 +36,10 @@ def train_and_score(features: DataFrame, verdicts: DataFrame, reg_param: float =
                     max_iter: int = 50) -> DataFrame:
     """(day, ip, crawler_probability, verdict) for every client-day.
 
-    ``verdicts``: (day, ip, verdict) with verdict 1 crawler or 0 human.
+    ``verdicts``: (day, ip, verdict) with verdict 1 crawler or 0 human.  Scaling, fitting and
+    scoring each read the inputs, so these are stored first.
     """
-    inputs = model_inputs(features)
+    inputs = stored(model_inputs(features), "classifier-inputs")
     train = inputs.join(verdicts.select("day", "ip", F.col("verdict").cast("double").alias("label")),
                         ["day", "ip"])
     stages = [

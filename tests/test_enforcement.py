@@ -6,6 +6,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import functions as F
 
 from skysentry.operators import enforcement as enf
+from skysentry.operators.classifier import FEATURES, train_and_score
 from skysentry.sources.rules import Flow, FlowRule
 
 START = datetime(2026, 3, 2, tzinfo=timezone.utc)
@@ -52,6 +53,21 @@ def test_overlapping_entries_are_not_paired_with_every_request(spark):
         spark.conf.unset("spark.sql.adaptive.enabled")
 
 
+def test_classifier_computes_the_features_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(x):
+        computed.add(1)
+        return x
+
+    columns = [counted("id").alias(f) if f == "requests" else (F.col("id") % 7).alias(f) for f in FEATURES]
+    features = spark.range(40).select(F.lit("2026-03-02").cast("date").alias("day"), F.col("id").cast("string").alias("ip"), *columns)
+    verdicts = spark.range(20).select(F.lit("2026-03-02").cast("date").alias("day"), F.col("id").cast("string").alias("ip"), (F.col("id") % 2).cast("int").alias("verdict"))
+    assert train_and_score(features, verdicts).count() == 40
+    assert computed.value == 40
+
+
 def test_bookings_find_their_search(spark):
     rng = random.Random(7)
     # Times up to ten hours apart, many equal, over few clients and trips.
