@@ -4,6 +4,7 @@ import hashlib
 import json
 import os
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -92,6 +93,28 @@ def test_audit_finds_numbers_behind_escapes(spark):
         (0, "phone", digest(PHONE), 1), (1, "phone", digest(PHONE), 2), (2, "id", digest(national), 1), (6, "phone", digest(PHONE), 1), (7, "phone", digest(PHONE), 1)]
 
 
+def test_search_for_numbers_is_about_as_fast_as_one_for_digits(spark):
+    compiled = spark.sparkContext._jvm.java.util.regex.Pattern.compile
+    text = "a=b&c=1234;" * 200_000
+
+    def seconds(pattern):
+        matcher, times = compiled(pattern).matcher(text), []
+        for _ in range(7):
+            matcher.reset()
+            start = time.perf_counter()
+            assert not matcher.find()
+            times.append(time.perf_counter() - start)
+        return min(times)
+
+    assert seconds(identifier_pattern()) < 6 * seconds("[0-9]{9}")
+
+
+def test_audit_finds_numbers_whose_digits_are_all_encoded(spark):
+    encoded = "".join(f"%{ord(c):02X}" for c in PHONE)
+    got = privacy.encoded_identifiers(spark.createDataFrame([(1, f"c={encoded}"), (2, encoded[:-3])], "seq long, value string"))
+    assert [(r["seq"], r["kind"], r["occurrences"]) for r in got.collect()] == [(1, "phone", 1)]
+
+
 def test_audit_of_the_masked_archive_equals_a_search_in_python(spark, small_dir):
     expected = Counter()
     for seq, value in batch.mask_log_archive(spark, small_dir).select("seq", "value").collect():
