@@ -1,13 +1,13 @@
 """Find passages of a benchmark inside documents, also when they were reworded.
 
 Texts are compared as passages of words in a latent space: a randomised singular value
-decomposition of the TF-IDF weights of the benchmark's passages and a sample of the corpus. Items are
+decomposition of the TF-IDF weights of all passages of the benchmark and the corpus. Items are
 cut into passages of the same length, so a long item is found by any part of it. Passages near one
 of an item's are candidates. A candidate counts if most of the item's words follow each other there
 in the item's order, and most of its answer (the last quarter of its words) does too.
 
-Term statistics come from all documents, and every passage of every document is searched; only the
-decomposition is fitted on a sample. The benchmark is split into blocks of bounded size, one search
+Term statistics and the decomposition come from all documents, and every passage of every document is
+searched. The benchmark is split into blocks of bounded size, one search
 each, so tasks never hold more than one block.
 """
 
@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skysentry.llm.textarrays import PUNCTUATION, RangeHasher, lowered, text_slices, words
-from skysentry.session import stored
 
 #: Terms are the top 16 bits of a word's hash; a passage is two neighbouring half passages.
 TERMS, HALF = 1 << 16, 16
@@ -46,80 +45,82 @@ def _terms(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(48)).astype(np.int64)
 
 
-def _term_statistics(share: float) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """How many half passages hold each term; and the terms of the sampled ones, picked by their own hash."""
+def _term_statistics(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many half passages hold each term, and how many there are (term -1)."""
+    seen, total = np.zeros(TERMS, dtype=np.int64), 0
+    for _, data, offsets in text_slices(batches, "text", 1 << 19):
+        hashes, half, halves = _tokens(data, offsets)
+        total += int(halves[-1])
+        borders = np.flatnonzero(np.diff(half, prepend=-1))
+        place = np.arange(len(half)) - np.repeat(borders, np.diff(np.append(borders, len(half))))
+        held = np.full((int(halves[-1]), HALF), -1, dtype=np.int32)
+        held[half, place] = _terms(hashes)
+        held.sort(axis=1)
+        seen += np.bincount(held[(np.diff(held, axis=1, prepend=-1) != 0)], minlength=TERMS)
+    used = np.flatnonzero(seen)
+    yield pa.RecordBatch.from_arrays([pa.array([*used, -1], pa.int32()), pa.array([*seen[used], total], pa.int64())], ["term", "n"])
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, total, sample = np.zeros(TERMS, dtype=np.int64), 0, []
-        for _, data, offsets in text_slices(batches, "text"):
-            hashes, half, halves = _tokens(data, offsets)
-            held = np.unique(half * TERMS + _terms(hashes))
-            seen += np.bincount(held % TERMS, minlength=TERMS)
-            total += int(halves[-1])
-            borders = np.flatnonzero(np.diff(half, prepend=-1))
-            if len(borders):
-                picked = np.add.reduceat(hashes, borders) < np.uint64(share * (2**64 - 1025))
-                ends = np.append(borders[1:], len(half))
-                sample += [_terms(hashes[a:b]).tolist() for a, b in zip(borders[picked], ends[picked], strict=True)]
-        used = np.flatnonzero(seen)
-        rows = pa.array([*[None] * len(used), None, *sample], pa.list_(pa.int32()))
-        numbers = pa.array([*used, -1, *[None] * len(sample)], pa.int32())
-        yield pa.RecordBatch.from_arrays([numbers, pa.array([*seen[used], total, *[None] * len(sample)], pa.int64()), rows], ["term", "n", "terms"])
-
-    return count
-
-
-def _weighted(terms: Iterable[np.ndarray], weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, term and weight of every weighted word of some passages, each row of length 1."""
-    rows = np.repeat(np.arange(len(terms)), [len(t) for t in terms])
-    columns = np.concatenate([*terms, np.zeros(0)]).astype(np.int64)
-    rows, columns = rows[weights[columns] > 0], columns[weights[columns] > 0]
+
+def _projected(rows: np.ndarray, columns: np.ndarray, weights: np.ndarray, directions: np.ndarray) -> np.ndarray:
+    """(transposed A) A ``directions``, where A has a row of length 1 per passage: its weighted terms.
+
+    ``rows`` (ascending) and ``columns`` say which passage holds which term, each pair once.
+    """
+    total = np.zeros(directions.shape)
+    if not len(rows):
+        return total
+    borders = np.flatnonzero(np.diff(rows, prepend=-1))
+    number = np.repeat(np.arange(len(borders)), np.diff(np.append(borders, len(rows))))
     values = weights[columns]
-    norm = np.sqrt(np.bincount(rows, values**2, minlength=len(terms)))
-    return rows, columns, values / np.maximum(norm, 1e-9)[rows]
+    values = (values / np.sqrt(np.add.reduceat(values**2, borders))[number]).astype(np.float32)[:, None]
+    passages = np.add.reduceat(directions[columns] * values, borders)
+    order = np.argsort(columns, kind="stable")
+    terms = np.flatnonzero(np.diff(columns[order], prepend=-1))
+    total[columns[order][terms]] = np.add.reduceat(passages[number[order]] * values[order], terms)
+    return total
 
 
-def latent_basis(passages: DataFrame, weights: np.ndarray, rank: int, seed: int = 3) -> np.ndarray:
-    """The leading right singular vectors (weighted terms x rank) of the passages (column ``terms``).
+def latent_basis(documents: DataFrame, items: list[np.ndarray], weights: np.ndarray, rank: int, share: float = 1.0, seed: int = 3) -> np.ndarray:
+    """The leading right singular vectors (weighted terms x rank) of all passages.
 
-    Tasks project their rows on random directions, the small Gram matrices of these projections are
-    added up, and a second pass adds up the rows of the reduced matrix, one task per few rows.
-    Only terms with a weight take part, so what the driver gets grows with these alone.
+    These are the half passages of ``documents``, which count ``share`` each, and the passages
+    ``items``, given by their different terms. Tasks project their passages on random directions and
+    back, and the sums of these small matrices are all that is needed. Only terms with a weight take
+    part, so what the driver gets grows with these alone.
     """
-    width, used = rank + 8, np.flatnonzero(weights)
-
-    def projected(batch: pd.DataFrame) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
-        directions = np.random.default_rng(seed).standard_normal((len(used), width), dtype=np.float32)
-        rows, columns, values = _weighted(batch["terms"].tolist(), weights)
-        columns = np.searchsorted(used, columns)
-        y = np.zeros((len(batch), width))
-        for k in range(0, len(batch), 4096):
-            part = slice(*np.searchsorted(rows, [k, k + 4096]))
-            borders = np.flatnonzero(np.diff(rows[part], prepend=-1))
-            y[rows[part][borders]] = np.add.reduceat(directions[columns[part]] * values[part, None].astype(np.float32), borders)
-        return y, (rows, columns, values)
-
-    def gram(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            y, _ = projected(batch)
-            yield pd.DataFrame({"gram": [(y.T @ y).tobytes()]})
-
-    total = sum(np.frombuffer(r["gram"]) for r in passages.mapInPandas(gram, "gram binary").collect()).reshape(width, width)
-    values, vectors = np.linalg.eigh(total)
-    kept = values > values[-1] * 1e-9
-    whiten = vectors[:, kept] / np.sqrt(values[kept])
-
-    def reduced(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            y, (rows, columns, weight) = projected(batch)
-            q = y @ whiten
-            yield pd.DataFrame({"line": np.arange(q.shape[1]), "cells": [np.bincount(columns, q[rows, k] * weight, minlength=len(used)).astype(np.float32).tobytes() for k in range(q.shape[1])]})
-
-    unpacked = lambda cells: np.stack([np.frombuffer(c, dtype=np.float32) for c in cells])
-    add = lambda rows: pd.DataFrame({"line": rows["line"].iloc[:1], "cells": [unpacked(rows["cells"]).sum(axis=0).tobytes()]})
-    lines = passages.mapInPandas(reduced, "line int, cells binary").groupBy("line").applyInPandas(add, "line int, cells binary").collect()
-    matrix = unpacked(r["cells"] for r in sorted(lines, key=lambda r: r["line"]))
-    return np.linalg.svd(matrix, full_matrices=False)[2][:rank].T.astype(np.float32)
+    used = np.flatnonzero(weights)
+    column = np.full(TERMS, -1)
+    column[used] = np.arange(len(used))
+    known = weights[used].astype(np.float64)
+
+    def directions() -> np.ndarray:
+        return np.random.default_rng(seed).standard_normal((len(used), rank + 8), dtype=np.float32)
+
+    def project(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        towards = directions()
+        total = np.zeros(towards.shape)
+        for _, data, offsets in text_slices(batches, "text", 1 << 19):
+            hashes, half, _ = _tokens(data, offsets)
+            terms = column[_terms(hashes)]
+            held = np.unique(half[terms >= 0] * TERMS + terms[terms >= 0])
+            total += _projected(held // TERMS, held % TERMS, known, towards)
+        if total.any():
+            cells = [line.tobytes() for line in total.T.astype(np.float32)]
+            yield pa.RecordBatch.from_arrays([pa.array(range(len(cells)), pa.int32()), pa.array(cells, pa.binary())], ["line", "cells"])
+
+    def add(rows: pd.DataFrame) -> pd.DataFrame:
+        total = sum(np.frombuffer(c, dtype=np.float32).astype(np.float64) for c in rows["cells"])
+        return pd.DataFrame({"line": rows["line"].iloc[:1], "cells": [total.tobytes()]})
+
+    towards = directions()
+    columns = [np.sort(column[terms[column[terms] >= 0]]) for terms in items]
+    total = _projected(np.repeat(np.arange(len(items)), [len(c) for c in columns]), np.concatenate(columns), known, towards)
+    for line in documents.mapInArrow(project, "line int, cells binary").groupBy("line").applyInPandas(add, "line int, cells binary").collect():
+        total[:, line["line"]] += share * np.frombuffer(line["cells"])
+    gram = towards.T.astype(np.float64) @ total
+    values, vectors = np.linalg.eigh((gram + gram.T) / 2)
+    kept = values > values[-1] * 1e-6
+    return np.linalg.svd(total @ (vectors[:, kept] / np.sqrt(values[kept])), full_matrices=False)[0][:, :rank].astype(np.float32)
 
 
 def common_subsequence(a: np.ndarray, b: np.ndarray) -> int:
@@ -135,14 +136,15 @@ def common_subsequence(a: np.ndarray, b: np.ndarray) -> int:
 
 
 def words_present(places: np.ndarray, wanted: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Whether each word of ``wanted`` stands in each region from ``begins`` to ``ends`` (a row per region).
+    """Share of the words ``wanted`` that stand in each region from ``begins`` to ``ends``.
 
-    ``places`` holds number << 32 | position of all words, sorted.
+    ``places`` holds number << 32 | position of all words, sorted, and a greater number at its end.
+    Ascending regions are found faster.
     """
-    low = wanted[None, :] << 32
-    sought = low | begins[:, None]
+    low = wanted[:, None] << 32
+    sought = low | begins
     at = np.searchsorted(places, sought.ravel()).reshape(sought.shape)
-    return np.append(places, np.iinfo(np.int64).max)[at] < (low | ends[:, None])
+    return np.count_nonzero(places[at] < (low | ends), axis=0) / len(wanted)
 
 
 def item_passages(hashes: np.ndarray) -> list[np.ndarray]:
@@ -201,7 +203,7 @@ def _search(items: list[tuple[int, np.ndarray]], owner: np.ndarray, vectors: np.
             places, passages, cosines = near_passages(hashes, half, halves, used, basis, vectors, least["cosine"], least["weight"], least_terms)
             number = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
             position = np.flatnonzero(vocabulary[number] == hashes)
-            stand = np.sort(number[position] << 32 | position)
+            stand = np.append(np.sort(number[position] << 32 | position), np.iinfo(np.int64).max)
             found: dict[tuple[int, int], tuple] = {}
             order = np.lexsort((-cosines, places, owner[passages]))
             places, owners, cosines = places[order], owner[passages][order], cosines[order]
@@ -218,9 +220,9 @@ def _search(items: list[tuple[int, np.ndarray]], owner: np.ndarray, vectors: np.
                 wanted = numbers[owners[k]]
                 for a in range(k, end, 4096):
                     part = slice(a, min(end, a + 4096))
-                    there = words_present(stand, wanted, begins[part], ends[part])
-                    last = there[:, -max(1, len(wanted) // 4) :]
-                    possible[part] = (there.mean(axis=1) >= least["common"] - 1e-9) & (last.mean(axis=1) >= least["answer"] - 1e-9)
+                    answered = words_present(stand, wanted[-max(1, len(wanted) // 4) :], begins[part], ends[part])
+                    some = a + np.flatnonzero(answered >= least["answer"] - 1e-9)
+                    possible[some] = words_present(stand, wanted, begins[some], ends[some]) >= least["common"] - 1e-9
             for row in np.flatnonzero(possible).tolist():
                 document, item, cosine = int(inside[row]), int(owners[row]), float(cosines[row])
                 wanted, region = items[item][1], hashes[begins[row] : ends[row]]
@@ -239,19 +241,19 @@ def _search(items: list[tuple[int, np.ndarray]], owner: np.ndarray, vectors: np.
     return search
 
 
-def contaminated(documents: DataFrame, benchmark: DataFrame, cosine: float = 0.25, weight: float = 0.15, common: float = 0.6, answer: float = 0.5, rank: int = 128, sample: int = 5_000, block: int = 2_000) -> DataFrame:
+def contaminated(documents: DataFrame, benchmark: DataFrame, cosine: float = 0.25, weight: float = 0.15, common: float = 0.6, answer: float = 0.5, rank: int = 128, corpus: int = 5_000, block: int = 2_000) -> DataFrame:
     """(doc_id, item_id, common, answer, cosine) of every document that holds a benchmark item.
 
     ``benchmark`` has item_id and text. ``common`` and ``answer`` are the shares of the item's and
     its answer's words found in order, ``cosine`` the nearness of its passage
     to one of the item's, of whose weight it must also hold a share ``weight``. Case and punctuation
-    don't count. Items and documents without words match nothing. ``sample`` bounds the corpus
-    passages that the latent space is fitted on, ``block`` the items of one search.
+    don't count. Items and documents without words match nothing. The latent
+    space is fitted on all passages; those of a larger corpus count as much as ``corpus`` ones
+    together, so that they don't outweigh the benchmark. ``block`` bounds the items of one search.
     """
     documents = documents.select(F.col("doc_id").cast("long"), "text")
-    total = max(1, documents.count())
-    statistics = stored(documents.mapInArrow(_term_statistics(min(1.0, sample / 20 / total)), "term int, n long, terms array<int>"), "term-statistics")
-    counted = statistics.filter("term is not null").groupBy("term").agg(F.sum("n").alias("n")).toPandas().set_index("term")["n"]
+    statistics = documents.mapInArrow(_term_statistics, "term int, n long")
+    counted = statistics.groupBy("term").agg(F.sum("n").alias("n")).toPandas().set_index("term")["n"]
     passages = max(1, int(counted.get(-1, 0)))
     seen = counted.reindex(range(TERMS), fill_value=0).to_numpy(dtype=np.float64)
     # In a tiny corpus a term may be in every passage; it still counts a little.
@@ -270,13 +272,12 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, cosine: float = 0.2
             continue
         cut = [(number, np.unique(_terms(p))) for number, (_, h) in enumerate(items) for p in item_passages(h)]
         owner = np.array([number for number, _ in cut])
-        own = documents.sparkSession.createDataFrame([(terms.tolist(),) for _, terms in cut], "terms array<int>")
         # Terms of the benchmark that are rare enough to tell passages apart, and each passage's rarest ones.
         kept = np.zeros(TERMS, dtype=bool)
         for _, terms in cut:
             kept[terms[seen[terms] <= passages / 500]] = kept[terms[np.argsort(seen[terms])[:10]]] = True
         kept_weights, used = np.where(kept, weights, 0).astype(np.float32), np.flatnonzero(kept)
-        basis = latent_basis(stored(own.unionByName(statistics.filter("terms is not null").select("terms")).coalesce(4), "svd-passages"), kept_weights, rank) * weights[used, None]
+        basis = latent_basis(documents, [terms for _, terms in cut], kept_weights, rank, min(1.0, corpus / passages)) * weights[used, None]
         vectors = np.stack([basis[np.isin(used, terms)].sum(axis=0) for _, terms in cut])
         hits = documents.mapInArrow(_search(items, owner, vectors, used, basis, {"cosine": cosine, "weight": weight, "common": common, "answer": answer}), "doc_id long, item_id long, common double, answer double, cosine double")
         found = hits if found is None else found.unionByName(hits)
