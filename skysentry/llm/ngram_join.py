@@ -137,8 +137,8 @@ def sketches(documents: DataFrame, size: int, percent: int) -> DataFrame:
 def _may_link(percent: int) -> Column:
     """Length, positional and suffix filter for postings ``x`` and ``y`` of one prefix n-gram.
 
-    ``place`` n-grams of a set come before this one, and only ``met`` of them occur in any other
-    prefix. Both prefixes reach this n-gram, so the others can't be shared. Every hash range that is
+    ``place`` n-grams of a set come before this one, and only ``met`` of them occur in the prefix of
+    another set that may be similar. Both prefixes reach this n-gram, so the others can't be shared. Every hash range that is
     odd in one set only holds an n-gram that the other lacks.
     """
     x, y = (lambda name, side=side: F.col(f"{side}.{name}") for side in ("x", "y"))
@@ -185,7 +185,8 @@ def _verified(pairs: DataFrame, documents: DataFrame, size: int, percent: int) -
                 keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    # Stored, so that its size is known: while it is small, it is broadcast and the texts aren't shuffled.
+    needed = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "ngram-compared")
     sets = stored(documents.join(needed, "id", "left_semi").dropDuplicates(["id"]).mapInArrow(whole, "id long, grams array<long>"), "ngram-sets")
     with_a = pairs.join(sets.select(F.col("id").alias("a"), F.col("grams").alias("grams_a")), "a")
     with_both = with_a.join(sets.select(F.col("id").alias("b"), F.col("grams").alias("grams_b")), "b")
@@ -197,6 +198,17 @@ def _compared(postings: DataFrame, others: DataFrame, condition: Column, may_lin
     return met.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
 
 
+def shared_grams(own: DataFrame, percent: int) -> DataFrame:
+    """The n-grams that can lead to a link, and whether ``several`` (more than two) sets hold them.
+
+    ``own`` has the n-grams (gram) of all prefixes and the sizes (n) of their sets. An n-gram of one
+    set leads nowhere, nor does one that only two sets of too different sizes share.
+    """
+    held = own.groupBy("gram").agg(F.count(F.lit(1)).alias("holders"), F.min("n").alias("least"), F.max("n").alias("most"))
+    several = F.col("holders") > 2
+    return held.filter(several | (F.col("holders") == 2) & (F.col("least") * 100 >= F.col("most") * percent)).select("gram", several.alias("several"))
+
+
 def ngram_components(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by similar n-gram sets.
 
@@ -208,9 +220,8 @@ def ngram_components(documents: DataFrame, size: int = 5, percent: int = 80) ->
     sketched = sketches(documents, size, percent)
     digest = ["low", "high", "n"]
     nodes = stored(sketched.filter("n > 0").groupBy(*digest).agg(F.min("id").alias("node")), "ngram-nodes")
-    own = sketched.join(nodes, [*digest]).filter("id = node").select("id", F.posexplode("prefix").alias("place", "gram"))
-    met = own.groupBy("gram").agg(F.count(F.lit(1)).alias("holders")).filter("holders > 1").select("gram")
-    shared = own.join(met, "gram").withColumn("met", F.row_number().over(Window.partitionBy("id").orderBy("place")) - 1)
+    own = sketched.join(nodes, [*digest]).filter("id = node").select("id", "n", F.posexplode("prefix").alias("place", "gram"))
+    shared = own.drop("n").join(shared_grams(own, percent), "gram").withColumn("met", F.row_number().over(Window.partitionBy("id").orderBy("place")) - 1)
     postings = stored(shared.join(sketched.select("id", "n", *_ODD), "id"), "ngram-postings")
 
     nearest = F.min(F.struct("place", "id", "n", *_ODD, "met")).alias("first")
@@ -219,7 +230,8 @@ def ngram_components(documents: DataFrame, size: int = 5, percent: int = 80) ->
     links = stored(_verified(tried, documents, size, percent), "ngram-links")
     joined = components(links)
 
-    grouped = postings.join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    # Where two nodes share an n-gram, one of them is the origin, so they were compared.
+    grouped = postings.filter("several").join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
     open_grams = grouped.groupBy("gram").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least < most").select("gram")
     open_postings = stored(grouped.join(open_grams, "gram").join(sketched.select("id", "wide"), "id"), "ngram-postings")
     apart = (F.col("x.component") != F.col("y.component")) & (F.col("x.id") < F.col("y.id"))
