@@ -11,8 +11,9 @@ segment.
    counting, which needs no text.
 2. What is left lies at the borders of repeated passages. Its bytes (with one copy of the repeated
    segments that share its keys) are dealt out by key and suffix-sorted; neighbours that agree on ``width`` bytes are repeats.
-3. A key with very many segments is dealt to several parts, which afterwards compare one string per
-   group of equal ones by hash.
+3. A key with very many different segments belongs to a passage that stands in many contexts. Its
+   segments are cut again by longer grams, which fewer of them share, and go through the same steps.
+   Grams of ``width`` bytes are the strings themselves, so counting them settles the rest.
 """
 
 from __future__ import annotations
@@ -30,13 +31,13 @@ from skysentry.llm.textarrays import RangeHasher, sliding_minimum, text_slices
 from skysentry.session import stored
 
 _DOCUMENT = ["doc_id", "digest"]
+#: A text or a part of it that starts at byte ``offset``.
+_PIECE = [*_DOCUMENT, "offset"]
 #: Bytes that are suffix-sorted at once.
 _BUFFER = 1 << 21
 
 
-def _segments(width: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    gram = max(1, width // 5)
-
+def _segments(width: int, gram: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, offsets in text_slices(batches, "text"):
             if len(data) < width:
@@ -63,9 +64,9 @@ def _segments(width: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.Re
             first, count = np.repeat(first, long) + step * width, np.minimum(np.repeat(count, long) - step * width, width)
             begin, own = starts[first], owner[first]
             content = hasher(begin, begin + count + width - 1)
-            columns = [batch.column(c).take(pa.array(own)) for c in _DOCUMENT]
-            columns += [pa.array(begin - offsets[own], pa.int32()), pa.array(count, pa.int32()), pa.array(keys[first].view(np.int64)), pa.array(content.view(np.int64)), pa.array(periodic)]
-            yield pa.RecordBatch.from_arrays(columns, [*_DOCUMENT, "start", "count", "key", "content", "periodic"])
+            columns = [batch.column(c).take(pa.array(own)) for c in _PIECE]
+            columns += [pa.array(begin - offsets[own] + columns[-1].to_numpy(), pa.int32()), pa.array(count, pa.int32()), pa.array(keys[first].view(np.int64)), pa.array(content.view(np.int64)), pa.array(periodic)]
+            yield pa.RecordBatch.from_arrays(columns, [*_PIECE, "start", "count", "key", "content", "periodic"])
 
     return cut
 
@@ -74,16 +75,15 @@ def _with_bytes(width: int) -> Callable[[Iterable[pd.DataFrame]], Iterator[pd.Da
     def cut(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc, digest, text, borders in zip(batch["doc_id"], batch["digest"], batch["text"], batch["borders"], strict=True):
-                data = text.encode()
-                rows += [(b["key"], b["part"], b["parts"], doc, digest, b["start"], b["count"], data[b["start"] : b["start"] + b["count"] + width - 1]) for b in borders]
-            yield pd.DataFrame(rows, columns=["key", "part", "parts", *_DOCUMENT, "start", "count", "data"]).astype({"doc_id": "Int64"})
+            for doc, digest, offset, data, borders in zip(*(batch[c] for c in _PIECE), batch["text"], batch["borders"], strict=True):
+                rows += [(b["key"], doc, digest, b["start"], b["count"], data[b["start"] - offset : b["start"] - offset + b["count"] + width - 1]) for b in borders]
+            yield pd.DataFrame(rows, columns=["key", *_DOCUMENT, "start", "count", "data"]).astype({"doc_id": "Int64"})
 
     return cut
 
 
-def _sorted_parts(width: int) -> Callable[[Iterable[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """Spans of repeats in each part, and for keys in several parts one string per group of equal ones."""
+def _sorted_keys(width: int) -> Callable[[Iterable[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Spans of repeats among the segments of each key."""
 
     def repeats(rows: pd.DataFrame) -> pd.DataFrame:
         data = np.frombuffer(b"".join(rows["data"]), dtype=np.uint8)
@@ -92,22 +92,14 @@ def _sorted_parts(width: int) -> Callable[[Iterable[pd.DataFrame]], Iterator[pd.
         within = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
         starts = (np.cumsum(size) - size)[row] + within
         order = sorted_suffixes(data, starts, width)
-        group = np.cumsum(~agrees_with_previous(data, order, width)) - 1
-        copies = np.zeros(len(data), dtype=np.int64)
-        copies[order] = np.bincount(group)[group]
-        found = copies[starts] > 1
+        agrees = agrees_with_previous(data, order, width)
+        repeated = np.zeros(len(data), dtype=bool)
+        repeated[order] = agrees | np.append(agrees[1:], False)
+        found = repeated[starts]
         opens = np.flatnonzero(found & ~np.r_[False, found[:-1] & (row[1:] == row[:-1])])
         closes = np.flatnonzero(found & ~np.r_[found[1:] & (row[1:] == row[:-1]), False])
         base = rows["start"].to_numpy()
-        spans = rows[_DOCUMENT].iloc[row[opens]].assign(first=base[row[opens]] + within[opens], last=base[row[opens]] + within[closes] + width)
-        split = np.zeros(len(data), dtype=bool)
-        split[starts] = rows["parts"].to_numpy()[row] > 1
-        heads = order[np.r_[True, group[1:] != group[:-1]] & split[order]]
-        at = np.searchsorted(starts, heads)
-        strings = rows[[*_DOCUMENT, "key"]].iloc[row[at]].assign(first=base[row[at]] + within[at], copies=copies[heads], string=RangeHasher(data)(heads, heads + width).view(np.int64))
-        strings["last"] = strings["first"] + width
-        result = pd.concat([spans, strings]).reindex(columns=[*_DOCUMENT, "first", "last", "key", "string", "copies"])
-        return result.astype({"doc_id": "Int64", "key": "Int64", "string": "Int64", "copies": "Int64"})
+        return rows[_DOCUMENT].iloc[row[opens]].assign(first=base[row[opens]] + within[opens], last=base[row[opens]] + within[closes] + width)
 
     def each(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[pd.DataFrame] = []
@@ -115,9 +107,9 @@ def _sorted_parts(width: int) -> Callable[[Iterable[pd.DataFrame]], Iterator[pd.
         for batch in batches:
             if len(batch) == 0:
                 continue
-            # Rows arrive sorted by key and part. All rows of a part are sorted together.
-            new = (batch["key"] != batch["key"].shift()) | (batch["part"] != batch["part"].shift())
-            new.iloc[0] = bool(held) and (held[-1]["key"].iloc[-1], held[-1]["part"].iloc[-1]) != (batch["key"].iloc[0], batch["part"].iloc[0])
+            # Rows arrive sorted by key. All rows of a key are sorted together.
+            new = batch["key"] != batch["key"].shift()
+            new.iloc[0] = bool(held) and held[-1]["key"].iloc[-1] != batch["key"].iloc[0]
             begin, total = 0, batch["data"].str.len().cumsum().to_numpy()
             for border in np.flatnonzero(new):
                 if size + total[border - 1] - (total[begin - 1] if begin else 0) >= _BUFFER and (held or border):
@@ -150,36 +142,46 @@ def _without_spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(rows["n_bytes"], pa.int64()), pa.array(rows["spans"], spans_type), pa.array(rows["kept"], pa.binary())], ["doc_id", "n_bytes", "spans", "kept"])
 
 
-def without_repeats(documents: DataFrame, width: int = 200, part_rows: int = 4000) -> DataFrame:
-    """Each document without the bytes that lie in a repeated string of ``width`` bytes.
-
-    Returns doc_id, n_bytes, spans (first and last + 1 of each maximal removed run) and kept (the
-    other bytes; a cut may fall inside a character). Null texts are empty. Rows are told apart by
-    id and text; equal texts are each other's repeats.
-    """
-    text = F.coalesce("text", F.lit(""))
-    texts = documents.select(F.col("doc_id").cast("long"), text.alias("text"), F.xxhash64(text).alias("digest"))
-    segments = stored(texts.mapInArrow(_segments(width), "doc_id long, digest long, start int, count int, key long, content long, periodic boolean"), "repeat-segments")
+def _repeated_spans(pieces: DataFrame, width: int, gram: int, part_rows: int) -> DataFrame:
+    """Spans of all strings of ``width`` bytes that occur again in ``pieces``; they may overlap."""
+    segments = stored(pieces.mapInArrow(_segments(width, gram), "doc_id long, digest long, offset int, start int, count int, key long, content long, periodic boolean"), "repeat-segments")
     met = segments.groupBy("key").agg(F.count(F.lit(1)).alias("holders"), F.max("periodic").alias("periodic")).filter("holders > 1 or periodic").drop("periodic")
-    candidates = stored(segments.drop("periodic").join(met, "key"), "repeat-candidates")
+    candidates = segments.drop("periodic").join(met, "key")
+    span = [*_DOCUMENT, F.col("start").alias("first"), (F.col("start") + F.col("count") + width - 1).alias("last")]
+    if gram == width:
+        return candidates.select(*span)
+    candidates = stored(candidates, "repeat-candidates")
     same = candidates.groupBy("key", "content").agg(F.count(F.lit(1)).alias("copies")).filter("copies > 1")
     judged = stored(candidates.join(same, ["key", "content"], "left"), "repeat-judged")
-    whole = judged.filter("copies is not null").select(*_DOCUMENT, F.col("start").alias("first"), (F.col("start") + F.col("count") + width - 1).alias("last"))
+    whole = judged.filter("copies is not null").select(*span)
 
-    parts = F.ceil(F.col("holders") / part_rows).cast("int")
     unique = judged.filter("copies is null")
     # A string at a border may repeat one inside a repeated segment, so one copy of each takes part.
     inner = judged.filter("copies is not null").join(unique.select("key").distinct(), "key", "left_semi")
-    inner = inner.groupBy("key", "content").agg(F.min(F.struct(*_DOCUMENT, "start", "count", "holders")).alias("one")).select("key", "content", "one.*")
-    borders = unique.drop("copies").unionByName(inner).withColumn("parts", parts).withColumn("part", F.pmod("content", "parts").cast("int"))
-    borders = borders.groupBy(*_DOCUMENT).agg(F.collect_list(F.struct("key", "part", "parts", "start", "count")).alias("borders"))
-    cut = texts.join(borders.hint("shuffle_hash"), _DOCUMENT).select(*_DOCUMENT, "text", "borders").mapInPandas(_with_bytes(width), "key long, part int, parts int, doc_id long, digest long, start int, count int, data binary")
-    dealt = cut.repartition("key", "part").sortWithinPartitions("key", "part")
-    sorted_ = stored(dealt.mapInPandas(_sorted_parts(width), "doc_id long, digest long, first int, last int, key long, string long, copies long"), "repeat-spans")
-    strings = sorted_.filter("string is not null")
-    spread = strings.groupBy("key", "string").agg(F.count(F.lit(1)).alias("parts")).filter("parts > 1")
-    span = [*_DOCUMENT, "first", "last"]
-    across = strings.filter("copies = 1").join(spread, ["key", "string"]).select(*span)
-    spans = whole.unionByName(sorted_.filter("string is null").select(*span)).unionByName(across)
+    inner = inner.groupBy("key", "content").agg(F.min(F.struct(*_PIECE, "start", "count", "holders")).alias("one")).select("key", "content", "one.*")
+    borders = unique.drop("copies").unionByName(inner)
+    crowded = stored(borders.filter(F.col("holders") > part_rows).groupBy("key").count().filter(F.col("count") > part_rows).select("key"), "repeat-crowded-keys")
+    borders = borders.groupBy(*_PIECE).agg(F.collect_list(F.struct("key", "start", "count")).alias("borders"))
+    cut = pieces.join(borders.hint("shuffle_hash"), _PIECE).select(*_PIECE, "text", "borders").mapInPandas(_with_bytes(width), "key long, doc_id long, digest long, start int, count int, data binary")
+    if not crowded.isEmpty():
+        cut = stored(cut, "repeat-borders")
+        again = cut.join(F.broadcast(crowded), "key", "left_semi").select(*_DOCUMENT, F.col("start").alias("offset"), F.col("data").alias("text"))
+        whole = whole.unionByName(_repeated_spans(again, width, width - (width - gram) // 4, part_rows))
+        cut = cut.join(F.broadcast(crowded), "key", "left_anti")
+    dealt = cut.repartition("key").sortWithinPartitions("key")
+    return whole.unionByName(stored(dealt.mapInPandas(_sorted_keys(width), "doc_id long, digest long, first int, last int"), "repeat-spans"))
+
+
+def without_repeats(documents: DataFrame, width: int = 200, part_rows: int = 4000) -> DataFrame:
+    """Each document without the bytes that lie in a repeated string of ``width`` bytes.
+
+    Returns doc_id, n_bytes, spans (first and last + 1 of each maximal removed run) and kept (the
+    other bytes; a cut may fall inside a character). Null texts are empty. Rows are told apart by
+    id and text; equal texts are each other's repeats. At most ``part_rows`` segments are sorted for
+    one key.
+    """
+    text = F.coalesce("text", F.lit(""))
+    texts = documents.select(F.col("doc_id").cast("long"), text.cast("binary").alias("text"), F.xxhash64(text).alias("digest"))
+    spans = _repeated_spans(texts.withColumn("offset", F.lit(0)), width, max(1, width // 5), part_rows)
     found = spans.groupBy(*_DOCUMENT).agg(F.collect_list(F.struct("first", "last")).alias("found"))
     return texts.join(found.hint("shuffle_hash"), _DOCUMENT, "left").select("doc_id", "text", "found").mapInArrow(_without_spans, "doc_id long, n_bytes long, spans array<struct<first: int, last: int>>, kept binary")

@@ -23,11 +23,11 @@ _LOWER[ord("A") : ord("Z") + 1] += 32
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All bytes of a string column in one array, and the offset where each text starts and ends.
+    """All bytes of a string or binary column in one array, and the offset where each text starts and ends.
 
     Null texts are empty.
     """
-    column = column.fill_null("").cast(pa.large_string())
+    column = column.fill_null("").cast(pa.large_binary())
     offsets = np.frombuffer(column.buffers()[1], dtype=np.int64)[column.offset : column.offset + len(column) + 1]
     if column.buffers()[2] is None or len(offsets) == 0:
         return np.zeros(0, dtype=np.uint8), np.zeros(len(column) + 1, dtype=np.int64)

@@ -4,8 +4,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from skysentry.llm import repeats
 from skysentry.llm.repeats import without_repeats
 from skysentry.llm.suffixes import agrees_with_previous, sorted_suffixes
+from skysentry.session import stored
 
 
 def by_force(texts, width):
@@ -56,5 +58,26 @@ def test_short_periodic_runs_match_brute_force(spark):
     assert [found[i] for i in range(len(texts))] == by_force(texts, 30)
 
 
+def test_common_passage_is_compared_without_a_row_for_each_string(spark, monkeypatch):
+    # A passage in many contexts: every text cuts it at other places and goes on differently.
+    rng = random.Random(13)
+    other = lambda size: "".join(rng.choice("abcdefghij") for _ in range(size))
+    passage = other(90)
+    texts = [other(60) + passage[rng.randrange(9) : 90 - rng.randrange(9)] + other(60) for _ in range(400)]
+    written = {}
+
+    def counted(frame, name):
+        result = stored(frame, name)
+        written[name] = max(written.get(name, 0), result.count())
+        return result
+
+    monkeypatch.setattr(repeats, "stored", counted)
+    rows = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    found = {r["doc_id"]: (r["n_bytes"], sum(s["last"] - s["first"] for s in r["spans"]), len(r["spans"]), bytes(r["kept"])) for r in without_repeats(rows, 60, 50).collect()}
+    assert [found[i] for i in range(len(texts))] == by_force(texts, 60)
+    assert written["repeat-spans"] <= 4 * len(texts)
+    assert written["repeat-crowded-keys"] > 0
+
+
 def test_empty_table(spark):
     assert without_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
